@@ -18,7 +18,7 @@ def is_malformed_email(email: ColumnOrName) -> Column:
 
 def has_digit_count_outside(phone: ColumnOrName, fewest: int, most: int) -> Column:
     """The phone holds too few or too many digits to be a number."""
-    return ~matches(phone, f"(?:[^0-9]*+[0-9]){{{fewest},{most}}}[^0-9]*+")
+    return ~F.length(digits(phone)).between(fewest, most)
 
 
 def national_number(phone: ColumnOrName, length: int) -> Column:

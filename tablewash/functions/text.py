@@ -70,6 +70,15 @@ def utf8_hex(text: ColumnOrName) -> Column:
     return F.lower(F.hex(as_column(text).cast("binary")))
 
 
+def usual_typos(name: ColumnOrName) -> Column:
+    """The name in lower case: as it is, with its last letter lost, and with each letter in turn doubled."""
+    lowered = F.lower(name)
+    doubled = F.transform(
+        F.sequence(F.lit(1), F.length(lowered)), lambda place: F.concat(F.left(lowered, place), F.substr(lowered, place))
+    )
+    return F.array_union(F.array(lowered, F.left(lowered, F.length(lowered) - 1)), doubled)
+
+
 def words(text: ColumnOrName) -> Column:
     """The distinct lower-case runs of letters in the text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

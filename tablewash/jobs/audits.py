@@ -105,9 +105,11 @@ def email_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every phone beside its digits, flagging implausible lengths and formats other than the national."""
     phones = select_columns(read_table(spark, data_dir, "raw_customers"), ["customer_id", "phone"])
-    return profile.with_digits(phones, "phone", "digits").withColumns(
-        {"bad_length": ~F.length("digits").between(*shop.PHONE_DIGIT_RANGE), "nonstandard": has_nonstandard_phone()}
-    )
+    flags = {
+        "bad_length": contact.has_digit_count_outside("phone", *shop.PHONE_DIGIT_RANGE),
+        "nonstandard": has_nonstandard_phone(),
+    }
+    return profile.with_digits(phones, "phone", "digits").withColumns(flags)
 
 
 def invalid_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:

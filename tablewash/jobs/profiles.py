@@ -5,7 +5,6 @@ Nothing is cleaned first, and repeated rows all count unless a job says otherwis
 
 import datetime
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tablewash.operators.repair import blank_to_null
 from tablewash.operators.reshape import cells, stack, union_all
 from tablewash.plans import catalogue
 from tablewash.plans.conventions import RUN_DATE
-from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column, read_table
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DATE, ID, MONEY
@@ -150,13 +148,13 @@ def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
         return top.select("position", "row_id", F.col(column).cast(MONEY).alias("number_value"))
 
     lists = {
-        "largest_quantity": partial(top_list, "raw_order_items", "quantity", descending=True),
-        "dearest_line": partial(top_list, "raw_order_items", "unit_price_at_order", descending=True),
-        "dearest_product": partial(top_list, "raw_products", "unit_price", descending=True),
-        "first_launch": partial(top_list, "raw_products", "launch_date", descending=False),
-        "last_launch": partial(top_list, "raw_products", "launch_date", descending=True),
+        "largest_quantity": top_list("raw_order_items", "quantity", descending=True),
+        "dearest_line": top_list("raw_order_items", "unit_price_at_order", descending=True),
+        "dearest_product": top_list("raw_products", "unit_price", descending=True),
+        "first_launch": top_list("raw_products", "launch_date", descending=False),
+        "last_launch": top_list("raw_products", "launch_date", descending=True),
     }
-    return stack(dict(zip(lists, concurrently(spark, *lists.values()), strict=True)), "list_name")
+    return stack(lists, "list_name")
 
 
 def lines_by_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,16 +1,19 @@
 """What the cleaning job changes, what it removes and what it leaves for people to decide."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.operators import integrity, profile, repair
+from tablewash.operators import audit, integrity, profile, repair
 from tablewash.operators.joins import lookup
 from tablewash.operators.reshape import changed_cells, label_violations, stack, union_all
 from tablewash.plans import catalogue, customers, order_items, orders, quality
+from tablewash.plans import conventions as shop
 from tablewash.plans.cleaning import Cleaning
-from tablewash.plans.conventions import UNVERIFIED_POSTAL_CODE
 from tablewash.sources.delivery import Delivery, id_column
 from tablewash.sources.output import OutputFolder, Tables
+from tablewash.sources.scratch import materialize
 
 # Each link between the tables: its name, the child, the parent and their shared column.
 LINKS = {
@@ -98,7 +101,7 @@ def review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = No
     cleaning = Cleaning(Delivery(spark, data_dir))
     accounts, products = cleaning.accounts(), cleaning.raw["raw_products"]
     account_reasons = {
-        "postal_code": F.col("postal_code") == UNVERIFIED_POSTAL_CODE,
+        "postal_code": F.col("postal_code") == shop.UNVERIFIED_POSTAL_CODE,
         "phone": customers.has_nonstandard_phone(),
         "alias": customers.has_alias_email(),
     }
@@ -123,6 +126,30 @@ def review_queue(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return OutputFolder(spark, output_dir).publish("review_queue", queue)
 
 
+def remaining_contact_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the clean customers again, and list the names, emails and phones that the repairs could not fix."""
+    names = ["first_name", "last_name"]
+    accounts = Cleaning(Delivery(spark, data_dir)).accounts().select("customer_id", *names, "email", "phone")
+    contacts = materialize(accounts.replace(shop.UNKNOWN_PHONE, None, "phone"), "contacts")
+
+    def failing(columns: list[str], check: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        return audit.offending_cells(contacts, "customer_id", columns, lambda *audited: check(*audited, *arguments))
+
+    national_format = (shop.PHONE_PREFIX, shop.PHONE_LENGTH, shop.UNKNOWN_PHONE)
+    defects = {
+        "outside_alphabet": failing(names, audit.outside_alphabet_rows, shop.NAME_ALPHABET),
+        "unnormalized": failing(["email"], audit.unnormalized_rows),
+        "malformed": failing(["email"], audit.invalid_emails),
+        "alias": failing(["email"], audit.marker_rows, shop.ALIAS_MARKER),
+        "letter": failing(["phone"], audit.forbidden_char_rows, "A-Za-z"),
+        "digit_count": failing(["phone"], audit.digit_count_violations, *shop.PHONE_DIGIT_RANGE),
+        "nonstandard": failing(["phone"], audit.invalid_phones, *national_format),
+    }
+    return stack(defects, "defect").select(
+        F.col("row_id").alias("customer_id"), "column_name", "defect", F.col("raw_value").alias("clean_value")
+    )
+
+
 def cleaning_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how many orders and how much order value the removal of duplicates takes away."""
     cleaning = Cleaning(Delivery(spark, data_dir))

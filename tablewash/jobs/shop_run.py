@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.operators import integrity
-from tablewash.operators.reshape import stack, union_all
+from tablewash.operators.reshape import stack
 from tablewash.operators.verify import require_reliable_ids
 from tablewash.plans import orders, quality
 from tablewash.plans.cleaning import Cleaning
@@ -87,12 +87,11 @@ class ShopRun:
 
     def row_counts(self) -> DataFrame:
         """Per published output, the ``rows_read`` from its raw table, if it has one, and the ``rows_written``."""
-        read = {name.removeprefix("raw_"): self.raw[name].select(F.lit(1).alias("read")) for name in RAW_TABLES}
-        written = {name: self._output.read(name).select(F.lit(1).alias("written")) for name in MAIN_OUTPUTS}
-        rows = union_all([stack(read, "table_name"), stack(written, "table_name")])
-        return rows.groupBy("table_name").agg(
-            F.count("read").alias("rows_read"), F.count("written").alias("rows_written")
-        )
+        n_rows = F.count("*")
+        read = {name.removeprefix("raw_"): self.raw[name].agg(n_rows.alias("rows_read")) for name in RAW_TABLES}
+        written = {name: self._output.read(name).agg(n_rows.alias("rows_written")) for name in MAIN_OUTPUTS}
+        counts = stack(read, "table_name").join(stack(written, "table_name"), "table_name", "right")
+        return counts.fillna({"rows_read": 0})
 
     def _plan(self, cleaning: Cleaning) -> dict[str, Callable[[], DataFrame]]:
         """How each table is built. Later ones read earlier ones as written, so no shuffle is repeated."""

@@ -1,33 +1,36 @@
-"""Which accounts belong to one person, by the record linkage model of Fellegi and Sunter (1969).
+"""Which accounts belong to one person, after the record linkage model of Fellegi and Sunter (1969).
 
 A pair of accounts is reduced to its pattern: how well it agrees on each of five fields. Pairs that share an
-email show how often a true duplicate agrees on each. How often two different people do, and how many of the
-candidates are duplicates at all, is then fitted to the candidates' patterns by expectation maximization.
-That matters because the candidates are full of households, which share surname, phone and address.
+email show how duplicates agree, and pairs drawn at random show how strangers do. Relatives, whom a model of
+only those two kinds takes for duplicates, agree like duplicates in surname, phone and address and like
+strangers in the rest. A pair's score is the share of duplicates among all pairs expected to show its pattern.
 
 Spark finds, compares and scores the pairs. The fit sees only the count of each of a few hundred patterns.
 """
 
 import functools
+import math
 import operator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import text
 from tablewash.operators import dedup
 from tablewash.operators.joins import lookup
 from tablewash.plans.customers import has_valid_postal_code, usable_email, usable_phone
+from tablewash.session import concurrently
 from tablewash.sources.scratch import materialize
 
 FIELDS = ("first_name", "last_name", "phone", "address", "birth_date")
+HOUSEHOLD_FIELDS = ("last_name", "phone", "address")
 LEVELS = ("same", "similar", "different", "unknown")
 MAX_NAME_EDITS = 2
 
 # Accounts are compared if they agree on all the columns of one of these. Each is paired with the first account
-# of its block only, which connects everyone in the block and keeps the number of pairs linear.
+# of its block, which connects everyone in the block and keeps the number of pairs linear.
 BLOCKS = (
     ("email",),
     ("phone",),
@@ -42,55 +45,72 @@ BLOCKS = (
 # An address on more accounts than this is a filler, and its pairs are no examples of duplicates.
 MAX_ACCOUNTS_PER_PERSON = 10
 
-_ITERATIONS = 200
+# Counts added to each level, so that with little to learn from duplicates agree and strangers differ.
+_PRESUMED_DUPLICATES = (4.0, 0.5, 0.1, 0.5)
+_PRESUMED_STRANGERS = (0.01, 0.01, 4.0, 0.5)
 
+_ACCOUNTS_PER_DRAW = 1000
+_ITERATIONS = 50
 
-class MatchWeights(NamedTuple):
-    """The log odds that a candidate pair is a duplicate, and what each level of each field adds to them."""
 
-    prior: float
-    by_level: np.ndarray
+class Patterns(NamedTuple):
+    """Distinct patterns, each a row with the level of every field, and the number of pairs that show them."""
+
+    levels: np.ndarray
+    counts: np.ndarray
+
+
+class PairKind(NamedTuple):
+    """How many pairs of one kind there are, and the share of them at each level of each field."""
+
+    size: float
+    shares: np.ndarray
 
 
 def score_account_pairs(customers: DataFrame) -> DataFrame:
     """The candidate pairs that share no email, with ``match_probability`` and their level on each field."""
-    pairs = materialize(_compare(materialize(_profiles(customers), "profiles")), "account_pairs")
+    profiles = materialize(_profiles(customers), "profiles")
+    pairs = materialize(_compare(_blocked_pairs(profiles)), "account_pairs")
     candidates = pairs.filter(F.isnull("shared_email"))
-    personal = pairs.groupBy("shared_email").agg(F.count_distinct("customer_id_b").alias("n_duplicates"))
-    personal = personal.filter(F.col("n_duplicates") < MAX_ACCOUNTS_PER_PERSON)
-    examples = lookup(pairs, personal, "shared_email", "left_semi")
+    emails = pairs.groupBy("shared_email").agg(F.count_distinct("customer_id_b").alias("n_duplicates"))
+    personal = emails.filter(F.col("n_duplicates") < MAX_ACCOUNTS_PER_PERSON)
+    samples = (lookup(pairs, personal, "shared_email", "left_semi"), _compare(_random_pairs(profiles)), candidates)
+    patterns = concurrently(customers.sparkSession, *(functools.partial(_patterns, sample) for sample in samples))
 
-    weights = fit_weights(*_pattern_counts(examples), *_pattern_counts(candidates))
-    log_odds = weights.prior + sum(
-        F.get(F.lit(by_level.tolist()), field) for field, by_level in zip(FIELDS, weights.by_level, strict=True)
-    )
+    expected = [_expected_pairs(kind) for kind in fit_kinds(*patterns, n_accounts=profiles.count())]
     return candidates.select(
         "customer_id_a",
         "customer_id_b",
-        (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
+        (expected[0] / sum(expected)).alias("match_probability"),
         *(F.get(F.lit(list(LEVELS)), field).alias(field) for field in FIELDS),
     )
 
 
-def fit_weights(
-    examples: np.ndarray, n_examples: np.ndarray, candidates: np.ndarray, n_candidates: np.ndarray
-) -> MatchWeights:
-    """Fit the model to the patterns, one level per field, of known duplicates and of candidates, with counts."""
-
-    def log_shares(patterns: np.ndarray, counts: np.ndarray, pseudo_counts: np.ndarray) -> np.ndarray:
-        seen = np.einsum("p,pfl->fl", counts, np.eye(len(LEVELS))[patterns]) + pseudo_counts
-        return np.log(seen / seen.sum(axis=1, keepdims=True))
+def fit_kinds(duplicates: Patterns, strangers: Patterns, candidates: Patterns, n_accounts: int) -> list[PairKind]:
+    """Duplicates, relatives and strangers, with the numbers of the first two fitted to the candidates.
 
-    # With little to learn from, duplicates are presumed to agree and other people to differ.
-    among_duplicates = log_shares(examples, n_examples, np.array([4.0, 0.5, 0.1, 0.5]))
-    duplicates = np.zeros(len(candidates))
+    That fit is expectation maximization. Nearly all pairs of accounts are strangers, so their number is known.
+    """
+    alike, unalike = _level_shares(duplicates, _PRESUMED_DUPLICATES), _level_shares(strangers, _PRESUMED_STRANGERS)
+    related = np.where(np.isin(FIELDS, HOUSEHOLD_FIELDS)[:, np.newaxis], alike, unalike)
+    shares = np.stack([alike, related, unalike])
+    likelihoods = shares[:, np.arange(len(FIELDS)), candidates.levels].prod(axis=2)
+    sizes = np.array([1.0, 1.0, n_accounts * (n_accounts - 1) / 2])
     for _ in range(_ITERATIONS):
-        others = n_candidates - duplicates
-        by_level = among_duplicates - log_shares(candidates, others, np.array([0.5, 0.1, 4.0, 0.5]))
-        prior = np.log((duplicates.sum() + 1) / (others.sum() + 1))
-        log_odds = prior + by_level[np.arange(len(FIELDS)), candidates].sum(axis=1)
-        duplicates = n_candidates / (1 + np.exp(-log_odds))
-    return MatchWeights(float(prior), by_level)
+        expected = sizes[:, np.newaxis] * likelihoods
+        sizes[:2] = 1 + (expected[:2] / expected.sum(axis=0)) @ candidates.counts
+    return [PairKind(float(size), kind_shares) for size, kind_shares in zip(sizes, shares, strict=True)]
+
+
+def _level_shares(patterns: Patterns, presumed: tuple[float, ...]) -> np.ndarray:
+    seen = np.einsum("p,pfl->fl", patterns.counts, np.eye(len(LEVELS))[patterns.levels]) + presumed
+    return seen / seen.sum(axis=1, keepdims=True)
+
+
+def _expected_pairs(kind: PairKind) -> Column:
+    """The number of pairs of this kind that are expected to show a row's pattern."""
+    shares = (F.get(F.lit(row.tolist()), field) for field, row in zip(FIELDS, kind.shares, strict=True))
+    return math.prod(shares, start=kind.size)
 
 
 def _profiles(customers: DataFrame) -> DataFrame:
@@ -106,15 +126,34 @@ def _profiles(customers: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _compare(profiles: DataFrame) -> DataFrame:
-    """The pairs of all blocks, with their ``shared_email``, if any, and the index of their level per field."""
+def _blocked_pairs(profiles: DataFrame) -> DataFrame:
+    """The pairs of all blocks, as profiles ``a`` and ``b`` with the lower id first."""
     members = profiles.select("customer_id", F.explode(F.array(*map(_block_key, BLOCKS))).alias("block"))
     pairs = dedup.survivor_map(members, "customer_id", ["block"]).select("new_id", "old_id").distinct()
     for side, key in (("a", "new_id"), ("b", "old_id")):
         pairs = lookup(pairs, profiles.select("customer_id", F.struct("*").alias(side)), {key: "customer_id"})
+    return pairs
+
+
+def _block_key(columns: tuple[str, ...]) -> Column:
+    """A hash of the columns' names and values, or null if a value is missing."""
+    complete = functools.reduce(operator.and_, map(F.isnotnull, columns))
+    return F.when(complete, F.xxhash64(F.lit(" ".join(columns)), *columns))
+
+
+def _random_pairs(profiles: DataFrame) -> DataFrame:
+    """Each profile as ``a`` beside the next one, ``b``, in an order that has nothing to do with either."""
+    lot = F.xxhash64("customer_id")
+    draw = Window.partitionBy(F.pmod(lot, profiles.count() // _ACCOUNTS_PER_DRAW + 1)).orderBy(lot)
+    profile = F.struct(*profiles.columns)
+    return profiles.select(profile.alias("a"), F.lead(profile).over(draw).alias("b")).filter(F.isnotnull("b"))
+
+
+def _compare(pairs: DataFrame) -> DataFrame:
+    """The ids of each pair, its ``shared_email``, if any, and the index of its level on each field."""
     return pairs.select(
-        F.col("new_id").alias("customer_id_a"),
-        F.col("old_id").alias("customer_id_b"),
+        F.col("a.customer_id").alias("customer_id_a"),
+        F.col("b.customer_id").alias("customer_id_b"),
         F.when(_same("email"), F.col("a.email")).alias("shared_email"),
         _level(_same("first_name"), similar=_nearly_same("first_name")).alias("first_name"),
         _level(_same("last_name"), similar=_nearly_same("last_name")).alias("last_name"),
@@ -124,12 +163,6 @@ def _compare(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _block_key(columns: tuple[str, ...]) -> Column:
-    """A hash of the columns' names and values, or null if a value is missing."""
-    complete = functools.reduce(operator.and_, map(F.isnotnull, columns))
-    return F.when(complete, F.xxhash64(F.lit(" ".join(columns)), *columns))
-
-
 def _same(column: str) -> Column:
     return F.col(f"a.{column}") == F.col(f"b.{column}")
 
@@ -149,7 +182,7 @@ def _level(same: Column, similar: Column) -> Column:
     )
 
 
-def _pattern_counts(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.array(sorted(map(tuple, pairs.groupBy(*FIELDS).count().collect())), dtype=np.int64)
-    counts = counts.reshape(-1, len(FIELDS) + 1)
-    return counts[:, :-1], counts[:, -1]
+def _patterns(pairs: DataFrame) -> Patterns:
+    counted = np.array(sorted(map(tuple, pairs.groupBy(*FIELDS).count().collect())), dtype=np.int64)
+    counted = counted.reshape(-1, len(FIELDS) + 1)
+    return Patterns(levels=counted[:, :-1], counts=counted[:, -1])

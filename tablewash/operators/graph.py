@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
@@ -15,7 +15,7 @@ from tablewash.operators.dedup import remap_keys
 from tablewash.operators.joins import lookup
 from tablewash.sources.scratch import materialize
 
-# The most edges that a task holds in memory at a time.
+# About how many edges a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
 
 
@@ -70,7 +70,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _contraction(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """One pass: each node as ``old_id`` with the name that it takes as ``new_id``."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     prioritized = edges.select("a", "b", priority("a").alias("priority_a"), priority("b").alias("priority_b"))
@@ -98,11 +98,12 @@ def _chunk_namer(edges_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], I
     def name_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= edges_per_chunk:
-                yield name_nodes(chunk)
-                chunk, size = [], 0
+            for start in range(0, batch.num_rows, edges_per_chunk):
+                chunk.append(batch.slice(start, edges_per_chunk))
+                size += chunk[-1].num_rows
+                if size >= edges_per_chunk:
+                    yield name_nodes(chunk)
+                    chunk, size = [], 0
         if size:
             yield name_nodes(chunk)
 

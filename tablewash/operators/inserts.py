@@ -19,9 +19,11 @@ def absent_rows(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return rows.join(taken, key, "left_anti").select(*rows.columns)
 
 
-def insert_if_absent(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The target plus the rows whose key is new to it; an existing row wins."""
-    return union_all([target, absent_rows(rows, target, key)])
+def insert_if_absent(
+    target: DataFrame, rows: DataFrame, key: str, defaults: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Like ``append_with_defaults``, but only for the rows whose key is new: an existing row wins."""
+    return append_with_defaults(target, absent_rows(rows, target, key), defaults or {})
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -11,7 +11,7 @@ type JoinKeys = str | Sequence[str] | Mapping[str, str]
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join rows, among which a key may be hot, to a table that has at most one row per key.
+    """Join rows, among which a key may be hot, to a table that usually has one row per key.
 
     ``on`` names the shared key columns, or maps those of ``rows`` to those of ``table``. The columns of
     ``rows`` keep their order, followed by the other columns of ``table``. A null key finds nothing unless

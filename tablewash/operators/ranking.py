@@ -49,23 +49,22 @@ def top_rows(df: DataFrame, id_column: str, column: str, n: int, *, descending:
 
     Removing copies would shuffle the whole table, so a cheap pass finds a cutoff first. Ids are hashed into
     a few buckets; the ``n``-th best of the buckets' best values is reached by ``n`` different ids, so no
-    worse row can make the list. With fewer than ``n`` buckets in use there is no cutoff.
+    worse row can make the list. With fewer than ``n`` buckets in use the cutoff is the worst value of all.
     """
     value = F.col(column)
     best, worst = (F.max, F.min) if descending else (F.min, F.max)
-    present = df.filter(value.isNotNull())
     cutoff = (
-        present.groupBy(F.pmod(F.xxhash64(id_column), n * _BUCKETS_PER_TOP_ROW))
-        .agg(best(column).alias("_best"))
+        df.filter(value.isNotNull())
+        .groupBy(F.pmod(F.xxhash64(id_column), n * _BUCKETS_PER_TOP_ROW))
+        .agg(best(column).alias("_best"), worst(column).alias("_worst"))
         .orderBy(_direction("_best", descending))
         .limit(n)
-        .agg(F.when(F.count("*") == n, worst("_best")))
-        .first()[0]
+        .agg(F.when(F.count("*") == n, worst("_best")).otherwise(worst("_worst")))
+        .scalar()
     )
-    if cutoff is not None:
-        present = present.filter(value >= cutoff if descending else value <= cutoff)
     order = [_direction(column, descending), id_column]
-    return present.distinct().orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    top = df.filter(value >= cutoff if descending else value <= cutoff).distinct().orderBy(*order).limit(n)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
 def sample_violations(df: DataFrame, id_column: str, rule: Column, n: int) -> DataFrame:

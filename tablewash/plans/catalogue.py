@@ -22,9 +22,9 @@ def flag_prices(products: DataFrame) -> DataFrame:
 def repair_products(products: DataFrame) -> DataFrame:
     """Unify categories, flag prices and add the placeholder product, which is not flagged."""
     placeholder_id = shop.PLACEHOLDER_PRODUCT_ID
-    placeholder = products.sparkSession.range(placeholder_id, placeholder_id + 1, numPartitions=1)
-    placeholder = inserts.with_defaults(placeholder.toDF("product_id"), shop.PLACEHOLDER_PRODUCT)
-    return inserts.insert_if_absent(flag_prices(unify_categories(products)), placeholder, "product_id")
+    placeholder = products.sparkSession.range(placeholder_id, placeholder_id + 1, numPartitions=1).toDF("product_id")
+    repaired = flag_prices(unify_categories(products))
+    return inserts.insert_if_absent(repaired, placeholder, "product_id", defaults=shop.PLACEHOLDER_PRODUCT)
 
 
 def price_outliers(products: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from tablewash.sources.scratch import scratch_path
 
 type Tables = Mapping[str, DataFrame]
 
+# Keeps a thread from reading back the view that another has just put in place of its own.
+_VIEW_LOCK = threading.Lock()
+
 
 class OutputFolder:
     """A folder of result tables, each stored as ``<name>.<format>``.
@@ -116,5 +119,6 @@ class Steps:
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Publish the rows to the session's SQL under a name, replacing an older view, and read through it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    with _VIEW_LOCK:
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)

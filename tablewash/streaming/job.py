@@ -2,6 +2,7 @@
 
 import abc
 import contextlib
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from typing import ClassVar
 
@@ -26,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(abc.ABC):
@@ -71,7 +73,7 @@ class StreamJob(abc.ABC):
             stream = first_arrivals(stream)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _SETTINGS_LOCK, _defaults(self.spark, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.output_dir}/_checkpoint")
 
     def catch_up(self, inbox: str) -> None:

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.operators.reshape import union_all
 from tablewash.sources.output import OutputFolder
 
-BATCHES_PER_FOLD = 8
-
 
 class RunningTable:
     """A table that a stream keeps up to date without rewriting it for every batch.
@@ -20,16 +18,23 @@ class RunningTable:
 
     Every 8th part also takes in the 7 before it, every 64th the 63 before it, and so on. Both the number of
     parts to read and the number of times a row is rewritten thus grow only with the logarithm of the number
-    of batches.
+    of batches. ``batches_per_fold`` must stay the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        batches_per_fold: int = 8,
+    ):
         self._parts = OutputFolder(spark, path)
         self._merge = merge or (lambda rows: rows)
+        self._batches_per_fold = batches_per_fold
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert the rows of a batch. Every batch has to be written, even an empty one."""
-        folded = self._read_parts(after=batch_id - _span(batch_id), through=batch_id - 1)
+        folded = self._read_parts(after=batch_id - self._span(batch_id), through=batch_id - 1)
         self._parts.publish(str(batch_id), self._merge(union_all([rows, *folded])))
 
     def read(self) -> DataFrame:
@@ -42,12 +47,11 @@ class RunningTable:
     def _read_parts(self, after: int, through: int) -> Iterator[DataFrame]:
         while through > after:
             yield self._parts.read(str(through))
-            through -= _span(through)
-
-
-def _span(batch_id: int) -> int:
-    """The number of batches, ending with this one, whose rows its part holds."""
-    span = 1
-    while (batch_id + 1) % (span * BATCHES_PER_FOLD) == 0:
-        span *= BATCHES_PER_FOLD
-    return span
+            through -= self._span(through)
+
+    def _span(self, batch_id: int) -> int:
+        """The number of batches, ending with this one, whose rows its part holds."""
+        span = 1
+        while (batch_id + 1) % (span * self._batches_per_fold) == 0:
+            span *= self._batches_per_fold
+        return span

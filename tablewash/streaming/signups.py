@@ -16,14 +16,12 @@ class CleanSignups(StreamJob):
     feed = "customer_signups"
     ignores_redeliveries = True
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return stream.select("customer_id", "email", "phone", "city", "postal_code", "origin", "signed_up_at")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table("signups").write(customers.repair_contacts(batch, self.delivery["city_mapping"]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("signups").read()
+        signups = self.table("signups").read()
+        return signups.select("customer_id", "email", "phone", "city", "postal_code", "origin", "signed_up_at")
 
 
 class DuplicateSignups(StreamJob):
