@@ -4,6 +4,7 @@ import argparse
 import datetime
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -40,6 +41,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tablewash").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -2,7 +2,7 @@
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table lacks a declared column."""
 
 
 class DataQualityError(ValueError):

@@ -1,10 +1,11 @@
 """Cleaning one table at a time. Each job gives the same rows as the whole run in ``shop_run`` does."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from tablewash.functions import dates
 from tablewash.operators import profile, repair
@@ -12,8 +13,10 @@ from tablewash.operators.verify import require_none
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans.cleaning import Cleaning
 from tablewash.plans.conventions import DATE_LAYOUTS, RUN_DATE
-from tablewash.sources.delivery import Delivery, read_table
+from tablewash.session import concurrently
+from tablewash.sources.delivery import Delivery, read_table, scan_table
 from tablewash.sources.output import OutputFolder, Tables, register_view
+from tablewash.sources.schemas import ORDERS
 from tablewash.sources.scratch import materialize
 
 
@@ -40,8 +43,8 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     date, once no customer and date text occurs twice.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
-    kept, removed = orders.dedup_by_date_text(cleaning.reassigned_orders())
-    kept = materialize(kept, "kept_orders")
+    duplicates = orders.dedup_by_date_text(cleaning.reassigned_orders())
+    kept, removed = concurrently(spark, partial(materialize, duplicates.kept, "kept_orders"), duplicates.removed)
     quality.require_clean(quality.order_violations(kept, once_repaired=False))
     tables = {
         "orders": orders.repair_orders(kept),
@@ -115,17 +118,19 @@ def retype_order_dates(
     """Convert the order dates from text to dates, and list what each spelling becomes.
 
     Writes all orders as ``dated_orders``, with null for a text that is no date. With ``strict`` such a text
-    fails the job before anything is written.
+    fails the job before anything is written. A column that holds dates already stays as it is.
     """
-    raw_orders = read_table(spark, data_dir, "raw_orders")
+    other_columns = StructType([field for field in ORDERS if field.name != "order_date"])
+    raw_orders = scan_table(spark, Delivery(spark, data_dir).path("raw_orders"), other_columns)
+    texts = raw_orders.select(F.col("order_date").cast("string").alias("date_text")).dropna()
     shape = (
-        F.when(dates.has_layout("order_date", dates.ISO), "iso")
-        .when(dates.has_layout("order_date", dates.DOTTED), "dotted")
-        .when(dates.has_layout("order_date", dates.SLASHED), "slashed")
+        F.when(dates.has_layout("date_text", dates.ISO), "iso")
+        .when(dates.has_layout("date_text", dates.DOTTED), "dotted")
+        .when(dates.has_layout("date_text", dates.SLASHED), "slashed")
         .otherwise("other")
     )
-    spellings = profile.value_counts(raw_orders.filter(F.isnotnull("order_date")), "order_date").select(
-        F.col("order_date").alias("date_text"), shape.alias("shape"), orders.order_day().alias("order_day"), "n_rows"
+    spellings = profile.value_counts(texts, "date_text").select(
+        "date_text", shape.alias("shape"), dates.parse_day("date_text", DATE_LAYOUTS).alias("order_day"), "n_rows"
     )
     if strict:
         require_none(spellings.filter(F.isnull("order_day")), "some order dates cannot be read")

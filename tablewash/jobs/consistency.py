@@ -28,19 +28,17 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Delivery(spark, data_dir)
     units, percent_paid = F.abs(F.col("quantity").cast("decimal(10)")), 100 - F.col("discount_pct").cast("decimal(10)")
     value = units * F.col("unit_price_at_order") * percent_paid * CENT
-    lines = raw["raw_order_items"].select("order_id", "order_item_id", "quantity", "unit_price_at_order", "discount_pct")
-    baskets = (
-        lines.distinct()
-        .groupBy("order_id")
-        .agg(F.count("*").alias("n_lines"), F.when(F.every(value.isNotNull()), F.sum(value)).alias("lines_value"))
+    lines = raw["raw_order_items"].drop("product_id").distinct()
+    baskets = lines.groupBy("order_id").agg(
+        F.count("*").alias("n_lines"), F.when(F.every(value.isNotNull()), F.sum(value)).alias("lines_value")
     )
-    orders = raw["raw_orders"].select("order_id", "total_amount", "shipping_cost")
+    amounts = (F.any_value(amount).alias(amount) for amount in ("total_amount", "shipping_cost"))
+    orders = raw["raw_orders"].groupBy("order_id").agg(*amounts)
     expected = F.round(F.col("lines_value") + F.col("shipping_cost"), 2).cast("decimal(38,2)")
     return (
-        lookup(orders, baskets, "order_id", "inner")
+        orders.join(baskets, "order_id")
         .select("order_id", "n_lines", "total_amount", expected.alias("expected_amount"))
         .filter(F.abs(F.col("total_amount") - F.col("expected_amount")) > F.col("n_lines") * CENT)
-        .distinct()
     )
 
 
@@ -69,7 +67,7 @@ def orders_before_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders dated before the day on which their own account was opened."""
     raw = Delivery(spark, data_dir)
     registration_day = dates.parse_day("registration_date", DATE_LAYOUTS).alias("registration_day")
-    accounts = raw["raw_customers"].select("customer_id", registration_day).distinct()
+    accounts = materialize(raw["raw_customers"].select("customer_id", registration_day).distinct(), "accounts")
     orders = raw["raw_orders"].select("order_id", "customer_id", order_day().alias("order_day"))
     return lookup(orders, accounts, "customer_id", "inner").filter("order_day < registration_day").distinct()
 

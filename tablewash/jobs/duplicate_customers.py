@@ -52,7 +52,8 @@ def merge_customers_keep_missing(spark: SparkSession, data_dir: str, output_dir:
     def verify(written: Tables) -> None:
         buyers = written["merged_orders"].select("customer_id").distinct()
         unknown = integrity.orphan_rows(buyers, written["merged_customers"], "customer_id")
-        require_none(unknown.join(accounts, "customer_id", "left_semi"), "the merge left orders without a customer")
+        lost = lookup(accounts.select("customer_id"), unknown, "customer_id", "left_semi")
+        require_none(lost, "the merge left orders without a customer")
 
     written = OutputFolder(spark, output_dir).publish_all(tables, verify)
     absorbed = moves.groupBy(F.col("new_id").alias("customer_id")).agg((F.count("*") + 1).alias("n_accounts"))

@@ -34,9 +34,9 @@ def dedup_orders_by_day(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     raw = Delivery(spark, data_dir)
     lines = raw["raw_order_items"]
-    kept, removed = orders.dedup_by_day(raw["raw_orders"])
-    removed = materialize(removed, "removed_orders")
-    tables = {"daily_orders": kept, "daily_order_items": order_items.without_removed_orders(lines, removed)}
+    duplicates = orders.dedup_by_day(raw["raw_orders"])
+    removed = materialize(duplicates.removed(), "removed_orders")
+    tables = {"daily_orders": duplicates.kept, "daily_order_items": order_items.without_removed_orders(lines, removed)}
     kept = OutputFolder(spark, output_dir).publish_all(tables)["daily_orders"]
 
     lost_orders = removed.groupBy("new_id").agg(F.count("*").alias("n_orders_removed"))
@@ -62,7 +62,7 @@ def duplicate_orders_by_content(spark: SparkSession, data_dir: str) -> DataFrame
     lines = lookup(raw["raw_order_items"], suspects, "order_id", "inner")
     lines = lines.select(*suspects.columns, "order_item_id", *BASKET_COLUMNS).distinct()
     baskets = lines.groupBy(*suspects.columns).agg(multiset_digest(BASKET_COLUMNS).alias("basket"))
-    return dedup.survivor_map(baskets, "order_id", ["first_of_day", "basket"]).select(
+    return dedup.survivor_map(materialize(baskets, "baskets"), "order_id", ["first_of_day", "basket"]).select(
         F.col("old_id").alias("order_id"),
         F.col("new_id").alias("kept_order_id"),
         F.col("basket.n_rows").alias("n_lines"),

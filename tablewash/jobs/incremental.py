@@ -5,7 +5,7 @@ The table that a job extends is the one in its output folder; on the first run i
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
@@ -93,11 +93,14 @@ def _append_unbooked(output: OutputFolder, returned_lines: DataFrame, run_date:
 
 def _match_accounts(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     """The sign-ups with ``email_key`` and, where an account exists already, ``action`` and ``target_id``."""
-    signups = signups.withColumn("email_key", usable_email())
-    known_ids = accounts.select("customer_id", F.col("customer_id").alias("same_id")).distinct()
-    holders = accounts.groupBy(usable_email().alias("email_key")).agg(
-        dedup.first_id("customer_id", SENIORITY).alias("same_email")
-    )
+    signups, accounts = (table.withColumn("email_key", usable_email()) for table in (signups, accounts))
+
+    def account_with_same(key: str, account_id: Column) -> DataFrame:
+        # A batch is small beside the customer table, so that is first cut down to the batch's keys.
+        return lookup(accounts, signups.select(key).distinct(), key, "left_semi").groupBy(key).agg(account_id)
+
+    known_ids = account_with_same("customer_id", F.min("customer_id").alias("same_id"))
+    holders = account_with_same("email_key", dedup.first_id("customer_id", SENIORITY).alias("same_email"))
     action = F.when(F.isnotnull("same_id"), "id_exists").when(F.isnotnull("same_email"), "matched")
     return lookup(lookup(signups, known_ids, "customer_id"), holders, "email_key").select(
         *signups.columns, action.alias("action"), F.coalesce("same_id", "same_email").alias("target_id")

@@ -6,7 +6,7 @@ with nulls last, and then by id. Rows that share an id must be copies of each ot
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +17,17 @@ from tablewash.functions import text
 from tablewash.operators.audit import marker_rows
 from tablewash.operators.joins import lookup
 from tablewash.operators.ranking import assign_ids
+from tablewash.sources.scratch import materialize
 
 # What becomes of rows whose key is null or empty: they are left alone, or grouped like any other value.
 type MissingKeys = Literal["keep", "group"]
 
 
 class Deduplicated(NamedTuple):
-    """The rows that stay, and ``old_id`` and ``new_id`` of those that go."""
+    """The rows that stay, and a function that lists those that go as ``old_id`` and ``new_id``."""
 
     kept: DataFrame
-    removed: DataFrame
+    removed: Callable[[], DataFrame]
 
 
 def dedup_entities(
@@ -56,13 +57,14 @@ def contested_rows(
     """All rows, copies included, of the groups that hold several ids, with their ``survivor_id``.
 
     A window would bring a whole group to one task. Here survivors come from a partial aggregate, and only
-    the groups that have a duplicate are joined back.
+    the groups that have a duplicate are stored and joined back.
     """
     members = df.filter(~_left_alone(df, keys, missing_keys))
     groups = members.groupBy(*keys).agg(
         first_id(id_column, order).alias("survivor_id"), (F.min(id_column) < F.max(id_column)).alias("_several")
     )
-    return lookup(members, groups.filter("_several").drop("_several"), keys, "inner", nulls_match=True)
+    contested = materialize(groups.filter("_several").drop("_several"), "contested")
+    return lookup(df, contested, keys, "inner", nulls_match=True)
 
 
 def survivor_map(
@@ -84,7 +86,7 @@ def dedup_transactions(
     """Keep the lowest id of each group, and list the other ids so that their children can follow them."""
     return Deduplicated(
         kept=dedup_entities(df, id_column, keys, missing_keys=missing_keys),
-        removed=survivor_map(df, id_column, keys, missing_keys=missing_keys).select("old_id", "new_id"),
+        removed=lambda: survivor_map(df, id_column, keys, missing_keys=missing_keys).select("old_id", "new_id"),
     )
 
 
@@ -103,17 +105,26 @@ def rank_duplicates(df: DataFrame, id_column: str, keys: Sequence[str], order: S
     )
 
 
+def with_original_id(
+    df: DataFrame, holders: DataFrame, id_column: str, column: str, marker: str, replacement: str
+) -> DataFrame:
+    """Add ``original_id``: the id of the holder of the text that a row's becomes when the marker is replaced.
+
+    It is null for a text without the marker or without such a holder. The holders' texts must be unique.
+    """
+    original = F.when(F.col(column).contains(marker), F.replace(column, F.lit(marker), F.lit(replacement)))
+    originals = holders.select(column, F.col(id_column).alias("original_id"))
+    return lookup(df.withColumn("_original", original), originals, {"_original": column}).drop("_original")
+
+
 def alias_map(df: DataFrame, id_column: str, column: str, marker: str, replacement: str) -> DataFrame:
     """Rows whose text becomes another row's when the marker is replaced: the text, ``old_id``, ``new_id``.
 
     The texts must be unique. An alias without an original is not listed, and chains are not followed.
     """
-    original = F.replace(column, F.lit(marker), F.lit(replacement))
-    aliases = marker_rows(df, [column], marker).select(
-        column, F.col(id_column).alias("old_id"), original.alias("_original")
-    )
-    originals = df.select(F.col(column).alias("_original"), F.col(id_column).alias("new_id"))
-    return aliases.join(originals, "_original").drop("_original")
+    aliases = with_original_id(marker_rows(df, [column], marker), df, id_column, column, marker, replacement)
+    paired = aliases.select(column, F.col(id_column).alias("old_id"), F.col("original_id").alias("new_id"))
+    return paired.filter(F.isnotnull("new_id"))
 
 
 def drop_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
@@ -129,11 +140,11 @@ def remap_keys(child: DataFrame, foreign_key: str, id_map: DataFrame) -> DataFra
 
 
 def first_id(id_column: str, order: Sequence[str] = ()) -> Column:
-    """The aggregate that gives the id of a group's survivor."""
+    """The aggregate that gives the id of a group's survivor. Rows without an id are passed over."""
     if not order:
         return F.min(id_column)
     nulls_last = [part for column in order for part in (F.isnull(column), column)]
-    return F.min_by(id_column, F.struct(*nulls_last, id_column))
+    return F.min_by(id_column, F.when(F.isnotnull(id_column), F.struct(*nulls_last, id_column)))
 
 
 def _left_alone(df: DataFrame, keys: Sequence[str], missing_keys: MissingKeys) -> Column:

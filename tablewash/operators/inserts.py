@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.joins import lookup
 from tablewash.operators.repair import add_column_default
 from tablewash.operators.reshape import union_all
 
@@ -15,8 +16,8 @@ def absent_rows(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     The target is first cut down to the offered keys, so that a few rows can be checked against a large
     table without shuffling it.
     """
-    taken = target.select(key).join(rows.select(key), key, "left_semi").distinct()
-    return rows.join(taken, key, "left_anti").select(*rows.columns)
+    taken = lookup(target.select(key), rows.select(key), key, "left_semi").distinct()
+    return lookup(rows, taken, key, "left_anti")
 
 
 def insert_if_absent(

@@ -50,7 +50,8 @@ def similar_within_blocks(
         return _with_keys(texts, column, cuts).select(*block, "_key", F.col(column).alias(name))
 
     first, second = f"{column}_a", f"{column}_b"
-    candidates = keyed(first, (-1, 0, 1)).join(keyed(second, (0,)), [*block, "_key"]).drop("_key")
+    # Spark's size estimates overlook that keys multiply the rows, so neither side is left to be broadcast.
+    candidates = keyed(first, (-1, 0, 1)).join(keyed(second, (0,)).hint("merge"), [*block, "_key"]).drop("_key")
     return _verified(candidates.filter(F.col(first) < F.col(second)), first, second)
 
 

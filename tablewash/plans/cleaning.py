@@ -51,7 +51,7 @@ class Cleaning:
 
     def removed_orders(self) -> DataFrame:
         """Each duplicate order as ``old_id``, with the order that stays as ``new_id``."""
-        return self._steps.once("removed_orders", lambda: orders.dedup_by_date_text(self.reassigned_orders()).removed)
+        return self._steps.once("removed_orders", orders.dedup_by_date_text(self.reassigned_orders()).removed)
 
     def orders(self) -> DataFrame:
         """The clean orders."""

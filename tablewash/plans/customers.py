@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tablewash.functions import contact, text
 from tablewash.operators import dedup, repair
+from tablewash.operators.joins import lookup
 from tablewash.operators.reshape import union_all
 from tablewash.plans import conventions as shop
+from tablewash.sources.scratch import materialize
 
 # Of the accounts that share an email, the one registered first survives. The dates are compared as text.
 SENIORITY = ["registration_date"]
@@ -74,20 +76,19 @@ def find_merges(customers: DataFrame) -> DataFrame:
     the same person, nothing replaces them: both ids are null.
     """
     accounts = email_identities(customers)
-    duplicates = dedup.survivor_map(accounts, "customer_id", ["email"], SENIORITY, missing_keys="group")
-    survivors = dedup.dedup_entities(accounts, "customer_id", ["email"], SENIORITY, missing_keys="group")
-    aliases = dedup.alias_map(survivors, "customer_id", "email", shop.ALIAS_MARKER, "@")
-
-    has_email = F.isnotnull("email")
-    successor = F.when(has_email, F.col("new_id"))
-    reason = F.when(has_email, SAME_EMAIL).otherwise(NULL_EMAIL)
-    duplicates = duplicates.withColumns({"new_id": successor, "reason": reason, "heir_id": successor})
-    return union_all(
-        [
-            dedup.remap_keys(duplicates, "heir_id", aliases),
-            aliases.withColumns({"reason": F.lit(ALIAS), "heir_id": F.col("new_id")}),
-        ]
+    survivors = _survivors_concerned(accounts)
+    concerned = lookup(accounts, survivors, "email", "inner", nulls_match=True)
+    concerned = dedup.with_original_id(concerned, survivors, "survivor_id", "email", shop.ALIAS_MARKER, "@")
+
+    has_email, is_surplus = F.isnotnull("email"), F.col("customer_id") != F.col("survivor_id")
+    merges = concerned.filter(is_surplus | F.isnotnull("original_id")).select(
+        "email",
+        F.col("customer_id").alias("old_id"),
+        F.when(~is_surplus, F.col("original_id")).when(has_email, F.col("survivor_id")).alias("new_id"),
+        F.when(~is_surplus, ALIAS).when(has_email, SAME_EMAIL).otherwise(NULL_EMAIL).alias("reason"),
+        F.when(has_email, F.coalesce("original_id", "survivor_id")).alias("heir_id"),
     )
+    return merges.distinct()
 
 
 def id_map(merges: DataFrame) -> DataFrame:
@@ -104,3 +105,16 @@ def merge_accounts(customers: DataFrame, merges: DataFrame) -> DataFrame:
         .transform(dedup.drop_aliases, "email", merges.filter(F.col("reason") == ALIAS))
         .transform(repair_phone_and_postal_code)
     )
+
+
+def _survivors_concerned(accounts: DataFrame) -> DataFrame:
+    """The ``survivor_id`` of each email that a merge may concern: repeated ones, aliases and their originals.
+
+    Every alias mentions itself and its original once more. One aggregate then finds all three kinds as the
+    emails that occur twice, which saves joining all accounts with themselves.
+    """
+    original = F.replace("email", F.lit(shop.ALIAS_MARKER), F.lit("@"))
+    mentions = accounts.filter(has_alias_email()).select(F.explode(F.array("email", original)).alias("email"))
+    emails = union_all([accounts, mentions]).groupBy("email")
+    emails = emails.agg(dedup.first_id("customer_id", SENIORITY).alias("survivor_id"), F.count("*").alias("n"))
+    return materialize(emails.filter((F.col("n") > 1) & F.isnotnull("survivor_id")).drop("n"), "survivors")

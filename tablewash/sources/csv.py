@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.sources.schemas import require_columns
+from tablewash.sources.schemas import reading_schema
 
 _DIALECT = {
     "header": True,
@@ -40,6 +40,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read files by the names in their header: declared columns with their types, any others as text."""
     header = spark.read.options(**_DIALECT, multiLine=True).csv(path).schema
-    schema = StructType([declared[field.name] if field.name in declared.names else field for field in header])
-    require_columns(schema, declared, path)
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, reading_schema(header, declared, path))

@@ -4,24 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.sources.csv import scan_csv
-from tablewash.sources.schemas import DELIVERED_TABLES, require_columns
+from tablewash.sources.schemas import DELIVERED_TABLES, reading_schema
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a table, failing unless it has the declared columns. Undeclared columns pass through.
-
-    Handing the schema to Spark alone would read a missing column as nulls, and an audit would then report
-    on data that was never delivered.
-    """
+    """Read a table with its declared types. Undeclared columns pass through, and a missing one is an error."""
     if file_format == "csv":
         return scan_csv(spark, path, schema)
-    table = spark.read.format(file_format).load(path)
-    require_columns(table.schema, schema, path)
-    return table
+    stored = spark.read.load(path, file_format).schema
+    return spark.read.schema(reading_schema(stored, schema, path)).load(path, file_format)
 
 
 class Delivery:
-    """A folder of delivered tables, each stored as ``<name>.<format>`` and opened when first asked for."""
+    """A folder of delivered tables, each opened when it is first asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
         self.spark = spark
@@ -31,10 +26,13 @@ class Delivery:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            path = f"{self._data_dir}/{name}.{self._file_format}"
-            self._opened[name] = scan_table(self.spark, path, DELIVERED_TABLES[name], self._file_format)
+            self._opened[name] = scan_table(self.spark, self.path(name), DELIVERED_TABLES[name], self._file_format)
         return self._opened[name]
 
+    def path(self, name: str) -> str:
+        """Where a table lies, as a file or as a folder of files."""
+        return f"{self._data_dir}/{name}.{self._file_format}"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the delivery in ``data_dir``."""

@@ -96,16 +96,12 @@ CLEAN_TABLES = {
 }
 
 
-def require_columns(found: StructType, declared: StructType, source: str) -> None:
-    """Fail unless every declared column is there with its declared type. Further columns are welcome."""
-    types = {field.name: field.dataType for field in found}
-    problems = []
-    for field in declared:
-        if field.name not in types:
-            problems.append(f"{field.name} is missing")
-        elif types[field.name] != field.dataType:
-            problems.append(
-                f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise SchemaError(f"{source}: {'; '.join(problems)}")
+def reading_schema(stored: StructType, declared: StructType, source: str) -> StructType:
+    """The stored columns with the declared ones in their declared types. Fails if one of those is missing.
+
+    Given the declared schema alone, Spark would drop further columns and read a missing one as nulls, and an
+    audit would then report on data that was never delivered.
+    """
+    if missing := [name for name in declared.names if name not in stored.names]:
+        raise SchemaError(f"{source} lacks the columns {', '.join(missing)}")
+    return StructType([declared[field.name] if field.name in declared.names else field for field in stored])

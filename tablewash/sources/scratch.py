@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
 
@@ -8,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.sources.files import Folder
 
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -24,7 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    root = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[key] = Folder(spark, root).create_temporary("tablewash")
+    return f"{_APPLICATION_FOLDERS[key]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -43,8 +48,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order have to stay exactly as they are."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-@functools.cache
-def _application_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_temporary("tablewash")

@@ -28,7 +28,7 @@ def test_missing_keys_are_left_alone_or_grouped(frame, missing_keys, kept, remov
     df = frame("id long, email string", [(1, None), (1, None), (2, None), (3, ""), (4, "")])
     result = dedup.dedup_transactions(df, "id", ["email"], missing_keys)
     assert_rows(result.kept.select("id"), kept)
-    assert_rows(result.removed, removed)
+    assert_rows(result.removed(), removed)
 
 
 def test_an_unknown_policy_is_refused(frame):

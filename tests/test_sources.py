@@ -45,14 +45,18 @@ def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_missing_column_fails_the_read(spark, frame, output_dir, file_format):
     OutputFolder(spark, output_dir, file_format).publish("raw_inventory", frame("product_id long", [1]))
-    with pytest.raises(SchemaError, match="stock_quantity is missing"):
+    with pytest.raises(SchemaError, match="lacks the columns stock_quantity, warehouse_location"):
         Delivery(spark, output_dir, file_format)["raw_inventory"]
 
 
-def test_a_column_of_another_type_fails_the_read(spark, frame, output_dir):
-    OutputFolder(spark, output_dir).publish("city_mapping", frame("variant int, canonical string", []))
-    with pytest.raises(SchemaError, match="variant is int, not string"):
-        Delivery(spark, output_dir)["city_mapping"]
+def test_a_narrower_type_is_widened_and_another_type_fails_the_read(spark, frame, output_dir):
+    stock = frame("product_id int, stock_quantity string, warehouse_location string", [(7, "many", "A")])
+    OutputFolder(spark, output_dir).publish("raw_inventory", stock)
+    inventory = Delivery(spark, output_dir)["raw_inventory"]
+
+    assert (inventory.schema, rows(inventory.select("product_id"))) == (INVENTORY, [7])
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        inventory.collect()
 
 
 def test_extracts_load_as_the_tables_they_were_taken_from(spark, awkward_delivery, tmp_path, output_dir):

@@ -8,6 +8,7 @@ import pytest
 from tablewash.errors import DataQualityError
 from tablewash.jobs import audits, cleaning, duplicate_customers, duplicate_orders, exchange, incremental
 from tablewash.sources.output import OutputFolder
+from tablewash.sources.schemas import CLEAN_TABLES
 from tests.support import assert_rows, files, rows, stored
 
 
@@ -45,6 +46,15 @@ def test_strict_date_conversion_writes_nothing_and_lenient_keeps_every_order(spa
     assert column(output_dir, "dated_orders", "order_date") == [date(2024, 9, 8), None, None]
 
 
+def test_order_dates_that_are_dates_already_stay(spark, frame, tmp_path, output_dir):
+    dated = frame(CLEAN_TABLES["orders"].toDDL(), [(1, 2, date(2024, 9, 8), *[None] * 5)])
+    OutputFolder(spark, str(tmp_path)).publish("raw_orders", dated)
+
+    cleaning.retype_order_dates(spark, str(tmp_path), output_dir, strict=True)
+
+    assert stored(output_dir, "dated_orders") == stored(tmp_path, "raw_orders")
+
+
 def test_a_second_audit_replaces_the_findings(spark, awkward_delivery, empty_delivery, output_dir):
     audits.audit_shop(spark, awkward_delivery, output_dir)
     names = OutputFolder(spark, output_dir).names()
