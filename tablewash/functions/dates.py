@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import ColumnOrName, matches
+from tablewash.functions.text import ColumnOrName, as_column, matches
 
 ISO = "YYYY-MM-DD"
 DOTTED = "DD.MM.YYYY"
@@ -43,5 +43,7 @@ def _pattern(layout: str, year: str = "[0-9]{4}") -> str:
 
 
 def _iso_text(text: ColumnOrName, layout: str) -> Column:
+    """The text respelled as YYYY-MM-DD if it has the layout. Spark would take the year 0 for a real one."""
     fields = (F.substring(text, layout.index(field) + 1, len(field)) for field in ISO.split("-"))
-    return F.when(matches(text, _pattern(layout, year="(?!0000)[0-9]{4}")), F.concat_ws("-", *fields))
+    respelled = as_column(text) if layout == ISO else F.concat_ws("-", *fields)
+    return F.when(matches(text, _pattern(layout, year="(?!0000)[0-9]{4}")), respelled)

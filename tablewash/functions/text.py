@@ -73,9 +73,8 @@ def utf8_hex(text: ColumnOrName) -> Column:
 def usual_typos(name: ColumnOrName) -> Column:
     """The name in lower case: as it is, with its last letter lost, and with each letter in turn doubled."""
     lowered = F.lower(name)
-    doubled = F.transform(
-        F.sequence(F.lit(1), F.length(lowered)), lambda place: F.concat(F.left(lowered, place), F.substr(lowered, place))
-    )
+    places = F.sequence(F.lit(1), F.length(lowered))
+    doubled = F.transform(places, lambda place: F.concat(F.left(lowered, place), F.substr(lowered, place)))
     return F.array_union(F.array(lowered, F.left(lowered, F.length(lowered) - 1)), doubled)
 
 

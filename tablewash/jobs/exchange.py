@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.inserts import split_rows
 from tablewash.operators.profile import text_census
-from tablewash.operators.reshape import stack
+from tablewash.operators.reshape import spread, stack
 from tablewash.operators.verify import require_same_rows
 from tablewash.plans.cleaning import Cleaning
 from tablewash.plans.conventions import RUN_DATE
@@ -16,7 +16,7 @@ from tablewash.session import concurrently
 from tablewash.sources.csv_lines import LOADED, parse_csv_lines
 from tablewash.sources.delivery import Delivery, read_table
 from tablewash.sources.output import OutputFolder, Tables
-from tablewash.sources.schemas import ORDERS, RAW_TABLES
+from tablewash.sources.schemas import CLEAN_TABLES, ORDERS, RAW_TABLES, reading_schema
 from tablewash.sources.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def import_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     names, to ``order_line_quarantine``. Headers and empty lines are skipped.
     """
     lines = read_table(spark, data_dir, "order_csv_lines")
-    parsed = parse_csv_lines(lines, "line_text", ORDERS)
+    parsed = parse_csv_lines(spread(lines), "line_text", ORDERS)
     is_loaded = F.col("status") == LOADED
     parsed = materialize(parsed.withColumn("line_text", F.when(~is_loaded, F.col("line_text"))), "parsed_lines")
     loaded, rejected = split_rows(parsed, is_loaded)
@@ -56,7 +56,8 @@ def export_clean_csv(
 ) -> DataFrame:
     """Export the six clean tables as CSV folders for analysis tools, and return the products as read back.
 
-    The folders replace earlier ones only after each has been read back and found equal to its table.
+    The folders replace earlier ones only after each has been read back with its declared schema and found
+    equal to its table.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
     tables = {
@@ -71,4 +72,5 @@ def export_clean_csv(
     def verify(written: Tables) -> None:
         concurrently(spark, *(partial(require_same_rows, written[name], tables[name], name) for name in tables))
 
-    return OutputFolder(spark, output_dir, "csv").publish_all(tables, verify)["products"]
+    declared = {name: df.to(reading_schema(df.schema, CLEAN_TABLES[name], name)) for name, df in tables.items()}
+    return OutputFolder(spark, output_dir, "csv").publish_all(declared, verify)["products"]

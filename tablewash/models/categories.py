@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewash.models.features import product_terms
 from tablewash.operators.joins import lookup
+from tablewash.operators.reshape import spread
 from tablewash.plans.catalogue import unify_categories
 from tablewash.plans.conventions import CATEGORIES
 
@@ -20,7 +21,7 @@ SMOOTHING = 1.0
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Each product's ``known_category``, if it has a proper one, ``suggested_category`` and ``confidence``."""
     known = F.when(F.col("category").isin(*CATEGORIES), F.col("category"))
-    described = unify_categories(products).select(
+    described = unify_categories(spread(products)).select(
         "product_id", known.alias("known_category"), product_terms("brand").alias("terms")
     )
     sizes = dict(described.dropna(subset="known_category").groupBy("known_category").count().collect())

@@ -8,5 +8,8 @@ from tablewash.functions import text
 
 def product_terms(*labels: str) -> Column:
     """The distinct words of the product's name, and one term for each of the label columns that is filled."""
-    tagged = (F.when(~text.is_blank(label), F.concat(F.lit(f"{label}="), text.normalized(label))) for label in labels)
-    return F.concat(text.words("product_name"), F.array_compact(F.array(*tagged)))
+    return F.concat(text.words("product_name"), F.array_remove(F.array(*map(_label_term, labels)), ""))
+
+
+def _label_term(label: str) -> Column:
+    return F.when(text.is_missing(label), "").otherwise(F.concat(F.lit(f"{label}="), text.normalized(label)))

@@ -8,13 +8,13 @@ import itertools
 import math
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.models.features import product_terms
-from tablewash.operators.reshape import union_all
+from tablewash.operators.reshape import spread, union_all
 from tablewash.plans.catalogue import unify_categories
 from tablewash.session import concurrently
 from tablewash.sources.scratch import materialize
@@ -54,7 +54,7 @@ def _examples(products: DataFrame) -> DataFrame:
     """The products with their label, their weight and the feature vectors ``description`` and ``costed``."""
     log_price, log_cost = F.log("unit_price"), F.log("unit_cost")
     plausible = (log_price - log_cost).between(*map(math.log, PLAUSIBLE_MARKUPS))
-    described = unify_categories(products).select(
+    described = unify_categories(spread(products)).select(
         "product_id",
         "unit_price",
         log_price.alias("label"),
@@ -63,14 +63,14 @@ def _examples(products: DataFrame) -> DataFrame:
         F.coalesce(log_cost, F.lit(0.0)).alias("log_cost"),
         product_terms("category", "brand").alias("terms"),
     )
-    described = materialize(described, "price_examples").withColumn("n_terms", F.log1p(F.size("terms")))
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="bag", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_USES)
-    return (
-        vocabulary.fit(described)
-        .transform(described)
-        .transform(VectorAssembler(inputCols=["bag", "n_terms"], outputCol="description").transform)
-        .transform(VectorAssembler(inputCols=["description", "log_cost"], outputCol="costed").transform)
-    )
+    described = materialize(described, "described_products")
+    columns = {"inputCol": "terms", "outputCol": "description"}
+    encoder = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_USES, **columns).fit(described)
+    if not encoder.vocabulary:
+        # A regression needs a feature, even if no product has it.
+        encoder = CountVectorizerModel.from_vocabulary([""], **columns)
+    with_cost = VectorAssembler(inputCols=["description", "log_cost"], outputCol="costed")
+    return materialize(with_cost.transform(encoder.transform(described)).drop("terms"), "price_examples")
 
 
 def _deal(examples: DataFrame) -> tuple[Column, dict[tuple[int, bool], int]]:

@@ -59,9 +59,9 @@ def contested_rows(
     A window would bring a whole group to one task. Here survivors come from a partial aggregate, and only
     the groups that have a duplicate are stored and joined back.
     """
-    members = df.filter(~_left_alone(df, keys, missing_keys))
-    groups = members.groupBy(*keys).agg(
-        first_id(id_column, order).alias("survivor_id"), (F.min(id_column) < F.max(id_column)).alias("_several")
+    member = F.when(~_left_alone(df, keys, missing_keys), F.col(id_column))
+    groups = df.groupBy(*keys).agg(
+        first_id(id_column, order).alias("survivor_id"), (F.min(member) < F.max(member)).alias("_several")
     )
     contested = materialize(groups.filter("_several").drop("_several"), "contested")
     return lookup(df, contested, keys, "inner", nulls_match=True)

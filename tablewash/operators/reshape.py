@@ -13,6 +13,15 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """A scanned table in at least as many partitions as there are cores, ahead of costly work per row.
+
+    Spark splits files by their size alone. A table that is large enough is left as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -27,7 +27,10 @@ PHONES = [
     *["unknown", "Unknown", "12345678", "+48000000001", "+48000000001\n", " +48000000002", "000-000-002"],
     *["+49 000 000 003", "tel. 000000004 w. 12", "0" * 15, "0" * 16, "٠٠٠٠٠٠٠٠٥"],
 ]
-CITIES = [*BLANKS, "Łąkowo", "ŁĄKOWO", "łąkow", " Łąkowo", "Lakowo", "Mąkowo", "Bąkowo", "Nic", "Ys", "x", "Å\x81Ä…kowo"]
+CITIES = [
+    *BLANKS,
+    *["Łąkowo", "ŁĄKOWO", "łąkow", " Łąkowo", "Lakowo", "Mąkowo", "Bąkowo", "Nic", "Ys", "x", "Å\x81Ä…kowo"],
+]
 POSTAL_CODES = [None, "", " 00-001", "00-001\n", "00001", "00–001", "００-００１", "do weryf", *["00-001", "99-999"] * 6]
 DATE_TEXTS = [
     *[None, "", "2024-09-08", "08.09.2024", "08/09/2024", "2024-02-29", "29.02.2023", "31/04/2025", "2024-13-45"],

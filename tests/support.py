@@ -91,7 +91,8 @@ def edit_distance(left, right):
     for row, left_letter in enumerate(left, 1):
         current = [row]
         for place, right_letter in enumerate(right):
-            current.append(min(previous[place + 1] + 1, current[-1] + 1, previous[place] + (left_letter != right_letter)))
+            replaced = previous[place] + (left_letter != right_letter)
+            current.append(min(replaced, previous[place + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
 

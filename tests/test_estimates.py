@@ -48,8 +48,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_frequent_keys_are_all_listed_and_rare_ones_are_not(spark, data_dir):
     found = estimates.approx_frequent_keys(spark, data_dir).collect()
 
-    for table, column in {"raw_order_items": "product_id", "raw_orders": "customer_id", "raw_customers": "email"}.items():
-        exact = Counter(str(row[column]).strip(" ").lower() for row in stored(data_dir, table) if row[column] is not None)
+    columns = {"raw_order_items": "product_id", "raw_orders": "customer_id", "raw_customers": "email"}
+    for table, column in columns.items():
+        values = (row[column] for row in stored(data_dir, table))
+        exact = Counter(str(value).strip(" ").lower() for value in values if value is not None)
         listed = {row.key_value: row for row in found if row.column_name == column}
         assert {key for key, count in exact.items() if count >= 0.005 * exact.total()} <= listed.keys()
         for key, row in listed.items():

@@ -96,7 +96,8 @@ def test_rejected_csv_lines_are_quarantined_with_file_and_text(spark, awkward_de
     status = dict(rows(exchange.import_orders_csv(spark, awkward_delivery, output_dir).select("line_id", "status")))
 
     lines = [line | {"status": status.get(line["line_id"])} for line in stored(awkward_delivery, "order_csv_lines")]
-    assert stored(output_dir, "order_line_quarantine") == [line for line in lines if "bad" in (line["status"] or "")]
+    quarantined = sorted(stored(output_dir, "order_line_quarantine"), key=lambda line: line["line_id"])
+    assert quarantined == [line for line in lines if line["status"] in ("bad_fields", "bad_value")]
     assert len(stored(output_dir, "imported_orders")) == list(status.values()).count("loaded")
 
 
