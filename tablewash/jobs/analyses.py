@@ -11,7 +11,7 @@ from tablewash.operators.joins import lookup
 from tablewash.operators.quantiles import group_quantiles
 from tablewash.plans import order_items, orders
 from tablewash.plans.cleaning import Cleaning
-from tablewash.plans.conventions import DATE_LAYOUTS
+from tablewash.plans.conventions import DATE_LAYOUTS, PLACEHOLDER_PRODUCT_ID
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.scratch import materialize
 
@@ -74,8 +74,10 @@ def sales_and_returns_by_category(spark: SparkSession, data_dir: str) -> DataFra
     }
     per_product = cleaning.kept_lines().groupBy("product_id")
     per_product = per_product.agg(*(figure.alias(name) for name, figure in figures.items()))
-    attached = order_items.attach_to_catalogue(per_product, cleaning.raw["raw_products"])
-    categorized = lookup(attached, cleaning.products().select("product_id", "category"), "product_id")
+    products = cleaning.products().select("product_id", "category", F.lit(True).alias("known"))
+    fallback = products.filter(F.col("product_id") == PLACEHOLDER_PRODUCT_ID).select("category").scalar()
+    category = F.when(F.col("known"), F.col("category")).otherwise(fallback)
+    categorized = per_product.join(products, "product_id", "left").withColumn("category", category)
     return categorized.groupBy("category").agg(*(F.sum(name).alias(name) for name in figures))
 
 

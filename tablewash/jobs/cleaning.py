@@ -44,7 +44,7 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
     duplicates = orders.dedup_by_date_text(cleaning.reassigned_orders())
-    kept, removed = concurrently(spark, partial(materialize, duplicates.kept, "kept_orders"), duplicates.removed)
+    kept, removed = concurrently(spark, partial(materialize, duplicates.kept(), "kept_orders"), duplicates.removed)
     quality.require_clean(quality.order_violations(kept, once_repaired=False))
     tables = {
         "orders": orders.repair_orders(kept),

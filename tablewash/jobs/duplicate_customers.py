@@ -50,8 +50,7 @@ def merge_customers_keep_missing(spark: SparkSession, data_dir: str, output_dir:
     }
 
     def verify(written: Tables) -> None:
-        buyers = written["merged_orders"].select("customer_id").distinct()
-        unknown = integrity.orphan_rows(buyers, written["merged_customers"], "customer_id")
+        unknown = integrity.dangling_keys(written["merged_orders"], written["merged_customers"], "customer_id")
         lost = lookup(accounts.select("customer_id"), unknown, "customer_id", "left_semi")
         require_none(lost, "the merge left orders without a customer")
 

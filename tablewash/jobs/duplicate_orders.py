@@ -36,7 +36,10 @@ def dedup_orders_by_day(spark: SparkSession, data_dir: str, output_dir: str | No
     lines = raw["raw_order_items"]
     duplicates = orders.dedup_by_day(raw["raw_orders"])
     removed = materialize(duplicates.removed(), "removed_orders")
-    tables = {"daily_orders": duplicates.kept, "daily_order_items": order_items.without_removed_orders(lines, removed)}
+    tables = {
+        "daily_orders": duplicates.kept(),
+        "daily_order_items": order_items.without_removed_orders(lines, removed),
+    }
     kept = OutputFolder(spark, output_dir).publish_all(tables)["daily_orders"]
 
     lost_orders = removed.groupBy("new_id").agg(F.count("*").alias("n_orders_removed"))

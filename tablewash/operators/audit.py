@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from tablewash.functions import contact, dates, text
 from tablewash.operators.reshape import cells
 
-type Audit = Callable[[DataFrame, Sequence[str]], DataFrame]
+Audit = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def offending_rows(df: DataFrame, columns: Sequence[str], offends: Callable[[Column], Column]) -> DataFrame:

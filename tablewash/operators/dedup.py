@@ -6,8 +6,9 @@ with nulls last, and then by id. Rows that share an id must be copies of each ot
 
 import functools
 import operator
-from collections.abc import Callable, Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +21,25 @@ from tablewash.operators.ranking import assign_ids
 from tablewash.sources.scratch import materialize
 
 # What becomes of rows whose key is null or empty: they are left alone, or grouped like any other value.
-type MissingKeys = Literal["keep", "group"]
+MissingKeys = Literal["keep", "group"]
 
 
-class Deduplicated(NamedTuple):
-    """The rows that stay, and a function that lists those that go as ``old_id`` and ``new_id``."""
+@dataclass(frozen=True)
+class Deduplication:
+    """The two outcomes of ``dedup_transactions``. Neither costs anything until it is asked for."""
 
-    kept: DataFrame
-    removed: Callable[[], DataFrame]
+    df: DataFrame
+    id_column: str
+    keys: Sequence[str]
+    missing_keys: MissingKeys
+
+    def kept(self) -> DataFrame:
+        """The rows that stay."""
+        return dedup_entities(self.df, self.id_column, self.keys, missing_keys=self.missing_keys)
+
+    def removed(self) -> DataFrame:
+        """The ids that go as ``old_id``, each with the one that stays in its place as ``new_id``."""
+        return survivor_map(self.df, self.id_column, self.keys, missing_keys=self.missing_keys).drop(*self.keys)
 
 
 def dedup_entities(
@@ -82,12 +94,9 @@ def survivor_map(
 
 def dedup_transactions(
     df: DataFrame, id_column: str, keys: Sequence[str], missing_keys: MissingKeys = "keep"
-) -> Deduplicated:
+) -> Deduplication:
     """Keep the lowest id of each group, and list the other ids so that their children can follow them."""
-    return Deduplicated(
-        kept=dedup_entities(df, id_column, keys, missing_keys=missing_keys),
-        removed=lambda: survivor_map(df, id_column, keys, missing_keys=missing_keys).select("old_id", "new_id"),
-    )
+    return Deduplication(df, id_column, keys, missing_keys)
 
 
 def rank_duplicates(df: DataFrame, id_column: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.joins import lookup
 from tablewash.operators.reshape import union_all
+from tablewash.sources.scratch import materialize
+
+
+def dangling_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of the orphans, null included, as a stored table.
+
+    They are found by shuffling keys alone, and are usually few enough to be broadcast when the parents are
+    not. Joining against them then leaves the wide child rows where they are.
+    """
+    dangling = _keys_of_both(child, parent, key).filter(~F.col("_known") & (F.col("_children") > 0))
+    return materialize(dangling.select(key), "dangling_keys")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key is null or belongs to no parent."""
-    return lookup(child, parent.select(key).distinct(), key, "left_anti")
+    return lookup(child, dangling_keys(child, parent, key), key, "left_semi", nulls_match=True)
 
 
 def childless_parents(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
@@ -28,8 +39,9 @@ def mark_orphans(child: DataFrame, parent: DataFrame, key: str, out: str) -> Dat
 
 def repair_orphans(child: DataFrame, parent: DataFrame, key: str, placeholder_id: int) -> DataFrame:
     """Point orphans at a placeholder parent, which ``insert_if_absent`` adds to the parent table."""
-    marked = mark_orphans(child, parent, key, "_orphan")
-    return marked.withColumn(key, F.when(F.col("_orphan"), placeholder_id).otherwise(F.col(key))).drop("_orphan")
+    dangling = dangling_keys(child, parent, key).withColumn("_placeholder", F.lit(placeholder_id))
+    marked = lookup(child, dangling, key, nulls_match=True)
+    return marked.withColumn(key, F.coalesce("_placeholder", key)).drop("_placeholder")
 
 
 def cascade_delete(child: DataFrame, removed: DataFrame, key: str) -> DataFrame:
@@ -38,22 +50,24 @@ def cascade_delete(child: DataFrame, removed: DataFrame, key: str) -> DataFrame:
 
 
 def link_stats(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row that measures a link: ``n_rows``, ``n_null``, ``n_orphan``, ``n_missing_ids``, ``n_childless``.
-
-    Both sides meet in one partial aggregate instead of a join, so a hot key costs one row per partition.
-    """
-    sides = union_all(
-        [child.select(key, F.lit(False).alias("_parent")), parent.select(key, F.lit(True).alias("_parent"))]
-    )
-    per_key = sides.groupBy(key).agg(
-        F.count_if(~F.col("_parent")).alias("_children"), F.bool_or("_parent").alias("_known")
-    )
+    """One row that measures a link: ``n_rows``, ``n_null``, ``n_orphan``, ``n_missing_ids``, ``n_childless``."""
     children = F.col("_children")
     missing = F.isnotnull(key) & ~F.col("_known")
-    return per_key.agg(
+    stats = _keys_of_both(child, parent, key).agg(
         F.sum(children).alias("n_rows"),
         F.sum(F.when(F.isnull(key), children)).alias("n_null"),
         F.sum(F.when(missing, children)).alias("n_orphan"),
         F.count_if(missing).alias("n_missing_ids"),
-        F.count_if(F.isnotnull(key) & (children == 0)).alias("n_childless"),
-    ).fillna(0)
+        F.count_if(F.col("_known") & (children == 0)).alias("n_childless"),
+    )
+    return stats.fillna(0)
+
+
+def _keys_of_both(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Each key of either table with its number of ``_children`` and whether a parent is ``_known``.
+
+    Both sides meet in one partial aggregate instead of a join, so a hot key costs one row per partition.
+    """
+    sides = [child.select(key, F.lit(True).alias("_child")), parent.select(key, F.col(key).alias("_parent"))]
+    keys = union_all(sides).groupBy(key)
+    return keys.agg(F.count("_child").alias("_children"), (F.count("_parent") > 0).alias("_known"))

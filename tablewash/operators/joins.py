@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-type JoinKeys = str | Sequence[str] | Mapping[str, str]
+JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 
 def lookup(

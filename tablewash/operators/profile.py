@@ -103,20 +103,25 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_violations(
-    df: DataFrame, rules: Mapping[str, Column], unique: tuple[str, Sequence[ColumnOrName]] | None = None
+    df: DataFrame,
+    rules: Mapping[str, Column],
+    *,
+    unique: tuple[str, Sequence[ColumnOrName]] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Each ``rule`` with its ``n_violations`` and the table's ``n_rows``, from one pass over the table.
 
     ``unique`` adds a rule, given by its name and keys, that every row beyond the first of its key breaks.
+    With ``weight`` a row stands for that many rows.
     """
-    names = list(rules)
-    counts = [F.count("*").alias("n_rows"), *(F.count_if(broken).alias(name) for name, broken in rules.items())]
-    if unique is None:
-        return df.agg(*counts).unpivot("n_rows", names, "rule", "n_violations").select("rule", "n_violations", "n_rows")
-    surplus, keys = unique
-    sums = [F.sum(name).alias(name) for name in ["n_rows", *names]]
-    totals = df.groupBy(*keys).agg(*counts).agg(*sums, F.sum(F.col("n_rows") - 1).alias(surplus)).fillna(0)
-    return totals.unpivot("n_rows", [*names, surplus], "rule", "n_violations").select("rule", "n_violations", "n_rows")
+    n = F.col(weight) if weight else F.lit(1)
+    counted = {"n_rows": n} | {name: F.when(broken, n) for name, broken in rules.items()}
+    if unique:
+        surplus, keys = unique
+        df = df.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in counted.items()))
+        counted = {name: F.col(name) for name in counted} | {surplus: F.col("n_rows") - 1}
+    totals = df.agg(*(F.sum(value).alias(name) for name, value in counted.items())).fillna(0)
+    return totals.unpivot("n_rows", None, "rule", "n_violations").select("rule", "n_violations", "n_rows")
 
 
 def text_census(df: DataFrame) -> DataFrame:

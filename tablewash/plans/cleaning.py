@@ -5,11 +5,13 @@ before their dates are read, the lines of removed orders go, and only then are r
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablewash.operators import integrity, repair
 from tablewash.plans import catalogue, customers, order_items, orders
+from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.output import Steps
 
@@ -47,7 +49,7 @@ class Cleaning:
 
     def kept_orders(self) -> DataFrame:
         """The orders that are no duplicates, with payment method and date still as written."""
-        return orders.dedup_by_date_text(self.reassigned_orders()).kept
+        return orders.dedup_by_date_text(self.reassigned_orders()).kept()
 
     def removed_orders(self) -> DataFrame:
         """Each duplicate order as ``old_id``, with the order that stays as ``new_id``."""
@@ -67,8 +69,10 @@ class Cleaning:
 
     def order_items(self) -> DataFrame:
         """The clean order lines."""
-        _, sold = order_items.split_returns(self.kept_lines())
-        return order_items.attach_to_catalogue(sold, self.raw["raw_products"])
+        _, sold = order_items.split_returns(self.raw["raw_order_items"])
+        attach = partial(order_items.attach_to_catalogue, sold, self.raw["raw_products"])
+        attached, removed_orders = concurrently(self.raw.spark, attach, self.removed_orders)
+        return order_items.without_removed_orders(attached, removed_orders)
 
     def returns(self, run_date: datetime.date) -> DataFrame:
         """The returns table."""

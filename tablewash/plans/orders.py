@@ -25,12 +25,12 @@ def reassign(orders: DataFrame, merges: DataFrame) -> DataFrame:
     return dedup.remap_keys(orders, "customer_id", heirs)
 
 
-def dedup_by_date_text(orders: DataFrame) -> dedup.Deduplicated:
+def dedup_by_date_text(orders: DataFrame) -> dedup.Deduplication:
     """Keep the lowest id per customer and date as written. Nulls equal each other; two spellings differ."""
     return dedup.dedup_transactions(orders, "order_id", ["customer_id", "order_date"], missing_keys="group")
 
 
-def dedup_by_day(orders: DataFrame) -> dedup.Deduplicated:
+def dedup_by_day(orders: DataFrame) -> dedup.Deduplication:
     """Add ``order_day`` and keep the lowest id per customer and day. An order lacking either stays."""
     dated = orders.withColumn("order_day", order_day())
     return dedup.dedup_transactions(dated, "order_id", ["customer_id", "order_day"], missing_keys="keep")

@@ -64,9 +64,10 @@ def order_violations(orders: DataFrame, *, once_repaired: bool) -> DataFrame:
 
 
 def order_item_violations(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Count returns among the sales and lines without a product."""
-    marked = mark_orphans(lines, products, "product_id", "_orphan")
-    return count_violations(marked, {"quantity_negative": is_return(), "product_orphan": F.col("_orphan")})
+    """Count returns among the sales and lines without a product. Only counts per product meet the catalogue."""
+    counts = lines.groupBy("product_id", is_return().alias("returned")).count()
+    rules = {"quantity_negative": F.col("returned"), "product_orphan": F.col("orphan")}
+    return count_violations(mark_orphans(counts, products, "product_id", "orphan"), rules, weight="count")
 
 
 def product_violations(products: DataFrame) -> DataFrame:

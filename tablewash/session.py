@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +26,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 8
 
+T = TypeVar("T")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``.
@@ -35,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once and return their results in order.
 
     The last tasks of one Spark job then no longer leave the cluster idle. If a step fails, its error is

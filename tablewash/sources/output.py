@@ -14,7 +14,7 @@ from tablewash.sources.csv import export_csv, read_csv
 from tablewash.sources.files import Folder
 from tablewash.sources.scratch import scratch_path
 
-type Tables = Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 # Keeps a thread from reading back the view that another has just put in place of its own.
 _VIEW_LOCK = threading.Lock()

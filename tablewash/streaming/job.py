@@ -16,9 +16,15 @@ from tablewash.sources.schemas import DELIVERED_TABLES
 from tablewash.sources.scratch import scratch_path
 from tablewash.streaming.running_table import RunningTable
 
-MAX_BYTES_PER_BATCH = 64 * 1024**3
 REPLAY_DELIVERIES = 3
 
+SOURCE_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 64 * 1024**3,
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
+
 # A redelivery is recognized however late it comes, so the state only grows and has to live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,8 +72,7 @@ class StreamJob(abc.ABC):
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Start on the files in the inbox and its subfolders: every ``interval``, or until all are done."""
-        reader = self.spark.readStream.schema(DELIVERED_TABLES[self.feed])
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(DELIVERED_TABLES[self.feed]).options(**SOURCE_OPTIONS)
         stream = self.select(reader.parquet(inbox))
         if self.ignores_redeliveries:
             stream = first_arrivals(stream)

@@ -27,7 +27,7 @@ def test_the_earliest_survives_with_nulls_last_and_ties_by_id(frame):
 def test_missing_keys_are_left_alone_or_grouped(frame, missing_keys, kept, removed):
     df = frame("id long, email string", [(1, None), (1, None), (2, None), (3, ""), (4, "")])
     result = dedup.dedup_transactions(df, "id", ["email"], missing_keys)
-    assert_rows(result.kept.select("id"), kept)
+    assert_rows(result.kept().select("id"), kept)
     assert_rows(result.removed(), removed)
 
 

@@ -73,6 +73,12 @@ def test_thousands_of_accounts_of_one_person_are_not_paired_with_each_other(spar
     assert rows(pairs.groupBy("customer_id_a").count()) == [(0, 39_999)]
 
 
+def test_orphans_are_repaired_in_place_even_if_the_parents_are_too_many_to_broadcast(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    repaired = integrity.repair_orphans(skewed, spark.range(5, 1_000_000).toDF("key"), "key", -1)
+    assert "Exchange hashpartitioning" not in physical_plan(repaired)
+
+
 def test_row_audits_reach_the_scan_and_do_not_shuffle(spark, small_delivery, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(audits.below_bound_values(spark, small_delivery))

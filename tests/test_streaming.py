@@ -1,5 +1,6 @@
 """Streams across failures, redeliveries and many batches. The addresses are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pyarrow as pa
@@ -22,10 +23,12 @@ def receive(tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def arrive(job, names="", values=()):
+    def arrive(job, names="", values=(), written_at=None):
         if values:
-            table = pa.Table.from_pylist(records(names, values), to_arrow_schema(DELIVERED_TABLES[job.feed]))
-            pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            file, schema = inbox / f"{len(list(inbox.iterdir()))}.parquet", to_arrow_schema(DELIVERED_TABLES[job.feed])
+            pq.write_table(pa.Table.from_pylist(records(names, values), schema), file)
+            if written_at:
+                os.utime(file, (written_at.timestamp(), written_at.timestamp()))
         job.catch_up(str(inbox))
 
     return arrive
@@ -67,11 +70,11 @@ def test_routing_keeps_repeated_lines_but_does_not_double_a_replayed_batch(spark
     assert_rows(routed, [("order_items", 7, 2), ("order_items", 7, 2), ("returns", -1, 3)])
 
 
-def test_an_earlier_signup_that_arrives_later_becomes_the_first(spark, empty_delivery, receive):
+def test_an_earlier_signup_that_arrives_years_late_becomes_the_first(spark, empty_delivery, receive):
     job, early = DuplicateSignups(spark, empty_delivery), datetime(2020, 1, 1)
     columns = "customer_id email signed_up_at"
     receive(job, columns, [(1, "a@x", None), (2, "a@x", datetime(2026, 8, 1))])
-    receive(job, columns, [(3, " A@x", early), (1, "a@x", None), (4, " ", early)])
+    receive(job, columns, [(3, " A@x", early), (1, "a@x", None), (4, " ", early)], written_at=early)
 
     assert rows(job.result()) == [("a@x", 3, early, 3)]
 
