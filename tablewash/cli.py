@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tablewash import jobs, streaming
+from tablewash.errors import DataQualityError, SchemaError
 from tablewash.jobs.shop_run import ShopRun
 from tablewash.session import build_session
 from tablewash.sources.output import OutputFolder
@@ -43,13 +44,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewash").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (DataQualityError, SchemaError) as error:
+        raise SystemExit(f"tablewash: {error}") from error
 
 
 def _list(_: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in find_jobs().items():
-        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32} {inspect.getdoc(job).splitlines()[0]}" for name, job in find_jobs().items()))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -73,7 +76,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job_class = STREAM_JOBS[options.job]
     job = job_class(build_session(), **_accepted(job_class, options))
-    job.start(options.inbox, options.every).awaitTermination()
+    job.start(options.inbox, options.every, options.partitions).awaitTermination()
 
 
 def _accepted(job: Callable[..., object], options: argparse.Namespace) -> dict[str, object]:
@@ -106,4 +109,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="for retype_order_dates: fail on an unreadable date")
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--partitions", type=int, help="of the stream's state; the first start fixes them for good")
     return parser

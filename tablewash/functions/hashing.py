@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewash.functions.text import ColumnOrName
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+
+def row_hash(columns: Sequence[ColumnOrName], seed: int = 0) -> Column:
     """A 64-bit hash of the columns.
 
     Spark's hashes skip nulls, so that ``(1, null)`` and ``(null, 1)`` would collide; this one does not.
@@ -14,7 +16,7 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def multiset_digest(columns: Sequence[str]) -> Column:
+def multiset_digest(columns: Sequence[ColumnOrName]) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order.
 
     It is the row count and the sums of two independently seeded row hashes. Sums are combined before the

@@ -19,7 +19,6 @@ from tablewash.operators.reshape import cells, label_violations, select_columns,
 from tablewash.plans import conventions as shop
 from tablewash.plans.customers import has_alias_email, has_nonstandard_phone, repair_phone_and_postal_code
 from tablewash.plans.orders import needs_payment
-from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column, read_table
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DATE, KEYED_TABLES, MONEY, TEXT
@@ -241,8 +240,8 @@ def audit_shop(
         "unexplained_zero_prices": unexplained_zero_prices,
         "orphan_order_items": orphan_order_items,
     }
-    findings = concurrently(spark, *(partial(find, spark, data_dir) for find in audits.values()))
-    stored = OutputFolder(spark, output_dir).publish_all(dict(zip(audits, findings, strict=True)))
+    findings = {name: partial(find, spark, data_dir) for name, find in audits.items()}
+    stored = OutputFolder(spark, output_dir).publish_all(findings)
     return stack({name: rows.agg(F.count("*").alias("n_findings")) for name, rows in stored.items()}, "audit_name")
 
 

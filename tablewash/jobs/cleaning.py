@@ -13,11 +13,9 @@ from tablewash.operators.verify import require_none
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans.cleaning import Cleaning
 from tablewash.plans.conventions import DATE_LAYOUTS, RUN_DATE
-from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, read_table, scan_table
 from tablewash.sources.output import OutputFolder, Tables, register_view
 from tablewash.sources.schemas import ORDERS
-from tablewash.sources.scratch import materialize
 
 
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,15 +41,16 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     date, once no customer and date text occurs twice.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
-    duplicates = orders.dedup_by_date_text(cleaning.reassigned_orders())
-    kept, removed = concurrently(spark, partial(materialize, duplicates.kept(), "kept_orders"), duplicates.removed)
-    quality.require_clean(quality.order_violations(kept, once_repaired=False))
     tables = {
-        "orders": orders.repair_orders(kept),
-        "removed_orders": removed,
-        "order_date_quarantine": orders.unreadable_dates(kept),
+        "orders": lambda: orders.repair_orders(cleaning.stored_kept_orders()),
+        "order_date_quarantine": lambda: orders.unreadable_dates(cleaning.stored_kept_orders()),
+        "removed_orders": cleaning.removed_orders,
     }
-    return OutputFolder(spark, output_dir).publish_all(tables)["orders"]
+
+    def verify(_: Tables) -> None:
+        quality.require_clean(quality.order_violations(cleaning.stored_kept_orders(), once_repaired=False))
+
+    return OutputFolder(spark, output_dir).publish_all(tables, verify)["orders"]
 
 
 def clean_order_items(
@@ -62,7 +61,7 @@ def clean_order_items(
     Writes ``order_items`` and ``returns``, once every line is verified to have a product.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
-    tables = {"order_items": cleaning.order_items(), "returns": cleaning.returns(run_date)}
+    tables = {"order_items": cleaning.order_items, "returns": partial(cleaning.returns, run_date)}
 
     def verify(written: Tables) -> None:
         quality.require_clean(quality.order_item_violations(written["order_items"], cleaning.products()))
@@ -79,7 +78,7 @@ def split_returns(
     ``append_returns`` continues an existing table instead.
     """
     returned, sold = order_items.split_returns(Cleaning(Delivery(spark, data_dir)).kept_lines())
-    tables = {"returns": order_items.book_returns(returned, run_date), "sold_lines": sold}
+    tables = {"returns": partial(order_items.book_returns, returned, run_date), "sold_lines": sold}
     return OutputFolder(spark, output_dir).publish_all(tables)["returns"]
 
 
@@ -89,7 +88,10 @@ def clean_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``products`` and, beside it, the ``price_outliers``.
     """
     products = read_table(spark, data_dir, "raw_products")
-    tables = {"products": catalogue.repair_products(products), "price_outliers": catalogue.price_outliers(products)}
+    tables = {
+        "products": catalogue.repair_products(products),
+        "price_outliers": partial(catalogue.price_outliers, products),
+    }
     return OutputFolder(spark, output_dir).publish_all(tables)["products"]
 
 

@@ -2,13 +2,14 @@
 
 import datetime
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.errors import DataQualityError
 from tablewash.operators import integrity
 from tablewash.operators.reshape import stack
 from tablewash.operators.verify import require_reliable_ids
@@ -18,7 +19,7 @@ from tablewash.plans.conventions import RUN_DATE
 from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column
 from tablewash.sources.files import Folder
-from tablewash.sources.output import OutputFolder, Steps
+from tablewash.sources.output import OutputFolder, Steps, TableBuilder
 from tablewash.sources.schemas import CLEAN_TABLES, KEYED_TABLES, RAW_TABLES
 from tablewash.sources.scratch import scratch_path
 
@@ -26,7 +27,7 @@ MAIN_OUTPUTS = (*CLEAN_TABLES, "customers_without_orders")
 OUTPUTS = (*MAIN_OUTPUTS, "order_date_quarantine", "quality_report")
 
 _PARAMETERS = "run.json"
-_INPUT_ACCEPTED = "input-accepted"
+_ACCEPTED_INPUT = "accepted_input.json"
 _VERIFIED = "verified"
 
 
@@ -54,7 +55,7 @@ class ShopRun:
         """Record a new run. Nothing is computed yet."""
         runs = Folder(spark, f"{output_dir}/_runs")
         run_dir = runs / str(_latest_number(runs) + 1)
-        parameters = {"data_dir": data_dir, "run_date": run_date.isoformat()}
+        parameters = {"data_dir": str(data_dir), "run_date": run_date.isoformat()}
         Folder(spark, run_dir).write_text(_PARAMETERS, json.dumps(parameters))
         return cls(spark, output_dir, run_dir)
 
@@ -70,9 +71,7 @@ class ShopRun:
         """Write those of the named outputs that are not finished yet, without publishing them."""
         if self._progress.exists(_VERIFIED):
             return
-        if not self._progress.exists(_INPUT_ACCEPTED):
-            concurrently(self._spark, *(partial(self._check_input, name) for name in RAW_TABLES))
-            self._progress.write_text(_INPUT_ACCEPTED, "")
+        self._accept_input()
         concurrently(self._spark, *(partial(self._table, name) for name in names))
 
     def finish(self) -> OutputFolder:
@@ -93,32 +92,42 @@ class ShopRun:
         counts = stack(read, "table_name").join(stack(written, "table_name"), "table_name", "right")
         return counts.fillna({"rows_read": 0})
 
-    def _plan(self, cleaning: Cleaning) -> dict[str, Callable[[], DataFrame]]:
+    def _plan(self, cleaning: Cleaning) -> dict[str, TableBuilder]:
         """How each table is built. Later ones read earlier ones as written, so no shuffle is repeated."""
-        table = self._table
-        measured = ("customers", "kept_orders", "order_items", "products", "inventory")
+        kept_orders = cleaning.stored_kept_orders
+
+        def segment() -> DataFrame:
+            return integrity.childless_parents(self._table("customers"), kept_orders(), "customer_id")
+
+        def report() -> DataFrame:
+            written = {name: self._table(name) for name in ("customers", "order_items", "products", "inventory")}
+            return quality.quality_report(self.raw, written | {"kept_orders": kept_orders()})
+
         return {
             "customers": cleaning.customers,
-            "kept_orders": cleaning.kept_orders,
-            "orders": lambda: orders.repair_orders(table("kept_orders")),
-            "order_date_quarantine": lambda: orders.unreadable_dates(table("kept_orders")),
+            "orders": lambda: orders.repair_orders(kept_orders()),
+            "order_date_quarantine": lambda: orders.unreadable_dates(kept_orders()),
             "order_items": cleaning.order_items,
-            "returns": lambda: cleaning.returns(self.run_date),
+            "returns": partial(cleaning.returns, self.run_date),
             "products": cleaning.products,
             "inventory": cleaning.inventory,
-            "customers_without_orders": lambda: integrity.childless_parents(
-                table("customers"), table("kept_orders"), "customer_id"
-            ),
-            "quality_report": lambda: quality.quality_report(self.raw, {name: table(name) for name in measured}),
+            "customers_without_orders": segment,
+            "quality_report": report,
         }
 
     def _table(self, name: str) -> DataFrame:
         return self._steps.once(name, self._builders[name])
 
-    def _check_input(self, name: str) -> None:
-        table = self.raw[name]
-        if name in KEYED_TABLES:
-            require_reliable_ids(table, id_column(name), name)
+    def _accept_input(self) -> None:
+        """Check the ids once. After a restart, check that the input is still what the finished tables came from."""
+        inputs = {name: self.raw[name] for name in (*RAW_TABLES, "city_mapping")}
+        sizes = json.dumps({name: self.raw.size(name) for name in inputs})
+        if not self._progress.exists(_ACCEPTED_INPUT):
+            checks = (partial(require_reliable_ids, inputs[name], id_column(name), name) for name in KEYED_TABLES)
+            concurrently(self._spark, *checks)
+            self._progress.write_text(_ACCEPTED_INPUT, sizes)
+        elif self._progress.read_text(_ACCEPTED_INPUT) != sizes:
+            raise DataQualityError("the delivery has changed since this run began; start a new run")
 
 
 def clean_shop(

@@ -121,9 +121,11 @@ def with_original_id(
 
     It is null for a text without the marker or without such a holder. The holders' texts must be unique.
     """
-    original = F.when(F.col(column).contains(marker), F.replace(column, F.lit(marker), F.lit(replacement)))
-    originals = holders.select(column, F.col(id_column).alias("original_id"))
-    return lookup(df.withColumn("_original", original), originals, {"_original": column}).drop("_original")
+    # Unmarked rows look up their own text; a null in its place would make one hot key of them all.
+    keyed = df.withColumn("_original", F.replace(column, F.lit(marker), F.lit(replacement)))
+    found = lookup(keyed, holders.select(column, F.col(id_column).alias("original_id")), {"_original": column})
+    is_marked = F.col(column).contains(marker)
+    return found.withColumn("original_id", F.when(is_marked, F.col("original_id"))).drop("_original")
 
 
 def alias_map(df: DataFrame, id_column: str, column: str, marker: str, replacement: str) -> DataFrame:
@@ -138,7 +140,7 @@ def alias_map(df: DataFrame, id_column: str, column: str, marker: str, replaceme
 
 def drop_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """The rows without those that an ``alias_map`` lists."""
-    return df.join(aliases.select(column), column, "left_anti").select(*df.columns)
+    return df.join(aliases.select(F.col(column).alias("_alias")), F.col(column) == F.col("_alias"), "left_anti")
 
 
 def remap_keys(child: DataFrame, foreign_key: str, id_map: DataFrame) -> DataFrame:

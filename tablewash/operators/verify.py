@@ -1,6 +1,6 @@
 """Checks that stop a job. Each runs a Spark job and fetches no more than a few rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
@@ -23,7 +23,7 @@ def require_reliable_ids(df: DataFrame, id_column: str, table_name: str) -> None
 
     Only the id and a hash of each row are shuffled.
     """
-    content = row_hash(df.columns)
+    content = row_hash(_hashable_columns(df))
     ids = df.groupBy(id_column).agg((F.min(content) != F.max(content)).alias("rows_differ"))
     require_none(
         ids.filter(F.isnull(id_column) | F.col("rows_differ")),
@@ -33,10 +33,15 @@ def require_reliable_ids(df: DataFrame, id_column: str, table_name: str) -> None
 
 def require_same_rows(actual: DataFrame, expected: DataFrame, table_name: str) -> None:
     """Fail unless both tables hold the same rows equally often, judged by digests and without a shuffle."""
-    digest = multiset_digest(expected.columns).alias("digest")
+    digest = multiset_digest(_hashable_columns(expected)).alias("digest")
     found = dict(stack({"actual": actual.agg(digest), "expected": expected.agg(digest)}, "side").collect())
     if found["actual"] != found["expected"]:
         raise DataQualityError(
             f"{table_name} differs from its source "
             f"({found['actual'].n_rows} rows against {found['expected'].n_rows})"
         )
+
+
+def _hashable_columns(df: DataFrame) -> list[Column]:
+    """All columns, whatever their names. Spark does not hash maps, so those are taken as text."""
+    return [F.col(f"`{name}`").cast("string") if "map<" in kind else F.col(f"`{name}`") for name, kind in df.dtypes]

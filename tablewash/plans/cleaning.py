@@ -20,7 +20,7 @@ class Cleaning:
     """The clean tables of one delivery. Each method reads only the raw tables that its result depends on.
 
     The two narrow results that everything else builds on, the merged accounts and the removed orders, are
-    computed once and kept in ``steps``. The wide tables stay lazy.
+    computed once and kept in ``steps``. The wide tables stay lazy unless a method says otherwise.
     """
 
     def __init__(self, raw: Delivery, steps: Steps | None = None):
@@ -51,6 +51,10 @@ class Cleaning:
         """The orders that are no duplicates, with payment method and date still as written."""
         return orders.dedup_by_date_text(self.reassigned_orders()).kept()
 
+    def stored_kept_orders(self) -> DataFrame:
+        """``kept_orders``, computed once and stored, for jobs that read them several times."""
+        return self._steps.once("kept_orders", self.kept_orders)
+
     def removed_orders(self) -> DataFrame:
         """Each duplicate order as ``old_id``, with the order that stays as ``new_id``."""
         return self._steps.once("removed_orders", orders.dedup_by_date_text(self.reassigned_orders()).removed)

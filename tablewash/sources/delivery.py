@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.sources.csv import scan_csv
+from tablewash.sources.files import Folder
 from tablewash.sources.schemas import DELIVERED_TABLES, reading_schema
 
 
@@ -33,6 +34,10 @@ class Delivery:
         """Where a table lies, as a file or as a folder of files."""
         return f"{self._data_dir}/{name}.{self._file_format}"
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes."""
+        return Folder(self.spark, self._data_dir).size(f"{name}.{self._file_format}")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the delivery in ``data_dir``."""

@@ -10,7 +10,7 @@ class Folder:
     """A folder on a local disk, on HDFS or in an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path: JavaClass = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +27,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self.path))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def move(self, name: str, target_path: str) -> None:
         """Rename an entry to a path that must not exist yet."""
         target = self._hadoop_path(target_path)

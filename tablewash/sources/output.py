@@ -15,6 +15,7 @@ from tablewash.sources.files import Folder
 from tablewash.sources.scratch import scratch_path
 
 Tables = Mapping[str, DataFrame]
+TableBuilder = Callable[[], DataFrame]
 
 # Keeps a thread from reading back the view that another has just put in place of its own.
 _VIEW_LOCK = threading.Lock()
@@ -54,19 +55,23 @@ class OutputFolder:
         """Write a table, replacing an earlier one, and return it as read back."""
         return self.publish_all({name: df})[name]
 
-    def publish_all(self, tables: Tables, verify: Callable[[Tables], None] | None = None) -> Tables:
+    def publish_all(
+        self, tables: Mapping[str, DataFrame | TableBuilder], verify: Callable[[Tables], None] | None = None
+    ) -> Tables:
         """Publish tables that belong together: they are written side by side, and none appears before all are.
 
-        ``verify`` sees them as written; if it raises, the earlier tables stay in place.
+        A table that takes Spark jobs to prepare can be given as a function, so that those run side by side too.
+        ``verify`` sees the tables as written; if it raises, the earlier ones stay in place.
         """
         staging = f"_staging/{uuid.uuid4().hex}"
         staged = {name: f"{staging}-{self._entry(name)}" for name in tables}
-        concurrently(self._spark, *(partial(self._write, df, staged[name]) for name, df in tables.items()))
+        writes = (partial(self._write, table, staged[name]) for name, table in tables.items())
+        schemas = dict(zip(tables, concurrently(self._spark, *writes), strict=True))
         if verify:
-            verify({name: self._load(staged[name], df.schema) for name, df in tables.items()})
+            verify({name: self._load(staged[name], schemas[name]) for name in tables})
         for name in tables:
             self._install(name, self.folder, staged[name])
-        return {name: self.read(name, df.schema) for name, df in tables.items()}
+        return {name: self.read(name, schemas[name]) for name in tables}
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a published table. Its columns stay as they are; those that the rows lack are null."""
@@ -86,11 +91,13 @@ class OutputFolder:
             return read_csv(self._spark, self.folder / entry, schema)
         return self._spark.read.load(self.folder / entry, self._file_format, schema)
 
-    def _write(self, df: DataFrame, entry: str) -> None:
+    def _write(self, table: DataFrame | TableBuilder, entry: str) -> StructType:
+        df = table if isinstance(table, DataFrame) else table()
         if self._file_format == "csv":
             export_csv(df, self.folder / entry)
         else:
             df.write.save(self.folder / entry, self._file_format)
+        return df.schema
 
     def _install(self, name: str, source: Folder, source_entry: str) -> None:
         entry = self._entry(name)
@@ -108,7 +115,7 @@ class Steps:
         self._locks: dict[str, threading.Lock] = {}
         self._results: dict[str, DataFrame] = {}
 
-    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def once(self, name: str, build: TableBuilder) -> DataFrame:
         """The stored result of that name, built and stored first if there is none yet."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._results:

@@ -1,15 +1,15 @@
 """What all streaming jobs share: reading a folder as a feed, ignoring redeliveries and restarting."""
 
 import abc
-import contextlib
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewash.session import configured
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DELIVERED_TABLES
@@ -17,6 +17,7 @@ from tablewash.sources.scratch import scratch_path
 from tablewash.streaming.running_table import RunningTable
 
 REPLAY_DELIVERIES = 3
+REPLAY_BYTES_PER_PARTITION = 128 * 1024**2
 
 SOURCE_OPTIONS = {
     "recursiveFileLookup": True,
@@ -33,7 +34,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SETTINGS_LOCK = threading.Lock()
+_START_LOCK = threading.Lock()
 
 
 class StreamJob(abc.ABC):
@@ -70,20 +71,26 @@ class StreamJob(abc.ABC):
         """One of the job's tables."""
         return RunningTable(self.spark, f"{self.output_dir}/{name}", merge)
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Start on the files in the inbox and its subfolders: every ``interval``, or until all are done."""
+    def start(self, inbox: str, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start on the files in the inbox and its subfolders: every ``interval``, or until all are done.
+
+        The first start fixes the ``partitions`` of the state for good; by default they are the session's.
+        """
         reader = self.spark.readStream.schema(DELIVERED_TABLES[self.feed]).options(**SOURCE_OPTIONS)
         stream = self.select(reader.parquet(inbox))
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
         if self.ignores_redeliveries:
             stream = first_arrivals(stream)
+            settings |= {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
-        with _SETTINGS_LOCK, _defaults(self.spark, STATE_SETTINGS):
+        # A query takes its own copy of the settings when it starts.
+        with _START_LOCK, configured(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output_dir}/_checkpoint")
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, and stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, partitions=partitions).awaitTermination()
 
     def replay(self, deliveries: int = REPLAY_DELIVERIES) -> DataFrame:
         """Run a new job over the stored table of its feed and return the result, to try it on real history.
@@ -92,11 +99,12 @@ class StreamJob(abc.ABC):
         up and stops after each, as it does when a scheduler runs it.
         """
         pending, inbox = OutputFolder(self.spark), OutputFolder(self.spark)
-        history = self.delivery[self.feed]
+        history, cores = self.delivery[self.feed], self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, self.delivery.size(self.feed) // REPLAY_BYTES_PER_PARTITION)
         lot = F.pmod(F.xxhash64("_metadata.row_index"), deliveries)
         for name in pending.publish_all({str(number): history.filter(lot == number) for number in range(deliveries)}):
             inbox.take_over(name, pending)
-            self.catch_up(inbox.folder.path)
+            self.catch_up(inbox.folder.path, partitions)
         return self.result()
 
 
@@ -109,16 +117,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
     return seen.filter("_new").drop("_new")
-
-
-@contextlib.contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a query starts and takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

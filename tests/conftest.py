@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from functools import partial
 
 import pytest
 
-from tablewash.session import build_session
+from tablewash.session import build_session, configured
 from tests import support
 from tests.awkward import awkward_tables
 
@@ -62,16 +63,5 @@ def output_dir(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))

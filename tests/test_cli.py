@@ -26,6 +26,11 @@ def test_a_report_gets_the_run_date_and_is_stored_under_its_name(deliver, output
     assert "4242" in capsys.readouterr().out
 
 
+def test_bad_data_ends_the_command_with_a_plain_message(awkward_delivery):
+    with pytest.raises(SystemExit, match="tablewash: some order dates cannot be read"):
+        cli.main(["run", "retype_order_dates", "--strict", "--input", awkward_delivery])
+
+
 def test_a_started_run_is_resumed(spark, empty_delivery, output_dir):
     ShopRun.start(spark, empty_delivery, output_dir, date(2030, 1, 1))
     cli.main(["resume", "--output", output_dir])

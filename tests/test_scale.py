@@ -60,6 +60,17 @@ def test_ranks_in_a_group_that_spans_many_tasks_have_no_gaps(skewed):
     assert rows(hot.groupBy("group_size").agg(F.count("*"), in_order)) == [(N_ROWS // 3, N_ROWS // 3, True)]
 
 
+def test_numbers_stay_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    # The order leaves many ties, which sorting again would break differently.
+    numbered = ranking.assign_ids(skewed, "n", ["key"])
+    before = numbered.toArrow()
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert numbered.select("*").toArrow() == before
+
+
 def test_survivors_are_picked_before_the_shuffle_too(skewed):
     before_shuffle = physical_plan(dedup.dedup_entities(skewed, "id", ["key"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

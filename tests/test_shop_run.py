@@ -10,7 +10,7 @@ from tablewash.jobs.shop_run import OUTPUTS, ShopRun, clean_shop
 from tablewash.plans import catalogue
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import RAW_TABLES
-from tests.support import assert_as_stated, files, records, stored
+from tests.support import assert_as_stated, files, records, stored, write_delivery
 
 FIRST_DAY = date(2030, 1, 2)
 
@@ -34,13 +34,13 @@ def test_a_run_publishes_every_output_and_leaves_its_input_alone(spark, awkward_
 
 
 def test_a_new_run_replaces_the_last_and_passes_undeclared_columns_through(spark, deliver, empty_delivery, output_dir):
-    data_dir = deliver(**{name: [{schema.names[0]: 1, "source": name}] for name, schema in RAW_TABLES.items()})
+    data_dir = deliver(**{name: [{schema.names[0]: 1, "source.table": name}] for name, schema in RAW_TABLES.items()})
 
     clean_shop(spark, empty_delivery, output_dir)
     clean_shop(spark, data_dir, output_dir)
 
     for name in RAW_TABLES:
-        assert name in [row["source"] for row in stored(output_dir, name.removeprefix("raw_"))]
+        assert name in [row["source.table"] for row in stored(output_dir, name.removeprefix("raw_"))]
 
 
 @pytest.mark.parametrize("orders", [[(None, 1)], [(1, 5), (1, None)]], ids=["null id", "differing rows"])
@@ -91,6 +91,15 @@ def test_a_restart_completes_an_interrupted_publication(spark, empty_delivery, o
     assert ShopRun.resume(spark, output_dir).finish().names() == sorted(OUTPUTS)
 
 
+def test_a_restart_refuses_a_delivery_that_has_changed(spark, deliver, output_dir):
+    data_dir = deliver()
+    ShopRun.start(spark, data_dir, output_dir, FIRST_DAY).write(["inventory"])
+    write_delivery(Path(data_dir), {"raw_orders": [{"order_id": 1}]})
+
+    with pytest.raises(DataQualityError, match="has changed"):
+        ShopRun.resume(spark, output_dir).finish()
+
+
 def test_there_is_nothing_to_resume_in_a_new_folder(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         ShopRun.resume(spark, output_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from tablewash.errors import DataQualityError, SchemaError
 from tablewash.jobs import exchange
-from tablewash.operators.verify import require_none, require_same_rows
+from tablewash.operators.verify import require_none, require_reliable_ids, require_same_rows
 from tablewash.sources.csv_lines import parse_csv_lines
 from tablewash.sources.delivery import Delivery, scan_table
 from tablewash.sources.output import OutputFolder, register_view
@@ -120,6 +120,12 @@ def test_tables_that_differ_in_one_null_are_told_apart(frame):
         require_same_rows(frame("note string", ["a", None]), frame("note string", ["a", ""]), "notes")
 
 
+def test_rows_are_told_apart_by_a_map_column_too(spark):
+    tagged = spark.range(2).selectExpr("7 AS id", "map('tag', id) AS tags")
+    with pytest.raises(DataQualityError, match="differing rows"):
+        require_reliable_ids(tagged, "id", "tagged")
+
+
 def test_a_view_replaces_an_older_one(spark, frame):
     register_view(frame("n int", [1]), "segment")
     assert rows(register_view(frame("n int", [2]), "segment")) == rows(spark.sql("SELECT * FROM segment")) == [2]

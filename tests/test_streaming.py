@@ -98,6 +98,23 @@ def test_fences_stay_fixed_when_the_catalogue_changes_between_runs(spark, delive
     assert rows(job.result()) == [(7, "Sport", 0, 2, 500, 500)]
 
 
+def test_a_live_job_has_its_own_state_settings_and_leaves_the_session_alone(spark, deliver, tmp_path):
+    settings, data_dir = spark.conf.getAll, deliver(raw_orders=[{"order_id": 1}])
+    job = DedupOrders(spark, data_dir)
+    query = job.start(str(tmp_path), interval="100 milliseconds", partitions=3)
+    try:
+        os.link(job.delivery.path("raw_orders"), tmp_path / "orders.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3
+    assert "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == settings
+    assert rows(job.result().select("order_id")) == [1]
+
+
 def test_a_running_table_folds_its_parts_without_changing_its_rows(spark, frame, output_dir):
     def merge(df):
         return df.groupBy("key").agg(F.sum("n").alias("n"))
