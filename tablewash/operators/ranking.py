@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.functions.literals import array_literal
 from tablewash.functions.text import ColumnOrName
 from tablewash.sources.scratch import checkpoint
 
@@ -34,7 +35,7 @@ def assign_ids(df: DataFrame, out: str, order: Sequence[ColumnOrName], start: in
     ranges = checkpoint(sort_rows(df, order))
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     preceding = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = F.lit(list(itertools.accumulate(preceding, initial=start))).cast("array<long>")
+    firsts = array_literal(list(itertools.accumulate(preceding, initial=start)), "long")
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return ranges.select((F.get(firsts, F.spark_partition_id()) + place).alias(out), "*")
 

@@ -9,12 +9,12 @@ number of keys is the same for a text of any length.
 """
 
 import itertools
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.functions.literals import array_literal
 from tablewash.operators.joins import lookup
 
 MAX_EDITS = 2
@@ -63,7 +63,7 @@ def _cuts(shifts: Sequence[int]) -> Column:
         for first, second in itertools.combinations(range(SEGMENTS), MAX_EDITS)
         for first_shift, second_shift in itertools.product(shifts, repeat=MAX_EDITS)
     }
-    return F.from_json(F.lit(json.dumps(sorted(cuts))), "array<array<int>>")
+    return array_literal(sorted(cuts), "array<int>")
 
 
 def _with_keys(df: DataFrame, column: str, cuts: Column) -> DataFrame:

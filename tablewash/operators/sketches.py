@@ -14,6 +14,9 @@ _DISTINCT_SKETCH_BITS = 14
 # A tracked count is off by less than 3.5 / _TRACKED_VALUES of all rows.
 _TRACKED_VALUES = 10_000
 
+# Those sketches are large, so they are merged in two levels rather than all by one task.
+_SKETCHES_PER_MERGE = 500
+
 # A quantile's rank is off by at most 1 / _RANK_ACCURACY of its group.
 _RANK_ACCURACY = 10_000
 
@@ -38,11 +41,17 @@ def approx_frequent_values(df: DataFrame, column: str, min_share: float) -> Data
 
     ``n_rows`` estimates its count to within 0.035% of ``n_total``, the exact number of non-null rows.
     """
-    most_possible = math.ceil(1 / min_share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(2 * most_possible), F.lit(_TRACKED_VALUES))
+    tracked, most_possible = F.lit(_TRACKED_VALUES), math.ceil(1 / min_share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_possible))
     return (
         df.filter(F.isnotnull(column))
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Without a group, Spark's merge fails on a partition that holds no sketch.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n").alias("n_total"))
         .select(F.inline("top").alias("value", "n_rows"), "n_total")
         .filter(F.col("n_rows") >= F.col("n_total") * min_share)
     )
