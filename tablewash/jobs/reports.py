@@ -11,6 +11,7 @@ from tablewash.operators.reshape import changed_cells, label_violations, stack,
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans import conventions as shop
 from tablewash.plans.cleaning import Cleaning
+from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column
 from tablewash.sources.output import OutputFolder, Tables
 from tablewash.sources.scratch import materialize
@@ -27,14 +28,18 @@ LINKS = {
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``quality_report``: the rows that break each cleaning rule before and after cleaning."""
     cleaning = Cleaning(Delivery(spark, data_dir))
-    clean = {
-        "customers": cleaning.accounts(),
-        "kept_orders": cleaning.kept_orders(),
-        "order_items": cleaning.order_items(),
-        "products": cleaning.products(),
-        "inventory": cleaning.inventory(),
-    }
-    return OutputFolder(spark, output_dir).publish("quality_report", quality.quality_report(cleaning.raw, clean))
+
+    def before() -> DataFrame:
+        return materialize(quality.raw_violations(cleaning.raw), "raw_violations")
+
+    def after() -> DataFrame:
+        lines = cleaning.order_items()
+        return quality.clean_violations(
+            cleaning.accounts(), cleaning.kept_orders(), lines, cleaning.products(), cleaning.inventory()
+        )
+
+    report = quality.quality_report(*concurrently(spark, before, after))
+    return OutputFolder(spark, output_dir).publish("quality_report", report)
 
 
 def broken_links_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tablewash.sources.output import OutputFolder, Steps, TableBuilder
 from tablewash.sources.schemas import CLEAN_TABLES, KEYED_TABLES, RAW_TABLES
 from tablewash.sources.scratch import scratch_path
 
-MAIN_OUTPUTS = (*CLEAN_TABLES, "customers_without_orders")
+MAIN_OUTPUTS = CLEAN_TABLES | {"customers_without_orders": CLEAN_TABLES["customers"]}
 OUTPUTS = (*MAIN_OUTPUTS, "order_date_quarantine", "quality_report")
 
 _PARAMETERS = "run.json"
@@ -88,7 +88,8 @@ class ShopRun:
         """Per published output, the ``rows_read`` from its raw table, if it has one, and the ``rows_written``."""
         n_rows = F.count("*")
         read = {name.removeprefix("raw_"): self.raw[name].agg(n_rows.alias("rows_read")) for name in RAW_TABLES}
-        written = {name: self._output.read(name).agg(n_rows.alias("rows_written")) for name in MAIN_OUTPUTS}
+        published = {name: self._output.read(name, schema) for name, schema in MAIN_OUTPUTS.items()}
+        written = {name: table.agg(n_rows.alias("rows_written")) for name, table in published.items()}
         counts = stack(read, "table_name").join(stack(written, "table_name"), "table_name", "right")
         return counts.fillna({"rows_read": 0})
 
@@ -100,8 +101,9 @@ class ShopRun:
             return integrity.childless_parents(self._table("customers"), kept_orders(), "customer_id")
 
         def report() -> DataFrame:
+            before = self._steps.once("raw_violations", partial(quality.raw_violations, self.raw))
             written = {name: self._table(name) for name in ("customers", "order_items", "products", "inventory")}
-            return quality.quality_report(self.raw, written | {"kept_orders": kept_orders()})
+            return quality.quality_report(before, quality.clean_violations(kept_orders=kept_orders(), **written))
 
         return {
             "customers": cleaning.customers,
@@ -120,11 +122,13 @@ class ShopRun:
 
     def _accept_input(self) -> None:
         """Check the ids once. After a restart, check that the input is still what the finished tables came from."""
-        inputs = {name: self.raw[name] for name in (*RAW_TABLES, "city_mapping")}
-        sizes = json.dumps({name: self.raw.size(name) for name in inputs})
+        sizes = json.dumps({name: self.raw.size(name) for name in (*RAW_TABLES, "city_mapping")})
+
+        def check_ids(name: str) -> None:
+            require_reliable_ids(self.raw[name], id_column(name), name)
+
         if not self._progress.exists(_ACCEPTED_INPUT):
-            checks = (partial(require_reliable_ids, inputs[name], id_column(name), name) for name in KEYED_TABLES)
-            concurrently(self._spark, *checks)
+            concurrently(self._spark, *(partial(check_ids, name) for name in KEYED_TABLES))
             self._progress.write_text(_ACCEPTED_INPUT, sizes)
         elif self._progress.read_text(_ACCEPTED_INPUT) != sizes:
             raise DataQualityError("the delivery has changed since this run began; start a new run")

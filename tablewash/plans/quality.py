@@ -1,12 +1,9 @@
 """The rules by which a table is measured before and after cleaning.
 
-Each ``*_violations`` function takes a raw or a clean table and counts all its rules in one pass, as ``rule``,
-``n_violations`` and ``n_rows``. The same counts fill the quality report and decide whether a table may be
-published.
+All rules of a table, raw or clean, are counted in one pass, as ``rule``, ``n_violations`` and ``n_rows``. The
+same counts fill the quality report and decide whether a table may be published.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,26 +81,35 @@ def inventory_violations(inventory: DataFrame) -> DataFrame:
     return count_violations(inventory, rules)
 
 
-def quality_report(raw: Delivery, clean: Mapping[str, DataFrame]) -> DataFrame:
-    """Every rule as ``table_name``, ``rule``, ``n_before`` and ``n_after``.
-
-    ``clean`` holds customers, order_items, products, inventory and, with their date text, kept_orders.
-    """
-    before = {
+def raw_violations(raw: Delivery) -> DataFrame:
+    """The counts of all five raw tables, by ``table_name``."""
+    counts = {
         "customers": customer_violations(raw["raw_customers"]),
         "orders": order_violations(raw["raw_orders"], once_repaired=False),
         "order_items": order_item_violations(raw["raw_order_items"], raw["raw_products"]),
         "products": product_violations(raw["raw_products"]),
         "inventory": inventory_violations(raw["raw_inventory"]),
     }
-    after = {
-        "customers": customer_violations(clean["customers"]),
-        "orders": order_violations(clean["kept_orders"], once_repaired=True),
-        "order_items": order_item_violations(clean["order_items"], clean["products"]),
-        "products": product_violations(clean["products"]),
-        "inventory": inventory_violations(clean["inventory"]),
+    return stack(counts, "table_name")
+
+
+def clean_violations(
+    customers: DataFrame, kept_orders: DataFrame, order_items: DataFrame, products: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """The counts of all five clean tables, by ``table_name``. The kept orders still have their date text."""
+    counts = {
+        "customers": customer_violations(customers),
+        "orders": order_violations(kept_orders, once_repaired=True),
+        "order_items": order_item_violations(order_items, products),
+        "products": product_violations(products),
+        "inventory": inventory_violations(inventory),
     }
-    stages = {"n_before": stack(before, "table_name"), "n_after": stack(after, "table_name")}
+    return stack(counts, "table_name")
+
+
+def quality_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The raw and the clean counts side by side: ``table_name``, ``rule``, ``n_before`` and ``n_after``."""
+    stages = {"n_before": before, "n_after": after}
     counts = (F.max(F.when(F.col("stage") == stage, F.col("n_violations"))).alias(stage) for stage in stages)
     return stack(stages, "stage").groupBy("table_name", "rule").agg(*counts)
 
