@@ -61,7 +61,8 @@ def sample_stored_rows(table: DataFrame, fraction: float, seed: int) -> DataFram
     """Each row of a Parquet table with an independent chance of ``fraction``.
 
     A row's lot is drawn from its place in its file. Unlike ``DataFrame.sample``, the same files and seed
-    therefore give the same rows however a cluster happens to split them.
+    therefore give the same rows however a cluster happens to split them. The first column goes into the lot
+    as well, because the files of a partitioned table share their names.
     """
     lots = 1 << 32
     lot = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *table.columns[:1]), lots)

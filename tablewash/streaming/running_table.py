@@ -34,6 +34,8 @@ class RunningTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert the rows of a batch. Every batch has to be written, even an empty one."""
+        if self._parts.has(str(batch_id + 1)):
+            raise FileExistsError(f"{self._parts.folder.path} is ahead of batch {batch_id}; was the checkpoint lost?")
         folded = self._read_parts(after=batch_id - self._span(batch_id), through=batch_id - 1)
         self._parts.publish(str(batch_id), self._merge(union_all([rows, *folded])))
 

@@ -125,3 +125,11 @@ def test_a_running_table_folds_its_parts_without_changing_its_rows(spark, frame,
         assert rows(table.read()) == [(1, int("1" * (batch_id + 1)))]
 
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"3.parquet", "5.parquet", "6.parquet"}
+
+
+def test_a_stream_that_lost_its_checkpoint_cannot_overwrite_earlier_batches(spark, frame, output_dir):
+    table, batch = RunningTable(spark, output_dir), frame("n int", [1])
+    table.write(batch, 0)
+    table.write(batch, 1)
+    with pytest.raises(FileExistsError, match="ahead of batch 0"):
+        table.write(batch, 0)
