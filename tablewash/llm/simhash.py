@@ -99,9 +99,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def plan_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
-    """The segments for which lookups plus chance matches are fewest. Any number of segments finds all links.
+    """Segments whose radii cannot all be exceeded with ``max_distance`` differing bits, so that no link is missed.
 
-    The radii are such that exceeding every one of them takes ``max_distance + 1`` differing bits.
+    They start with balls of radius 1. Only in a corpus so large that chance matches would cost more than larger
+    balls, some tens of millions at distance 4, do they become fewer and wider.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
@@ -117,7 +118,7 @@ def plan_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
             for flips in range(radius + 1)
         )
 
-    return min(map(cut_into, range(1, max_distance + 2)), key=cost)
+    return min(map(cut_into, range(1, max_distance // 2 + 2)), key=cost)
 
 
 def hamming_links(
@@ -147,8 +148,9 @@ def hamming_links(
     probes = tiles.select(
         "segment", target.alias("origin"), F.col("tile").alias("probe"), F.explode(ball).alias("flips")
     ).withColumn("value", F.col("origin.value").bitwiseXOR(F.col("flips")))
-    probes = with_parts(probes).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     # Two tiles would find each other, so only the later one looks. A tile with several members also meets itself.
+    probes = with_parts(probes.filter(F.col("value") <= F.col("origin.value")))
+    probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     probes = probes.filter((target < F.col("origin")) | ((target == F.col("origin")) & (F.size("probe.members") > 1)))
 
     matches = probes.join(tiles, ["segment", "value", "part"]).filter(_least_distance("probe", "tile") <= max_distance)
