@@ -6,9 +6,11 @@ only those two kinds takes for duplicates, agree like duplicates in surname, pho
 strangers in the rest. A pair's score is the share of duplicates among all pairs expected to show its pattern.
 
 Spark finds, compares and scores the pairs. The fit sees only the count of each of a few hundred patterns.
+Which pairs are scored, and what they score, depends on what the accounts hold and not on their ids.
 """
 
 import functools
+import itertools
 import math
 import operator
 from typing import NamedTuple
@@ -18,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions import text
-from tablewash.operators import dedup
+from tablewash.functions.hashing import row_hash
 from tablewash.operators.joins import lookup
+from tablewash.operators.reshape import union_all
+from tablewash.operators.similarity import similar_within_blocks
 from tablewash.plans.customers import has_valid_postal_code, usable_email, usable_phone
 from tablewash.session import concurrently
+from tablewash.sources.schemas import CUSTOMERS
 from tablewash.sources.scratch import materialize
 
 FIELDS = ("first_name", "last_name", "phone", "address", "birth_date")
@@ -29,20 +34,11 @@ HOUSEHOLD_FIELDS = ("last_name", "phone", "address")
 LEVELS = ("same", "similar", "different", "unknown")
 MAX_NAME_EDITS = 2
 
-# Accounts are compared if they agree on all the columns of one of these. Each is paired with the first account
-# of its block, which connects everyone in the block and keeps the number of pairs linear.
-BLOCKS = (
-    ("email",),
-    ("phone",),
-    ("phone", "first_name"),
-    ("phone", "birth_date"),
-    ("birth_date", "last_name"),
-    ("birth_date", "first_name", "last_name"),
-    ("birth_date", "first_name", "postal_code"),
-    ("postal_code", "first_name", "last_name"),
-)
-
-# An address on more accounts than this is a filler, and its pairs are no examples of duplicates.
+NAMES = ("first_name", "last_name")
+ANCHORS = ("phone", "birth_date", "postal_code")
+PROFILE = (*NAMES, *ANCHORS, "city")
+BLOCKS = tuple(itertools.combinations((*NAMES, *ANCHORS), 3))
+
 MAX_ACCOUNTS_PER_PERSON = 10
 
 # Counts added to each level, so that with little to learn from duplicates agree and strangers differ.
@@ -67,17 +63,26 @@ class PairKind(NamedTuple):
     shares: np.ndarray
 
 
-def score_account_pairs(customers: DataFrame) -> DataFrame:
-    """The candidate pairs that share no email, with ``match_probability`` and their level on each field."""
-    profiles = materialize(_profiles(customers), "profiles")
-    pairs = materialize(_compare(_blocked_pairs(profiles)), "account_pairs")
-    candidates = pairs.filter(F.isnull("shared_email"))
-    emails = pairs.groupBy("shared_email").agg(F.count_distinct("customer_id_b").alias("n_duplicates"))
-    personal = emails.filter(F.col("n_duplicates") < MAX_ACCOUNTS_PER_PERSON)
-    samples = (lookup(pairs, personal, "shared_email", "left_semi"), _compare(_random_pairs(profiles)), candidates)
+def score_account_pairs(customers: DataFrame, max_accounts_per_person: int = MAX_ACCOUNTS_PER_PERSON) -> DataFrame:
+    """The candidate pairs that share no email, with ``match_probability`` and their level on each field.
+
+    Two profiles are candidates if they agree on any three of first name, last name, phone, birth date and
+    postal code, or on one of the last three while their full names are within two edits. Every such pair is
+    scored, and a filler phone alone pairs nobody. Accounts with equal profiles are paired with one of them,
+    which stands for all in the pairs with other profiles.
+
+    ``max_accounts_per_person`` bounds only what is learned from: an email on more accounts is taken for a
+    filler, and its pairs are no examples of duplicates.
+    """
+    accounts = materialize(_accounts(customers), "accounts")
+    n_accounts = accounts.count()
+    candidates = _compare(_with_accounts(_candidate_pairs(accounts), accounts)).filter(F.isnull("shared_email"))
+    candidates = materialize(candidates, "account_pairs")
+    duplicates = _with_accounts(_email_pairs(accounts, max_accounts_per_person), accounts)
+    samples = (_compare(duplicates), _compare(_random_pairs(accounts, n_accounts)), candidates)
     patterns = concurrently(customers.sparkSession, *(functools.partial(_patterns, sample) for sample in samples))
 
-    expected = [_expected_pairs(kind) for kind in fit_kinds(*patterns, n_accounts=profiles.count())]
+    expected = [_expected_pairs(kind) for kind in fit_kinds(*patterns, n_accounts=n_accounts)]
     return candidates.select(
         "customer_id_a",
         "customer_id_b",
@@ -113,8 +118,8 @@ def _expected_pairs(kind: PairKind) -> Column:
     return math.prod(shares, start=kind.size)
 
 
-def _profiles(customers: DataFrame) -> DataFrame:
-    """Each account once, in the forms that are compared, with null for what is unusable."""
+def _accounts(customers: DataFrame) -> DataFrame:
+    """Each account once, in the forms that are compared, with null for what is unusable, and a ``lot`` by content."""
     forms = (F.nullif(text.normalized(name), F.lit("")).alias(name) for name in ("first_name", "last_name", "city"))
     return customers.select(
         "customer_id",
@@ -123,15 +128,46 @@ def _profiles(customers: DataFrame) -> DataFrame:
         usable_phone().alias("phone"),
         F.when(has_valid_postal_code(), F.col("postal_code")).alias("postal_code"),
         "birth_date",
+        row_hash(CUSTOMERS.names[1:]).alias("lot"),
     ).distinct()
 
 
-def _blocked_pairs(profiles: DataFrame) -> DataFrame:
-    """The pairs of all blocks, as profiles ``a`` and ``b`` with the lower id first."""
-    members = profiles.select("customer_id", F.explode(F.array(*map(_block_key, BLOCKS))).alias("block"))
-    pairs = dedup.survivor_map(members, "customer_id", ["block"]).select("new_id", "old_id").distinct()
-    for side, key in (("a", "new_id"), ("b", "old_id")):
-        pairs = lookup(pairs, profiles.select("customer_id", F.struct("*").alias(side)), {key: "customer_id"})
+def _candidate_pairs(accounts: DataFrame) -> DataFrame:
+    """The candidates as ``id_a`` and ``id_b``, in either order and perhaps more than once."""
+    standing_for_all = F.min_by("customer_id", F.struct("lot", "customer_id")).alias("id")
+    profiles = materialize(accounts.groupBy(*PROFILE).agg(standing_for_all), "profiles")
+    blocked = profiles.dropna(thresh=len(BLOCKS[0]), subset=[*NAMES, *ANCHORS])
+    members = lookup(accounts, blocked, PROFILE, "inner", nulls_match=True)
+    equal = members.filter("id <> customer_id").select("id", "customer_id").toDF("id_a", "id_b")
+    agreeing = _pairs_within(blocked.select("id", F.explode(F.array(*map(_block_key, BLOCKS))).alias("block")))
+
+    anchors = F.explode(F.array(*(_block_key((anchor,)) for anchor in ANCHORS)))
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    named = profiles.select(anchors.alias("block"), full_name.alias("name"), "id").dropna()
+    similar = similar_within_blocks(named, ["block"], "name")
+    for side in "ab":
+        similar = similar.join(named.toDF("block", f"name_{side}", f"id_{side}"), ["block", f"name_{side}"])
+    return union_all([equal, agreeing, similar.select("id_a", "id_b")])
+
+
+def _email_pairs(accounts: DataFrame, max_accounts: int) -> DataFrame:
+    members = accounts.select("customer_id", "email").toDF("id", "block")
+    personal = members.groupBy("block").count().filter(F.col("count").between(2, max_accounts))
+    return _pairs_within(lookup(members, personal, "block", "left_semi"))
+
+
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """The pairs of ``id`` values that share a ``block``."""
+    a, b = (members.dropna().withColumnRenamed("id", f"id_{side}") for side in "ab")
+    # Spark's size estimates overlook that a profile is in many blocks, so neither side is left to be broadcast.
+    return a.join(b.hint("merge"), "block").filter("id_a < id_b").drop("block")
+
+
+def _with_accounts(ids: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each pair of ids once, as accounts ``a`` and ``b`` with the lower id first."""
+    pairs = ids.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b")).toDF("id_a", "id_b").distinct()
+    for side in "ab":
+        pairs = lookup(pairs, accounts.select("customer_id", F.struct("*").alias(side)), {f"id_{side}": "customer_id"})
     return pairs
 
 
@@ -141,12 +177,12 @@ def _block_key(columns: tuple[str, ...]) -> Column:
     return F.when(complete, F.xxhash64(F.lit(" ".join(columns)), *columns))
 
 
-def _random_pairs(profiles: DataFrame) -> DataFrame:
-    """Each profile as ``a`` beside the next one, ``b``, in an order that has nothing to do with either."""
-    lot = F.xxhash64("customer_id")
-    draw = Window.partitionBy(F.pmod(lot, profiles.count() // _ACCOUNTS_PER_DRAW + 1)).orderBy(lot)
-    profile = F.struct(*profiles.columns)
-    return profiles.select(profile.alias("a"), F.lead(profile).over(draw).alias("b")).filter(F.isnotnull("b"))
+def _random_pairs(accounts: DataFrame, n_accounts: int) -> DataFrame:
+    """Each distinct account as ``a`` beside the next one, ``b``, in the order of their lots."""
+    draw = Window.partitionBy(F.pmod("lot", n_accounts // _ACCOUNTS_PER_DRAW + 1)).orderBy("lot")
+    account = F.struct(*accounts.columns)
+    drawn = accounts.dropDuplicates(["lot"]).select(account.alias("a"), F.lead(account).over(draw).alias("b"))
+    return drawn.filter(F.isnotnull("b"))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

@@ -1,28 +1,31 @@
-"""Prices from cost, category, brand and name, by ridge regression on the logarithm of the price.
+"""Prices from cost, category, brand and name, by an additive model of the logarithm of the price.
 
-Priced products are dealt into folds, and each is estimated by models fitted on the other folds. A fit is one
-pass over the data that sums a matrix of fixed size, however many products there are.
+One estimate starts from the usual price and another from the product's cost and the usual markup. The category,
+the brand and the words of the name then each add what their other products have left unexplained, and the two
+are blended. Each step is an aggregate and a join, so every term counts, however many terms there are.
+
+Priced products are dealt into folds, and each is estimated by models fitted on the other folds.
 """
 
 import itertools
 import math
-from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.models.features import product_terms
-from tablewash.operators.reshape import spread, union_all
+from tablewash.functions import text
+from tablewash.operators.joins import lookup
+from tablewash.operators.reshape import spread
 from tablewash.plans.catalogue import unify_categories
-from tablewash.session import concurrently
 from tablewash.sources.scratch import materialize
 
 FOLDS = 3
-VOCABULARY_SIZE = 600
-MIN_TERM_USES = 5
-RIDGE = 0.01
+
+# A term's effect is taken as if this many more products had shown none, so a rare term counts, but less.
+SHRINKAGE = 3.0
+
+# The words of a name share what is left to explain, and get this many turns at it.
+NAME_PASSES = 2
 
 # A price outside these multiples of its cost probably has a slipped decimal point, and hardly counts.
 PLAUSIBLE_MARKUPS = (0.3, 8.0)
@@ -31,17 +34,21 @@ IMPLAUSIBLE_WEIGHT = 0.001
 # Estimates are kept within what the price column can hold.
 PRICE_RANGE = (0.01, 1e10)
 
+_MODEL = ["held_out_fold", "from_cost"]
+
 
 def expected_prices(products: DataFrame) -> DataFrame:
     """Each product's ``unit_price`` beside its ``expected_price``, null only if no other product has a price."""
-    examples = _examples(products)
-    fold, sizes = _deal(examples)
-    examples = examples.withColumn("fold", fold)
-    folds = (partial(_estimate_fold, examples, sizes, number) for number in range(FOLDS))
-    estimates = union_all(concurrently(products.sparkSession, *folds))
+    estimates = _add_effects(_one_row_per_model(_examples(products)), [], shrinkage=0.0)
+    for label in ("category", "brand"):
+        estimates = _add_effects(estimates, [label], SHRINKAGE)
+    for _ in range(NAME_PASSES):
+        estimates = _add_word_effects(estimates)
+
+    held_out = _blended(estimates).filter(F.col("fold") == F.col("held_out_fold"))
     lowest, highest = (F.lit(math.log(bound)) for bound in PRICE_RANGE)
     price = F.when(F.isnotnull("estimate"), F.exp(F.least(F.greatest("estimate", lowest), highest)))
-    return estimates.select("product_id", "unit_price", price.alias("expected_price"))
+    return held_out.select("product_id", "unit_price", price.alias("expected_price"))
 
 
 def median_error(estimates: DataFrame) -> DataFrame:
@@ -51,60 +58,79 @@ def median_error(estimates: DataFrame) -> DataFrame:
 
 
 def _examples(products: DataFrame) -> DataFrame:
-    """The products with their label, their weight and the feature vectors ``description`` and ``costed``."""
+    """The products with their ``label``, ``weight``, ``fold`` and all that the models may look at."""
     log_price, log_cost = F.log("unit_price"), F.log("unit_cost")
     plausible = (log_price - log_cost).between(*map(math.log, PLAUSIBLE_MARKUPS))
-    described = unify_categories(spread(products)).select(
+    return unify_categories(spread(products)).select(
         "product_id",
         "unit_price",
         log_price.alias("label"),
         F.when(~plausible, IMPLAUSIBLE_WEIGHT).otherwise(1.0).alias("weight"),
-        log_cost.isNotNull().alias("has_cost"),
-        F.coalesce(log_cost, F.lit(0.0)).alias("log_cost"),
-        product_terms("category", "brand").alias("terms"),
+        _deal(products).alias("fold"),
+        log_cost.alias("log_cost"),
+        *(text.normalized(label).alias(label) for label in ("category", "brand")),
+        text.words("product_name").alias("words"),
     )
-    described = materialize(described, "described_products")
-    columns = {"inputCol": "terms", "outputCol": "description"}
-    encoder = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_USES, **columns).fit(described)
-    if not encoder.vocabulary:
-        # A regression needs a feature, even if no product has it.
-        encoder = CountVectorizerModel.from_vocabulary([""], **columns)
-    with_cost = VectorAssembler(inputCols=["description", "log_cost"], outputCol="costed")
-    return materialize(with_cost.transform(encoder.transform(described)).drop("terms"), "price_examples")
 
 
-def _deal(examples: DataFrame) -> tuple[Column, dict[tuple[int, bool], int]]:
-    """Each product's fold, and the number of priced products per fold and ``has_cost``.
+def _deal(products: DataFrame) -> Column:
+    """Each product's fold.
 
     A deal that puts a handful of priced products all in one fold would leave them nothing to learn from, so
     it is repeated. Unpriced products join the smallest fold, whose models have seen the most.
     """
-    priced = F.isnotnull("label")
+    priced = F.col("unit_price") > 0
     for seed in itertools.count():
         fold = F.pmod(F.xxhash64(F.lit(seed), "product_id"), FOLDS)
-        counts = examples.filter(priced).groupBy(fold, "has_cost").count().collect()
-        sizes = {(number, has_cost): size for number, has_cost, size in counts}
-        totals = [sizes.get((number, True), 0) + sizes.get((number, False), 0) for number in range(FOLDS)]
+        sizes = dict(products.filter(priced).groupBy(fold).count().collect())
+        totals = [sizes.get(number, 0) for number in range(FOLDS)]
         if sum(totals) < 2 or max(totals) < sum(totals):
-            return F.when(priced, fold).otherwise(totals.index(min(totals))), sizes
-
-
-def _estimate_fold(examples: DataFrame, sizes: dict[tuple[int, bool], int], number: int) -> DataFrame:
-    """One fold's products with the ``estimate`` of their log price: from cost too where that is possible."""
-    training, held_out = examples.filter(F.col("fold") != number), examples.filter(F.col("fold") == number)
-    training = training.filter(F.isnotnull("label"))
-    seen = {has_cost for fold, has_cost in sizes if fold != number}
-    if not seen:
-        return held_out.withColumn("estimate", F.lit(None).cast("double"))
-    estimated = _fit(training, "description", "estimate").transform(held_out)
-    if True not in seen:
-        return estimated
-    estimated = _fit(training.filter("has_cost"), "costed", "from_cost").transform(estimated)
-    return estimated.withColumn("estimate", F.when(F.col("has_cost"), F.col("from_cost")).otherwise(F.col("estimate")))
-
-
-def _fit(training: DataFrame, features: str, out: str) -> LinearRegressionModel:
-    regression = LinearRegression(
-        featuresCol=features, predictionCol=out, weightCol="weight", regParam=RIDGE, solver="normal"
+            return F.when(priced, fold).otherwise(totals.index(min(totals)))
+
+
+def _one_row_per_model(examples: DataFrame) -> DataFrame:
+    """Each fold has a model from cost and one without. A model's rows lack the ``label`` of its own fold."""
+    rows = examples.withColumn("held_out_fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    rows = rows.withColumn("from_cost", F.explode(F.lit([False, True])))
+    label = F.when(F.col("fold") != F.col("held_out_fold"), F.col("label"))
+    start = F.when(F.col("from_cost"), F.col("log_cost")).otherwise(0.0)
+    return rows.withColumns({"label": label, "estimate": start}).dropna(subset="estimate")
+
+
+def _with_effects(rows: DataFrame, terms: list[str], shrinkage: float) -> DataFrame:
+    """The rows with the ``effect`` of their term: the shrunken mean error of its labelled rows."""
+    weight = F.when(F.isnotnull("label"), F.col("weight")).otherwise(0.0)
+    error = F.coalesce(F.col("label") - F.col("estimate"), F.lit(0.0))
+    effect = F.try_divide(F.sum(weight * error), F.sum(weight) + shrinkage)
+    keys = [*_MODEL, *terms]
+    return lookup(rows, rows.groupBy(*keys).agg(effect.alias("effect")), keys, nulls_match=True)
+
+
+def _add_effects(estimates: DataFrame, terms: list[str], shrinkage: float) -> DataFrame:
+    return _shifted(_with_effects(estimates, terms, shrinkage), F.col("effect"))
+
+
+def _add_word_effects(estimates: DataFrame) -> DataFrame:
+    uses = _with_effects(estimates.withColumn("word", F.explode("words")), ["word"], SHRINKAGE)
+    effects = uses.groupBy(*_MODEL, "product_id").agg(F.avg("effect").alias("effect"))
+    return _shifted(estimates.join(effects, [*_MODEL, "product_id"], "left"), F.coalesce("effect", F.lit(0.0)))
+
+
+def _blended(estimates: DataFrame) -> DataFrame:
+    """One ``estimate`` per product and held-out fold, moved towards that from cost by a least-squares share."""
+
+    def estimate(from_cost: bool) -> Column:
+        return F.max(F.when(F.col("from_cost") == from_cost, F.col("estimate")))
+
+    both = estimates.groupBy("held_out_fold", "product_id", "unit_price", "fold", "label", "weight").agg(
+        estimate(False).alias("estimate"), (estimate(True) - estimate(False)).alias("gap")
     )
-    return regression.fit(training)
+    gap, weight = F.col("gap"), F.when(F.isnotnull("label"), F.col("weight"))
+    share = F.try_divide(F.sum(weight * gap * (F.col("label") - F.col("estimate"))), F.sum(weight * gap * gap))
+    shares = both.groupBy("held_out_fold").agg(F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)).alias("share"))
+    shift = F.coalesce(F.col("share") * gap, F.lit(0.0))
+    return lookup(both, shares, "held_out_fold").withColumn("estimate", F.col("estimate") + shift)
+
+
+def _shifted(estimates: DataFrame, shift: Column) -> DataFrame:
+    return materialize(estimates.withColumn("estimate", F.col("estimate") + shift).drop("effect"), "price_estimates")

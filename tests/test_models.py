@@ -1,18 +1,22 @@
 """The models are judged on rows that they have not learned from."""
 
+import itertools
 import math
+import random
 import statistics
+import string
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewash.jobs import suggestions
-from tablewash.models import categories, prices
+from tablewash.models import categories, linkage, prices
 from tablewash.plans.conventions import CATEGORIES
 from tablewash.sources.delivery import read_table
 from tablewash.statements import statement
-from tests.support import components, records, rows, sql, stored
+from tests.support import components, edit_distance, records, rows, sql, stored
 
 
 def test_category_suggestions_are_mostly_right_and_surer_when_right(spark, medium_delivery, output_dir):
@@ -112,3 +116,65 @@ def test_duplicates_are_found_when_their_emails_are_hidden_and_relatives_are_not
     assert len(others) > 30
     assert max(pair.match_probability for pair in others) < 0.05
     assert len({pair[:2] for pair in pairs if pair.customer_id_a < pair.customer_id_b}) == len(pairs)
+
+
+def test_a_brand_that_is_rare_among_thousands_moves_its_prices(spark, deliver):
+    common = [(number, f"brand {number % 3000}", 10) for number in range(36_000)]
+    rare = [(-number, "rarity", 100) for number in range(1, 10)]
+    data_dir = deliver(raw_products=records("product_id brand unit_price", [*common, *rare, (-99, "Rarity", None)]))
+
+    estimates = prices.expected_prices(read_table(spark, data_dir, "raw_products"))
+
+    extremes = estimates.groupBy(F.col("product_id") < 0).agg(F.min("expected_price"), F.max("expected_price"))
+    (_, _, dearest_common), (_, cheapest_rare, _) = sorted(rows(extremes))
+    assert dearest_common < 10.1 and cheapest_rare > 25
+
+
+def scored_pairs(spark, deliver, accounts):
+    """The score of each pair of ids, for made-up accounts."""
+    data_dir = deliver(raw_customers=records("customer_id first_name last_name phone birth_date postal_code", accounts))
+    pairs = linkage.score_account_pairs(read_table(spark, data_dir, "raw_customers"))
+    return {frozenset(pair[:2]): pair.match_probability for pair in pairs.collect()}
+
+
+def test_candidates_match_brute_force_whatever_their_ids(spark, deliver):
+    values = (
+        ["jan", "janek", "katarzyna", "katarzzyna", None],
+        ["nowak", "nowakk", "kowalska", None],
+        ["500100200", "500100201", "500100202", None],
+        [date(1980, 1, 1), date(1990, 1, 1), None],
+        ["00-001", "00-002", None],
+    )
+    household = [
+        ("jan", "nowak", "600100200", None, "11-111"),
+        ("katarzyna", "nowak", "600100200", None, "22-222"),
+        ("katarzzyna", "nowak", "600100200", None, "22-222"),
+    ]
+    people = dict(enumerate([*household, *random.Random(1).sample(list(itertools.product(*values)), 120)], start=1))
+
+    def is_candidate(a, b):
+        same = [left is not None and left == right for left, right in zip(a, b, strict=True)]
+        similar = None not in (*a[:2], *b[:2]) and edit_distance(" ".join(a[:2]), " ".join(b[:2])) <= 2
+        return sum(same) >= 3 or (similar and any(same[2:]))
+
+    found = scored_pairs(spark, deliver, [(number, *person) for number, person in people.items()])
+    renumbered = scored_pairs(spark, deliver, [(-number, *person) for number, person in people.items()])
+
+    pairs = itertools.combinations(people, 2)
+    assert found.keys() == {frozenset((a, b)) for a, b in pairs if is_candidate(people[a], people[b])}
+    assert frozenset((2, 3)) in found
+    assert {frozenset(-number for number in pair): score for pair, score in renumbered.items()} == pytest.approx(found)
+
+
+def test_neither_a_filler_phone_nor_one_profile_on_a_third_of_the_accounts_is_quadratic(spark, deliver):
+    draw, third = random.Random(1), 2000
+
+    def name():
+        return "".join(draw.choices(string.ascii_lowercase, k=8))
+
+    people = [(name(), name(), phone, None, None) for phone in ("000000000", None) for _ in range(third)]
+    people += [("ola", "nikt", "500100200", None, None)] * third
+    pairs = scored_pairs(spark, deliver, [(number, *person) for number, person in enumerate(people)])
+
+    assert len(pairs) == third - 1
+    assert components(pairs)[2 * third] == set(range(2 * third, 3 * third))
