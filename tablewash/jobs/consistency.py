@@ -18,6 +18,9 @@ from tablewash.sources.scratch import materialize
 
 CENT = Decimal("0.01")
 
+# A slipped price is within this factor of a power of ten times the catalogue's, as prices also change in time.
+SLIP_TOLERANCE = 1.25
+
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose total is not their discounted lines plus shipping, give or take a cent per line.
@@ -45,14 +48,17 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find slipped decimal points: products sold at about ten or a hundred times their price, or a fraction.
 
-    ``shift`` is the power of ten nearest to the ratio of line price to catalogue price. If most of a product's
-    priced lines share a shift, the ``suspect`` is the catalogue; otherwise it is those lines.
+    ``shift`` is the power of ten that the ratio of line price to catalogue price comes within ``SLIP_TOLERANCE``
+    of. If most of a product's priced lines share a shift, the ``suspect`` is the catalogue; otherwise it is
+    those lines.
     """
     raw = Delivery(spark, data_dir)
     products = raw["raw_products"].filter(F.col("unit_price") > 0).select("product_id", "unit_price")
     priced = raw["raw_order_items"].filter(F.col("unit_price_at_order") > 0)
     prices = priced.groupBy("product_id", "unit_price_at_order").agg(F.count_distinct("order_item_id").alias("n"))
-    shift = F.round(F.log10("unit_price_at_order") - F.log10("unit_price")).cast("int")
+    power = F.log10("unit_price_at_order") - F.log10("unit_price")
+    is_near = F.round(F.pow(F.lit(10), F.abs(power - F.round(power))), 6) <= SLIP_TOLERANCE
+    shift = F.when(is_near, F.round(power).cast("int")).otherwise(0)
     is_majority = 2 * F.col("n_lines") > F.sum("n_lines").over(Window.partitionBy("product_id"))
     return (
         lookup(prices, products, "product_id", "inner")
