@@ -99,14 +99,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     for command in (run, stream):
         command.add_argument("--input", dest="data_dir", required=True, help="the folder of the delivered tables")
-        command.add_argument(
-            "--run-date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="default: today"
-        )
+        command.add_argument("--run-date", type=datetime.date.fromisoformat, help="default: today")
     for command in (run, resume, stream):
         command.add_argument("--output", dest="output_dir", required=command is not run, help="the folder to write to")
     run.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     run.add_argument("--seed", type=int, default=0, help="for sampled_violation_rates")
     run.add_argument("--strict", action="store_true", help="for retype_order_dates: fail on an unreadable date")
+    run.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="for load_extracts: no field holds a line break, so many tasks can read one file",
+    )
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--partitions", type=int, help="of the stream's state; the first start fixes them for good")

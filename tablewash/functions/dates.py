@@ -38,6 +38,11 @@ def completed_years(start: ColumnOrName, end: datetime.date) -> Column:
     return ((end_number - start_number) / 10_000).cast("int")
 
 
+def is_younger(birth: ColumnOrName, years: int, as_of: datetime.date) -> Column:
+    """The birth lies strictly after the day that is ``years`` before ``as_of``."""
+    return as_column(birth) > F.add_months(F.lit(as_of), -12 * years)
+
+
 def _pattern(layout: str, year: str = "[0-9]{4}") -> str:
     return re.sub("MM|DD", "[0-9]{2}", re.escape(layout)).replace("YYYY", year)
 

@@ -4,6 +4,8 @@ Padding means the space character U+0020 only, and digits means ASCII digits. A
 which no filter lets through, unless the function says otherwise.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def normalized(text: ColumnOrName) -> Column:
     return F.lower(F.trim(text))
 
 
+def is_unnormalized(text: ColumnOrName, normalize: Callable[[ColumnOrName], Column] = normalized) -> Column:
+    """Normalizing would change the text."""
+    return as_column(text) != normalize(text)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """The text is empty or only spaces."""
     return F.trim(text) == ""

@@ -5,10 +5,11 @@ Repeated rows are reported as often as they occur. An audit across tables report
 """
 
 import datetime
+import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -17,14 +18,37 @@ from tablewash.operators import audit, integrity, profile, ranking
 from tablewash.operators.repair import blank_to_null
 from tablewash.operators.reshape import cells, label_violations, select_columns, stack, union_all
 from tablewash.plans import conventions as shop
-from tablewash.plans.customers import has_alias_email, has_nonstandard_phone, repair_phone_and_postal_code
+from tablewash.plans.customers import (
+    has_alias_email,
+    has_nonstandard_phone,
+    has_valid_postal_code,
+    repair_phone_and_postal_code,
+)
 from tablewash.plans.orders import needs_payment
+from tablewash.session import business_date, concurrently
 from tablewash.sources.delivery import Delivery, id_column, read_table
-from tablewash.sources.output import OutputFolder
+from tablewash.sources.output import OutputFolder, Steps
 from tablewash.sources.schemas import DATE, KEYED_TABLES, MONEY, TEXT
 
 MALFORMED_DATE_SAMPLE_SIZE = 20
 
+# The columns, by table, that the audits across tables look at.
+NAMES = {"raw_customers": ["first_name", "last_name"]}
+LABELS = {"raw_customers": ["city"], "raw_products": ["product_name", "category", "brand"]}
+REQUIRED = NAMES | {
+    "raw_orders": ["customer_id", "order_date", "payment_method"],
+    "raw_order_items": ["order_id", "product_id", "quantity", "unit_price_at_order"],
+    "raw_products": ["unit_price", "unit_cost", "launch_date", "is_active"],
+}
+TRIMMED = {
+    "raw_customers": ["first_name", "last_name", "email", "postal_code"],
+    "raw_products": ["product_name", "category", "brand"],
+    "raw_inventory": ["warehouse_location"],
+}
+DATE_TEXTS = {"raw_customers": ["registration_date"], "raw_orders": ["order_date"]}
+AMOUNTS = {"raw_order_items": ["quantity", "unit_price_at_order"], "raw_products": ["unit_price", "unit_cost"]}
+STOCK = {"raw_inventory": ["stock_quantity"]}
+
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that occur on more than one row of their table."""
@@ -37,13 +61,7 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nulls in the columns that the shop needs filled."""
-    required = {
-        "raw_customers": ["first_name", "last_name"],
-        "raw_orders": ["customer_id", "order_date", "payment_method"],
-        "raw_order_items": ["order_id", "product_id", "quantity", "unit_price_at_order"],
-        "raw_products": ["unit_price", "unit_cost", "launch_date", "is_active"],
-    }
-    return _findings(Delivery(spark, data_dir), required, audit.null_rows).drop("raw_value")
+    return _findings(Delivery(spark, data_dir), REQUIRED, audit.null_rows).drop("raw_value")
 
 
 def missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +70,13 @@ def missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     Null names are left to ``null_values``.
     """
     raw = Delivery(spark, data_dir)
-    names = _findings(raw, {"raw_customers": ["first_name", "last_name"]}, audit.blank_rows)
-    labels = {"raw_customers": ["city"], "raw_products": ["product_name", "category", "brand"]}
-    findings = union_all([names, _findings(raw, labels, audit.missing_rows)])
+    findings = union_all([_findings(raw, NAMES, audit.blank_rows), _findings(raw, LABELS, audit.missing_rows)])
     return findings.withColumn("kind", F.when(F.isnull("raw_value"), "null").otherwise("blank")).drop("raw_value")
 
 
 def untrimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the texts that start or end with a space."""
-    texts = {
-        "raw_customers": ["first_name", "last_name", "email", "postal_code"],
-        "raw_products": ["product_name", "category", "brand"],
-        "raw_inventory": ["warehouse_location"],
-    }
-    return _findings(Delivery(spark, data_dir), texts, audit.untrimmed_rows)
+    return _findings(Delivery(spark, data_dir), TRIMMED, audit.untrimmed_rows)
 
 
 def double_spaced_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +105,8 @@ def email_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "email",
         contact.is_malformed_email(email).alias("malformed"),
-        (email != F.lower(email)).alias("has_upper"),
-        (email != text.normalized(email)).alias("unnormalized"),
+        text.is_unnormalized(email, F.lower).alias("has_upper"),
+        text.is_unnormalized(email).alias("unnormalized"),
         has_alias_email().alias("is_alias"),
     )
     return flagged.filter("malformed OR has_upper OR unnormalized OR is_alias")
@@ -119,8 +130,7 @@ def invalid_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the registration and order dates that are not shaped YYYY-MM-DD."""
-    date_texts = {"raw_customers": ["registration_date"], "raw_orders": ["order_date"]}
-    return _findings(Delivery(spark, data_dir), date_texts, audit.non_iso_dates)
+    return _findings(Delivery(spark, data_dir), DATE_TEXTS, audit.non_iso_dates)
 
 
 def sample_malformed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,14 +167,12 @@ def sentinel_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def below_bound_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List quantities, prices and costs of zero or less, and stock below zero."""
     raw = Delivery(spark, data_dir)
-    amounts = {"raw_order_items": ["quantity", "unit_price_at_order"], "raw_products": ["unit_price", "unit_cost"]}
-    stock = {"raw_inventory": ["stock_quantity"]}
     not_positive = partial(audit.below_bound_rows, bound=0, inclusive=True)
     negative = partial(audit.below_bound_rows, bound=0, inclusive=False)
-    return union_all([_findings(raw, amounts, not_positive, MONEY), _findings(raw, stock, negative, MONEY)])
+    return union_all([_findings(raw, AMOUNTS, not_positive, MONEY), _findings(raw, STOCK, negative, MONEY)])
 
 
-def implausible_dates(spark: SparkSession, data_dir: str, run_date: datetime.date = shop.RUN_DATE) -> DataFrame:
+def implausible_dates(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
     """List births before 1900, and product launches before 1990 or after the run date."""
     raw = Delivery(spark, data_dir)
 
@@ -174,13 +182,14 @@ def implausible_dates(spark: SparkSession, data_dir: str, run_date: datetime.dat
         return _findings(raw, {table: [column]}, check, DATE).withColumn("problem", problem)
 
     births = outside("raw_customers", "birth_date", shop.EARLIEST_BIRTH, None)
-    launches = outside("raw_products", "launch_date", shop.EARLIEST_LAUNCH, run_date)
+    launches = outside("raw_products", "launch_date", shop.EARLIEST_LAUNCH, business_date(spark, run_date))
     return union_all([births, launches])
 
 
-def underage_customers(spark: SparkSession, data_dir: str, run_date: datetime.date = shop.RUN_DATE) -> DataFrame:
+def underage_customers(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
     """List the customers who are not yet eighteen on the run date."""
-    return audit.underage_rows(read_table(spark, data_dir, "raw_customers"), "birth_date", shop.ADULT_AGE, run_date)
+    customers = read_table(spark, data_dir, "raw_customers")
+    return audit.underage_rows(customers, "birth_date", shop.ADULT_AGE, business_date(spark, run_date))
 
 
 def loyalty_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,21 +223,36 @@ def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_shop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = shop.RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Run every row audit, write each one's findings under its name and count them.
 
-    Findings do not fail the job, and they replace those of an earlier run.
+    Findings do not fail the job, and they replace those of an earlier run. One pass over each table sets aside
+    the rows that break any rule, and most audits read only those.
     """
-    audits: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    raw, run_date, suspects = Delivery(spark, data_dir), business_date(spark, run_date), Steps(spark)
+    rules = _row_rules(run_date)
+
+    def set_aside(table: str) -> DataFrame:
+        return suspects.once(table, lambda: raw[table].filter(reduce(operator.or_, rules[table])))
+
+    def among_suspects(find: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        concurrently(spark, *(partial(set_aside, table) for table in rules))
+        return find(spark, suspects.tables.folder.path)
+
+    # These compare rows with each other or, as most phones are written freely, would make most rows suspect.
+    of_whole_tables = {
+        "orphan_order_items": orphan_order_items,
         "duplicate_ids": duplicate_ids,
+        "phone_findings": _flagged_phones,
+    }
+    of_single_rows = {
         "null_values": null_values,
         "missing_text": missing_text,
         "untrimmed_values": untrimmed_values,
         "double_spaced_names": double_spaced_names,
         "forbidden_characters": forbidden_characters,
         "email_findings": email_findings,
-        "phone_findings": _flagged_phones,
         "invalid_postal_codes": invalid_postal_codes,
         "non_iso_dates": non_iso_dates,
         "below_bound_values": below_bound_values,
@@ -238,13 +262,48 @@ def audit_shop(
         "orders_without_payment": orders_without_payment,
         "registered_before_birth": registered_before_birth,
         "unexplained_zero_prices": unexplained_zero_prices,
-        "orphan_order_items": orphan_order_items,
     }
-    findings = {name: partial(find, spark, data_dir) for name, find in audits.items()}
+    findings = {name: partial(find, spark, data_dir) for name, find in of_whole_tables.items()}
+    findings |= {name: partial(among_suspects, find) for name, find in of_single_rows.items()}
     stored = OutputFolder(spark, output_dir).publish_all(findings)
     return stack({name: rows.agg(F.count("*").alias("n_findings")) for name, rows in stored.items()}, "audit_name")
 
 
+def _row_rules(run_date: datetime.date) -> dict[str, list[Column]]:
+    """By table, the conditions under which an audit of single rows reports a row."""
+    rules = {
+        "raw_customers": [
+            text.has_any("phone", "A-Za-z"),
+            contact.is_malformed_email("email") | text.is_unnormalized("email") | has_alias_email(),
+            ~has_valid_postal_code(),
+            F.col("birth_date") < shop.EARLIEST_BIRTH,
+            dates.is_younger("birth_date", shop.ADULT_AGE, run_date),
+            dates.parse_day("registration_date", [dates.ISO]) < F.col("birth_date"),
+            F.col("loyalty_member") & text.is_missing("email"),
+        ],
+        "raw_orders": [needs_payment() & text.is_missing("payment_method")],
+        "raw_order_items": [],
+        "raw_products": [
+            F.col("product_name").contains("  "),
+            ~F.col("launch_date").between(shop.EARLIEST_LAUNCH, run_date),
+        ],
+        "raw_inventory": [],
+    }
+    across_tables = [
+        (REQUIRED, F.isnull),
+        (NAMES, lambda name: text.is_blank(name) | text.has_other_than(name, shop.NAME_ALPHABET)),
+        (LABELS, text.is_missing),
+        (TRIMMED, text.is_untrimmed),
+        (DATE_TEXTS, lambda name: ~dates.has_layout(name, dates.ISO)),
+        (AMOUNTS, lambda name: F.col(name) <= 0),
+        (STOCK, lambda name: F.col(name) < 0),
+    ]
+    for columns, offends in across_tables:
+        for table, names in columns.items():
+            rules[table] += map(offends, names)
+    return rules
+
+
 def _flagged_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return phone_findings(spark, data_dir).filter("bad_length OR nonstandard")
 

@@ -12,7 +12,8 @@ from tablewash.operators import profile, repair
 from tablewash.operators.verify import require_none
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans.cleaning import Cleaning
-from tablewash.plans.conventions import DATE_LAYOUTS, RUN_DATE
+from tablewash.plans.conventions import DATE_LAYOUTS
+from tablewash.session import business_date
 from tablewash.sources.delivery import Delivery, read_table, scan_table
 from tablewash.sources.output import OutputFolder, Tables, register_view
 from tablewash.sources.schemas import ORDERS
@@ -41,27 +42,28 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     date, once no customer and date text occurs twice.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
+    kept = cleaning.kept_orders()
     tables = {
-        "orders": lambda: orders.repair_orders(cleaning.stored_kept_orders()),
-        "order_date_quarantine": lambda: orders.unreadable_dates(cleaning.stored_kept_orders()),
-        "removed_orders": cleaning.removed_orders,
+        "orders": orders.repair_orders(kept),
+        "order_date_quarantine": orders.unreadable_dates(kept),
+        "removed_orders": cleaning.removed_orders(),
     }
 
     def verify(_: Tables) -> None:
-        quality.require_clean(quality.order_violations(cleaning.stored_kept_orders(), once_repaired=False))
+        quality.require_clean(quality.order_violations(kept, once_repaired=False))
 
     return OutputFolder(spark, output_dir).publish_all(tables, verify)["orders"]
 
 
 def clean_order_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Drop the lines of duplicate orders, take out returns and point unknown products at the placeholder.
 
     Writes ``order_items`` and ``returns``, once every line is verified to have a product.
     """
-    cleaning = Cleaning(Delivery(spark, data_dir))
-    tables = {"order_items": cleaning.order_items, "returns": partial(cleaning.returns, run_date)}
+    cleaning = Cleaning.of_lines(Delivery(spark, data_dir))
+    tables = {"order_items": cleaning.order_items, "returns": partial(cleaning.returns, business_date(spark, run_date))}
 
     def verify(written: Tables) -> None:
         quality.require_clean(quality.order_item_violations(written["order_items"], cleaning.products()))
@@ -70,15 +72,18 @@ def clean_order_items(
 
 
 def split_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Move the lines with a negative quantity into a new returns table, numbered from 1.
 
     Writes ``returns`` and the remaining ``sold_lines``. Lines of duplicate orders are in neither.
     ``append_returns`` continues an existing table instead.
     """
-    returned, sold = order_items.split_returns(Cleaning(Delivery(spark, data_dir)).kept_lines())
-    tables = {"returns": partial(order_items.book_returns, returned, run_date), "sold_lines": sold}
+    cleaning = Cleaning.of_lines(Delivery(spark, data_dir))
+    tables = {
+        "returns": partial(cleaning.returns, business_date(spark, run_date)),
+        "sold_lines": lambda: order_items.split_returns(cleaning.kept_lines())[1],
+    }
     return OutputFolder(spark, output_dir).publish_all(tables)["returns"]
 
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.inserts import split_rows
 from tablewash.operators.profile import text_census
-from tablewash.operators.reshape import spread, stack
-from tablewash.operators.verify import require_same_rows
+from tablewash.operators.reshape import spread, stack, union_all
+from tablewash.operators.verify import Witness
 from tablewash.plans.cleaning import Cleaning
-from tablewash.plans.conventions import RUN_DATE
-from tablewash.session import concurrently
+from tablewash.session import business_date, concurrently
 from tablewash.sources.csv_lines import LOADED, parse_csv_lines
 from tablewash.sources.delivery import Delivery, read_table
 from tablewash.sources.output import OutputFolder, Tables
@@ -20,14 +19,19 @@ from tablewash.sources.schemas import CLEAN_TABLES, ORDERS, RAW_TABLES, reading_
 from tablewash.sources.scratch import materialize
 
 
-def load_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Load the shop's extracts, ``<table>.csv`` for each raw table, as a delivery for the other jobs.
 
     Types are declared, never inferred, and no defect is smoothed over: padding stays and empty text remains
     apart from null. A missing column or a value of the wrong type fails the load. Returns control figures
     for each column, to be compared with the source system.
+
+    Extracts whose fields may hold ``line_breaks`` are read by one task per file, so a large one has to come as
+    a folder of files. Declare that they hold none, and a single file of any size is read in parallel.
     """
-    extracts = Delivery(spark, data_dir, "csv")
+    extracts = Delivery(spark, data_dir, "csv", line_breaks=line_breaks)
     loaded = OutputFolder(spark, output_dir).publish_all({name: extracts[name] for name in RAW_TABLES})
     return stack({name: text_census(table) for name, table in loaded.items()}, "table_name")
 
@@ -38,21 +42,23 @@ def import_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``imported_orders`` in the raw orders' schema, and the lines that do not fit it, with their file
     names, to ``order_line_quarantine``. Headers and empty lines are skipped.
     """
-    lines = read_table(spark, data_dir, "order_csv_lines")
+    loaded, rejected = parse_order_lines(read_table(spark, data_dir, "order_csv_lines"))
+    tables = {"imported_orders": loaded.select(*ORDERS.names), "order_line_quarantine": rejected}
+    OutputFolder(spark, output_dir).publish_all(tables)
+    return union_all([loaded, rejected]).select("line_id", "status", *ORDERS.names)
+
+
+def parse_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that load, with their orders in place of their text, and the others; all with their ``status``."""
     parsed = parse_csv_lines(spread(lines), "line_text", ORDERS)
     is_loaded = F.col("status") == LOADED
     parsed = materialize(parsed.withColumn("line_text", F.when(~is_loaded, F.col("line_text"))), "parsed_lines")
     loaded, rejected = split_rows(parsed, is_loaded)
-    tables = {
-        "imported_orders": loaded.select(*ORDERS.names),
-        "order_line_quarantine": rejected.select(*lines.columns, "status"),
-    }
-    OutputFolder(spark, output_dir).publish_all(tables)
-    return parsed.select("line_id", "status", *ORDERS.names)
+    return loaded.drop("line_text"), rejected.select(*lines.columns, "status")
 
 
 def export_clean_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Export the six clean tables as CSV folders for analysis tools, and return the products as read back.
 
@@ -60,17 +66,23 @@ def export_clean_csv(
     equal to its table.
     """
     cleaning = Cleaning(Delivery(spark, data_dir))
-    tables = {
-        "customers": cleaning.customers(),
-        "orders": cleaning.orders(),
-        "order_items": cleaning.order_items(),
-        "returns": cleaning.returns(run_date),
-        "products": cleaning.products(),
-        "inventory": cleaning.inventory(),
+    builders = {
+        "customers": cleaning.customers,
+        "orders": cleaning.orders,
+        "order_items": cleaning.order_items,
+        "returns": partial(cleaning.returns, business_date(spark, run_date)),
+        "products": cleaning.products,
+        "inventory": cleaning.inventory,
     }
+    witnesses: dict[str, Witness] = {}
+
+    def witnessed(name: str) -> DataFrame:
+        table = builders[name]()
+        witnesses[name] = Witness(table.to(reading_schema(table.schema, CLEAN_TABLES[name], name)), name)
+        return witnesses[name].rows
 
     def verify(written: Tables) -> None:
-        concurrently(spark, *(partial(require_same_rows, written[name], tables[name], name) for name in tables))
+        concurrently(spark, *(partial(witness.require_same_rows, written[name]) for name, witness in witnesses.items()))
 
-    declared = {name: df.to(reading_schema(df.schema, CLEAN_TABLES[name], name)) for name, df in tables.items()}
-    return OutputFolder(spark, output_dir, "csv").publish_all(declared, verify)["products"]
+    tables = {name: partial(witnessed, name) for name in builders}
+    return OutputFolder(spark, output_dir, "csv").publish_all(tables, verify)["products"]

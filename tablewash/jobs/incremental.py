@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
-from tablewash.operators import dedup, inserts, repair
+from tablewash.operators import audit, dedup, inserts, repair
 from tablewash.operators.joins import lookup
 from tablewash.plans import order_items
-from tablewash.plans.conventions import MAX_CITY_LENGTH, RUN_DATE
+from tablewash.plans.conventions import MAX_CITY_LENGTH
 from tablewash.plans.customers import SENIORITY, usable_email
+from tablewash.session import business_date
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.scratch import materialize
@@ -23,20 +24,30 @@ def extend_city_mapping(spark: SparkSession, data_dir: str, output_dir: str | No
     """Add newly collected spellings to ``city_mapping``, and return it with the new ones marked ``added``.
 
     Existing entries never change, and of several offers for a spelling the first wins. Pairs with a null or
-    overlong text go to ``city_pair_quarantine``.
+    overlong text go to ``city_pair_quarantine``. Cities are looked up in lower case, so entries in another case
+    are listed as ``unreachable_variants``.
     """
     raw, output = Delivery(spark, data_dir), OutputFolder(spark, output_dir)
+    return add_city_pairs(output, output.read_or("city_mapping", raw["city_mapping"]), raw["new_city_pairs"])
+
+
+def add_city_pairs(output: OutputFolder, dictionary: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The work of ``extend_city_mapping``, for any dictionary."""
     fits = (F.length("variant") <= MAX_CITY_LENGTH) & (F.length("canonical") <= MAX_CITY_LENGTH)
-    accepted, rejected = inserts.split_rows(raw["new_city_pairs"], fits)
-    dictionary = output.read_or("city_mapping", raw["city_mapping"]).withColumn("added", F.lit(False))
-    offers = repair.mapping_table(accepted, "entry_no").withColumn("added", F.lit(True))
-    extended = materialize(inserts.insert_if_absent(dictionary, offers, "variant"), "dictionary")
-    output.publish_all({"city_mapping": extended.drop("added"), "city_pair_quarantine": rejected})
+    accepted, rejected = inserts.split_rows(pairs, fits)
+    known, offers = dictionary.withColumn("added", F.lit(False)), repair.mapping_table(accepted, "entry_no")
+    extended = materialize(inserts.insert_if_absent(known, offers, "variant", {"added": True}), "dictionary")
+    tables = {
+        "city_mapping": extended.drop("added"),
+        "city_pair_quarantine": rejected,
+        "unreachable_variants": audit.unnormalized_rows(extended, ["variant"], F.lower),
+    }
+    output.publish_all(tables)
     return extended
 
 
 def append_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Append the returns that are not booked yet to ``returns``, continuing its ids, and return the table.
 
@@ -44,8 +55,8 @@ def append_returns(
     as a check: the table as written must leave nothing to add.
     """
     raw, output = Delivery(spark, data_dir), OutputFolder(spark, output_dir)
-    if not output.has("returns"):
-        output.publish("returns", raw["earlier_returns"])
+    run_date = business_date(spark, run_date)
+    output.open_for_appends("returns", lambda: raw["earlier_returns"])
     returned, _ = order_items.split_returns(raw["raw_order_items"])
     returned = materialize(returned.select("order_item_id", "quantity").distinct(), "returned_lines")
     _append_unbooked(output, returned, run_date)
@@ -59,13 +70,14 @@ def merge_signups(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes and returns ``signup_id_map``, which gives each sign-up the account it belongs to and the first
     action that fits: ``id_exists``, ``matched`` by email, ``inserted``, or ``batch_duplicate`` of an earlier
-    sign-up in the batch. Existing accounts never change.
+    sign-up in the batch. Existing accounts never change, and the map appears only after the accounts it names.
     """
     raw, output = Delivery(spark, data_dir), OutputFolder(spark, output_dir)
-    if not output.has("customer_accounts"):
-        founding = raw["raw_customers"].distinct()
-        output.publish("customer_accounts", repair.add_column_default(founding, "origin", F.lit(None).cast("string")))
-    accounts = output.read("customer_accounts")
+
+    def founding_accounts() -> DataFrame:
+        return repair.add_column_default(raw["raw_customers"].distinct(), "origin", F.lit(None).cast("string"))
+
+    accounts = output.open_for_appends("customer_accounts", founding_accounts)
     signups = materialize(_match_accounts(raw["customer_signups"].distinct(), accounts), "signups")
 
     unmatched = signups.filter(F.isnull("action"))
@@ -75,9 +87,8 @@ def merge_signups(spark: SparkSession, data_dir: str, output_dir: str | None = N
     decided = lookup(signups, firsts, "email_key").withColumns(
         {"action": F.coalesce("action", fresh_action), "target_id": target}
     )
-    id_map = output.publish("signup_id_map", decided.select("customer_id", "origin", "action", "target_id"))
     output.append("customer_accounts", decided.filter(F.col("action") == "inserted"))
-    return id_map
+    return output.publish("signup_id_map", decided.select("customer_id", "origin", "action", "target_id"))
 
 
 def _append_unbooked(output: OutputFolder, returned_lines: DataFrame, run_date: datetime.date) -> bool:

@@ -14,7 +14,7 @@ from tablewash.operators import profile, quantiles, ranking
 from tablewash.operators.repair import blank_to_null
 from tablewash.operators.reshape import cells, stack, union_all
 from tablewash.plans import catalogue
-from tablewash.plans.conventions import RUN_DATE
+from tablewash.session import business_date
 from tablewash.sources.delivery import Delivery, id_column, read_table
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DATE, ID, MONEY
@@ -129,11 +129,11 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table.agg(*(F.max(stat).alias(stat) for stat in per_table.columns))
 
 
-def customer_ages(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
+def customer_ages(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
     """Give each customer's age in completed years on the run date, oldest first."""
     births = read_table(spark, data_dir, "raw_customers").select("customer_id", "birth_date")
     oldest_first = ranking.sorted_extremes(births, "customer_id", "birth_date", descending=False)
-    return profile.with_age(oldest_first, "birth_date", run_date)
+    return profile.with_age(oldest_first, "birth_date", business_date(spark, run_date))
 
 
 def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tablewash.operators.reshape import changed_cells, label_violations, stack,
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans import conventions as shop
 from tablewash.plans.cleaning import Cleaning
-from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column
 from tablewash.sources.output import OutputFolder, Tables
 from tablewash.sources.scratch import materialize
@@ -28,17 +27,16 @@ LINKS = {
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``quality_report``: the rows that break each cleaning rule before and after cleaning."""
     cleaning = Cleaning(Delivery(spark, data_dir))
-
-    def before() -> DataFrame:
-        return materialize(quality.raw_violations(cleaning.raw), "raw_violations")
-
-    def after() -> DataFrame:
-        lines = cleaning.order_items()
-        return quality.clean_violations(
-            cleaning.accounts(), cleaning.kept_orders(), lines, cleaning.products(), cleaning.inventory()
-        )
-
-    report = quality.quality_report(*concurrently(spark, before, after))
+    # All rules for lines, raw or clean, can be judged on these few counts, so the lines are read once.
+    lines = lookup(cleaning.raw["raw_order_items"], cleaning.removed_orders(), {"order_id": "old_id"})
+    kinds = lines.groupBy("product_id", F.signum("quantity").alias("quantity"), F.isnull("new_id").alias("kept"))
+    counts = materialize(kinds.count(), "line_counts")
+    _, sold = order_items.split_returns(counts.filter("kept"))
+    clean_counts = order_items.attach_to_known(sold, cleaning.raw["raw_products"].select("product_id").distinct())
+
+    before = quality.raw_violations(cleaning.raw.with_tables(raw_order_items=counts), line_weight="count")
+    clean = (cleaning.accounts(), cleaning.kept_orders(), clean_counts, cleaning.products(), cleaning.inventory())
+    report = quality.quality_report(before, quality.clean_violations(*clean, line_weight="count"))
     return OutputFolder(spark, output_dir).publish("quality_report", report)
 
 
@@ -143,7 +141,6 @@ def remaining_contact_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     national_format = (shop.PHONE_PREFIX, shop.PHONE_LENGTH, shop.UNKNOWN_PHONE)
     defects = {
         "outside_alphabet": failing(names, audit.outside_alphabet_rows, shop.NAME_ALPHABET),
-        "unnormalized": failing(["email"], audit.unnormalized_rows),
         "malformed": failing(["email"], audit.invalid_emails),
         "alias": failing(["email"], audit.marker_rows, shop.ALIAS_MARKER),
         "letter": failing(["phone"], audit.forbidden_char_rows, "A-Za-z"),

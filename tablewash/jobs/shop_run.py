@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
+from tablewash.jobs.incremental import add_city_pairs
 from tablewash.operators import integrity
 from tablewash.operators.reshape import stack
 from tablewash.operators.verify import require_reliable_ids
 from tablewash.plans import orders, quality
 from tablewash.plans.cleaning import Cleaning
-from tablewash.plans.conventions import RUN_DATE
-from tablewash.session import concurrently
-from tablewash.sources.delivery import Delivery, id_column
+from tablewash.session import business_date, concurrently, today
+from tablewash.sources.delivery import Delivery, empty_table, id_column, read_table
 from tablewash.sources.files import Folder
 from tablewash.sources.output import OutputFolder, Steps, TableBuilder
 from tablewash.sources.schemas import CLEAN_TABLES, KEYED_TABLES, RAW_TABLES
@@ -27,7 +27,7 @@ MAIN_OUTPUTS = CLEAN_TABLES | {"customers_without_orders": CLEAN_TABLES["custome
 OUTPUTS = (*MAIN_OUTPUTS, "order_date_quarantine", "quality_report")
 
 _PARAMETERS = "run.json"
-_ACCEPTED_INPUT = "accepted_input.json"
+_ACCEPTED_INPUT = "accepted_input"
 _VERIFIED = "verified"
 
 
@@ -46,16 +46,24 @@ class ShopRun:
         self._steps = Steps(spark, run_dir)
         self._progress = Folder(spark, run_dir)
         parameters = json.loads(self._progress.read_text(_PARAMETERS))
-        self.raw = Delivery(spark, parameters["data_dir"])
+        self.raw = Delivery(spark, parameters["data_dir"], elsewhere=parameters.get("elsewhere"))
         self.run_date = datetime.date.fromisoformat(parameters["run_date"])
         self._builders = self._plan(Cleaning(self.raw, self._steps))
 
     @classmethod
-    def start(cls, spark: SparkSession, data_dir: str, output_dir: str, run_date: datetime.date) -> Self:
-        """Record a new run. Nothing is computed yet."""
+    def start(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str,
+        run_date: datetime.date | None = None,
+        elsewhere: dict[str, str] | None = None,
+    ) -> Self:
+        """Record a new run, on a ``Delivery`` with these folders. Nothing is computed yet."""
         runs = Folder(spark, f"{output_dir}/_runs")
         run_dir = runs / str(_latest_number(runs) + 1)
-        parameters = {"data_dir": str(data_dir), "run_date": run_date.isoformat()}
+        run_date = business_date(spark, run_date)
+        parameters = {"data_dir": str(data_dir), "elsewhere": elsewhere, "run_date": run_date.isoformat()}
         Folder(spark, run_dir).write_text(_PARAMETERS, json.dumps(parameters))
         return cls(spark, output_dir, run_dir)
 
@@ -95,10 +103,10 @@ class ShopRun:
 
     def _plan(self, cleaning: Cleaning) -> dict[str, TableBuilder]:
         """How each table is built. Later ones read earlier ones as written, so no shuffle is repeated."""
-        kept_orders = cleaning.stored_kept_orders
+        kept_orders = cleaning.kept_orders
 
         def segment() -> DataFrame:
-            return integrity.childless_parents(self._table("customers"), kept_orders(), "customer_id")
+            return integrity.childless_parents(self._table("customers"), self._table("orders"), "customer_id")
 
         def report() -> DataFrame:
             before = self._steps.once("raw_violations", partial(quality.raw_violations, self.raw))
@@ -122,20 +130,20 @@ class ShopRun:
 
     def _accept_input(self) -> None:
         """Check the ids once. After a restart, check that the input is still what the finished tables came from."""
-        sizes = json.dumps({name: self.raw.size(name) for name in (*RAW_TABLES, "city_mapping")})
+        files = self.raw.fingerprint(*RAW_TABLES, "city_mapping")
 
         def check_ids(name: str) -> None:
             require_reliable_ids(self.raw[name], id_column(name), name)
 
         if not self._progress.exists(_ACCEPTED_INPUT):
             concurrently(self._spark, *(partial(check_ids, name) for name in KEYED_TABLES))
-            self._progress.write_text(_ACCEPTED_INPUT, sizes)
-        elif self._progress.read_text(_ACCEPTED_INPUT) != sizes:
+            self._progress.write_text(_ACCEPTED_INPUT, files)
+        elif self._progress.read_text(_ACCEPTED_INPUT) != files:
             raise DataQualityError("the delivery has changed since this run began; start a new run")
 
 
 def clean_shop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Clean a whole delivery and count the rows read and written per output.
 
@@ -148,8 +156,34 @@ def clean_shop(
     return run.row_counts()
 
 
+def first_shop_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
+) -> DataFrame:
+    """Set up and clean a shop that has no helper tables yet, and list its dictionary, cities and returns.
+
+    It needs only the five raw tables. The ``city_mapping`` starts empty in the output folder and takes the
+    delivery's ``new_city_pairs``, if there are any; the outputs of ``clean_shop`` follow. A first run repeats no
+    earlier one, so unless it is given a date it is dated today, whatever day a scheduler has named.
+    """
+    run_date, output = run_date or today(spark), OutputFolder(spark, output_dir)
+    pairs = read_table(spark, data_dir, "new_city_pairs")
+    add_city_pairs(output, output.read_or("city_mapping", empty_table(spark, "city_mapping")), pairs)
+    folder = output.folder.path
+    ShopRun.start(spark, data_dir, folder, run_date, elsewhere={"city_mapping": folder}).finish()
+
+    def listed(table: str, key: str, *columns: str) -> DataFrame:
+        return output.read(table).select(F.col(key).cast("string").alias("row_key"), *columns)
+
+    tables = {
+        "city_mapping": listed("city_mapping", "variant", "canonical").withColumnRenamed("canonical", "city"),
+        "customers": listed("customers", "customer_id", "city"),
+        "returns": listed("returns", "return_id", "order_item_id", "return_date"),
+    }
+    return stack(tables, "table_name")
+
+
 def resume_clean_shop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Rehearse a restart of the cleaning job, and list the order lines and returns that it ends with.
 

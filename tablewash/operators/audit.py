@@ -84,7 +84,7 @@ def unnormalized_rows(
     df: DataFrame, columns: Sequence[str], normalize: Callable[[Column], Column] = text.normalized
 ) -> DataFrame:
     """Rows with a text that normalizing would change."""
-    return offending_rows(df, columns, lambda value: value != normalize(value))
+    return offending_rows(df, columns, lambda value: text.is_unnormalized(value, normalize))
 
 
 def invalid_emails(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,7 +128,7 @@ def implausible_dates(
 
 def underage_rows(df: DataFrame, birth_column: str, years: int, as_of: datetime.date) -> DataFrame:
     """Rows born strictly after the day that lies ``years`` before ``as_of``."""
-    return df.filter(F.col(birth_column) > F.add_months(F.lit(as_of), -12 * years))
+    return df.filter(dates.is_younger(birth_column, years, as_of))
 
 
 def required_when(df: DataFrame, column: str, condition: Column, *, blank_is_missing: bool = True) -> DataFrame:

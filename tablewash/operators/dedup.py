@@ -6,7 +6,7 @@ with nulls last, and then by id. Rows that share an id must be copies of each ot
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -23,23 +23,29 @@ from tablewash.sources.scratch import materialize
 # What becomes of rows whose key is null or empty: they are left alone, or grouped like any other value.
 MissingKeys = Literal["keep", "group"]
 
+Store = Callable[[Callable[[], DataFrame]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Deduplication:
-    """The two outcomes of ``dedup_transactions``. Neither costs anything until it is asked for."""
+    """The two outcomes of ``dedup_transactions``, both cut from its one decision.
+
+    ``disputed`` holds the distinct rows of the groups that have more than one row, with their ``_survivor_id``.
+    """
 
     df: DataFrame
     id_column: str
-    keys: Sequence[str]
-    missing_keys: MissingKeys
+    disputed: DataFrame
 
     def kept(self) -> DataFrame:
         """The rows that stay."""
-        return dedup_entities(self.df, self.id_column, self.keys, missing_keys=self.missing_keys)
+        undisputed = lookup(self.df, self.disputed.select(self.id_column), self.id_column, "left_anti")
+        survivors = self.disputed.filter(F.col(self.id_column) == F.col("_survivor_id"))
+        return undisputed.union(survivors.drop("_survivor_id"))
 
     def removed(self) -> DataFrame:
         """The ids that go as ``old_id``, each with the one that stays in its place as ``new_id``."""
-        return survivor_map(self.df, self.id_column, self.keys, missing_keys=self.missing_keys).drop(*self.keys)
+        return self.disputed.select(self.id_column, "_survivor_id").toDF("old_id", "new_id").filter("old_id <> new_id")
 
 
 def dedup_entities(
@@ -93,10 +99,23 @@ def survivor_map(
 
 
 def dedup_transactions(
-    df: DataFrame, id_column: str, keys: Sequence[str], missing_keys: MissingKeys = "keep"
+    df: DataFrame, id_column: str, keys: Sequence[str], missing_keys: MissingKeys = "keep", store: Store | None = None
 ) -> Deduplication:
-    """Keep the lowest id of each group, and list the other ids so that their children can follow them."""
-    return Deduplication(df, id_column, keys, missing_keys)
+    """Keep the lowest id of each group, and list the other ids so that their children can follow them.
+
+    Survivors come from a partial aggregate of the keys, and only the few rows that they concern are stored.
+    ``store`` does that, given a function that builds the rows; by default they go to scratch space.
+    """
+
+    def disputed() -> DataFrame:
+        group = [*keys, "_own_group"]
+        rows = df.withColumn("_own_group", F.when(_left_alone(df, keys, missing_keys), F.col(id_column)))
+        groups = rows.groupBy(*group).agg(first_id(id_column).alias("_survivor_id"), F.count("*").alias("_n"))
+        repeated = materialize(groups.filter("_n > 1").drop("_n"), "repeated_groups")
+        members = lookup(rows, repeated, group, "inner", nulls_match=True).drop("_own_group")
+        return dedup_entities(members, id_column, [id_column], missing_keys="group")
+
+    return Deduplication(df, id_column, store(disputed) if store else materialize(disputed(), "disputed"))
 
 
 def rank_duplicates(df: DataFrame, id_column: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -114,28 +133,14 @@ def rank_duplicates(df: DataFrame, id_column: str, keys: Sequence[str], order: S
     )
 
 
-def with_original_id(
-    df: DataFrame, holders: DataFrame, id_column: str, column: str, marker: str, replacement: str
-) -> DataFrame:
-    """Add ``original_id``: the id of the holder of the text that a row's becomes when the marker is replaced.
-
-    It is null for a text without the marker or without such a holder. The holders' texts must be unique.
-    """
-    # Unmarked rows look up their own text; a null in its place would make one hot key of them all.
-    keyed = df.withColumn("_original", F.replace(column, F.lit(marker), F.lit(replacement)))
-    found = lookup(keyed, holders.select(column, F.col(id_column).alias("original_id")), {"_original": column})
-    is_marked = F.col(column).contains(marker)
-    return found.withColumn("original_id", F.when(is_marked, F.col("original_id"))).drop("_original")
-
-
 def alias_map(df: DataFrame, id_column: str, column: str, marker: str, replacement: str) -> DataFrame:
     """Rows whose text becomes another row's when the marker is replaced: the text, ``old_id``, ``new_id``.
 
     The texts must be unique. An alias without an original is not listed, and chains are not followed.
     """
-    aliases = with_original_id(marker_rows(df, [column], marker), df, id_column, column, marker, replacement)
-    paired = aliases.select(column, F.col(id_column).alias("old_id"), F.col("original_id").alias("new_id"))
-    return paired.filter(F.isnotnull("new_id"))
+    original = F.replace(column, F.lit(marker), F.lit(replacement))
+    aliases = marker_rows(df, [column], marker).select(column, id_column, original).toDF(column, "old_id", "_original")
+    return aliases.join(df.select(column, id_column).toDF("_original", "new_id"), "_original").drop("_original")
 
 
 def drop_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:

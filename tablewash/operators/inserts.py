@@ -1,30 +1,39 @@
 """Adding rows to a table and moving rows out of one."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.dedup import dedup_entities
 from tablewash.operators.joins import lookup
 from tablewash.operators.repair import add_column_default
 from tablewash.operators.reshape import union_all
 
 
 def absent_rows(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The rows, unique by key, whose key the target does not hold yet.
+    """The rows whose key the target does not hold yet. Null is a key like any other.
 
     The target is first cut down to the offered keys, so that a few rows can be checked against a large
     table without shuffling it.
     """
-    taken = lookup(target.select(key), rows.select(key), key, "left_semi").distinct()
-    return lookup(rows, taken, key, "left_anti")
+    taken = lookup(target.select(key), rows.select(key), key, "left_semi", nulls_match=True).distinct()
+    return lookup(rows, taken, key, "left_anti", nulls_match=True)
 
 
 def insert_if_absent(
-    target: DataFrame, rows: DataFrame, key: str, defaults: Mapping[str, object] | None = None
+    target: DataFrame,
+    rows: DataFrame,
+    key: str,
+    defaults: Mapping[str, object] | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Like ``append_with_defaults``, but only for the rows whose key is new: an existing row wins."""
-    return append_with_defaults(target, absent_rows(rows, target, key), defaults or {})
+    """Like ``append_with_defaults``, but no key is added twice.
+
+    An existing row wins, and of several rows offered for a new key, the first by ``order`` or else any one.
+    """
+    offered = dedup_entities(rows, key, [key], order, missing_keys="group")
+    return append_with_defaults(target, absent_rows(offered, target, key), defaults or {})
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.literals import array_literal
 from tablewash.functions.text import ColumnOrName
+from tablewash.operators.joins import lookup
 from tablewash.sources.scratch import checkpoint
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -40,6 +41,23 @@ def assign_ids(df: DataFrame, out: str, order: Sequence[ColumnOrName], start: in
     return ranges.select((F.get(firsts, F.spark_partition_id()) + place).alias(out), "*")
 
 
+def running_total(
+    df: DataFrame, column: str, by: Sequence[str], order: Sequence[ColumnOrName], out: str, band_rows: int = 100_000
+) -> DataFrame:
+    """Add as ``out`` the sum of a filled column over the rows of the group up to and including each row.
+
+    A window would bring a whole group to one task. Here the sorted rows are cut into bands, and a row's total
+    is that within its band plus the totals of its group's earlier bands.
+    """
+    banded = assign_ids(df, "_number", [*by, *order]).withColumn("_band", F.floor(F.col("_number") / band_rows))
+    band = [*by, "_band"]
+    totals = banded.groupBy(*band).agg(F.sum(column).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*by).orderBy("_band")) - F.col("_total")
+    within = banded.withColumn(out, F.sum(column).over(Window.partitionBy(*band).orderBy("_number")))
+    placed = lookup(within, totals.select(*band, before.alias("_before")), band, "inner", nulls_match=True)
+    return placed.withColumn(out, F.col(out) + F.col("_before")).drop("_number", "_band", "_before")
+
+
 def sorted_extremes(df: DataFrame, id_column: str, column: str, *, descending: bool) -> DataFrame:
     """All rows that have a value, the most extreme first and ties by id."""
     return sort_rows(df.filter(F.isnotnull(column)), [_direction(column, descending), id_column])

@@ -46,6 +46,17 @@ def label_violations(df: DataFrame, rules: Mapping[str, Column], label: str = "r
     return df.withColumn(label, F.explode(names)).filter(F.isnotnull(label))
 
 
+def changed_rows(before: DataFrame, after: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
+    """The rows in which two versions of a table with unique ids differ, nulls being equal.
+
+    ``change_type`` is ``inserted``, ``updated`` or ``deleted``, and the columns are those of the later row if any.
+    """
+    old, new = (df.select(id_column, F.struct(*columns).alias(name)) for name, df in (("old", before), ("new", after)))
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    differing = old.join(new, id_column, "full").filter(~F.equal_null("old", "new"))
+    return differing.withColumn("latest", F.coalesce("new", "old")).select(change.alias("change_type"), "latest.*")
+
+
 def changed_cells(
     df: DataFrame, id_column: str, columns: Sequence[str], repair: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

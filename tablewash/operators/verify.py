@@ -1,11 +1,10 @@
 """Checks that stop a job. Each runs a Spark job and fetches no more than a few rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
 from tablewash.functions.hashing import multiset_digest, row_hash
-from tablewash.operators.reshape import stack
 
 _EXAMPLES = 3
 
@@ -31,15 +30,20 @@ def require_reliable_ids(df: DataFrame, id_column: str, table_name: str) -> None
     )
 
 
-def require_same_rows(actual: DataFrame, expected: DataFrame, table_name: str) -> None:
-    """Fail unless both tables hold the same rows equally often, judged by digests and without a shuffle."""
-    digest = multiset_digest(_hashable_columns(expected)).alias("digest")
-    found = dict(stack({"actual": actual.agg(digest), "expected": expected.agg(digest)}, "side").collect())
-    if found["actual"] != found["expected"]:
-        raise DataQualityError(
-            f"{table_name} differs from its source "
-            f"({found['actual'].n_rows} rows against {found['expected'].n_rows})"
-        )
+class Witness:
+    """Takes a digest of ``rows`` while they are written, to check the copy without computing them again."""
+
+    def __init__(self, df: DataFrame, table_name: str):
+        self._digest = F.to_json(multiset_digest(_hashable_columns(df))).alias("digest")
+        self._observation = Observation()
+        self._table_name = table_name
+        self.rows = df.observe(self._observation, self._digest)
+
+    def require_same_rows(self, copy: DataFrame) -> None:
+        """Fail unless the copy holds the same rows equally often. This waits for ``rows`` to be written."""
+        found, written = copy.agg(self._digest).first().digest, self._observation.get["digest"]
+        if found != written:
+            raise DataQualityError(f"{self._table_name} differs from its source ({found} against {written})")
 
 
 def _hashable_columns(df: DataFrame) -> list[Column]:

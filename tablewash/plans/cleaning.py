@@ -6,27 +6,34 @@ before their dates are read, the lines of removed orders go, and only then are r
 
 import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tablewash.operators import integrity, repair
+from tablewash.operators import dedup, integrity, repair
 from tablewash.plans import catalogue, customers, order_items, orders
 from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.output import Steps
+from tablewash.sources.scratch import materialize
 
 
 class Cleaning:
     """The clean tables of one delivery. Each method reads only the raw tables that its result depends on.
 
-    The two narrow results that everything else builds on, the merged accounts and the removed orders, are
-    computed once and kept in ``steps``. The wide tables stay lazy unless a method says otherwise.
+    What everything else builds on is computed once and kept in ``steps``: the merged accounts, the orders
+    under their new owners, and which of those are duplicates. The clean tables themselves stay lazy.
     """
 
     def __init__(self, raw: Delivery, steps: Steps | None = None):
         self.raw = raw
         self._steps = steps or Steps(raw.spark)
 
+    @classmethod
+    def of_lines(cls, raw: Delivery) -> Self:
+        """For jobs that need the clean lines but no orders: of those, only what decides a duplicate is read."""
+        return cls(raw.with_tables(raw_orders=raw["raw_orders"].select("order_id", "customer_id", "order_date")))
+
     def merges(self) -> DataFrame:
         """The accounts that are removed; see ``customers.find_merges``."""
         return self._steps.once("merges", lambda: customers.find_merges(self.raw["raw_customers"]))
@@ -49,15 +56,11 @@ class Cleaning:
 
     def kept_orders(self) -> DataFrame:
         """The orders that are no duplicates, with payment method and date still as written."""
-        return orders.dedup_by_date_text(self.reassigned_orders()).kept()
-
-    def stored_kept_orders(self) -> DataFrame:
-        """``kept_orders``, computed once and stored, for jobs that read them several times."""
-        return self._steps.once("kept_orders", self.kept_orders)
+        return self._order_duplicates().kept()
 
     def removed_orders(self) -> DataFrame:
         """Each duplicate order as ``old_id``, with the order that stays as ``new_id``."""
-        return self._steps.once("removed_orders", orders.dedup_by_date_text(self.reassigned_orders()).removed)
+        return self._order_duplicates().removed()
 
     def orders(self) -> DataFrame:
         """The clean orders."""
@@ -79,9 +82,11 @@ class Cleaning:
         return order_items.without_removed_orders(attached, removed_orders)
 
     def returns(self, run_date: datetime.date) -> DataFrame:
-        """The returns table."""
-        returned, _ = order_items.split_returns(self.kept_lines())
-        return order_items.book_returns(returned, run_date)
+        """The returns table. The few returned lines are stored first, because sorting reads them twice."""
+        returned, _ = order_items.split_returns(self.raw["raw_order_items"])
+        store = partial(materialize, returned.select("order_item_id", "order_id", "quantity"), "returned_lines")
+        returned, removed_orders = concurrently(self.raw.spark, store, self.removed_orders)
+        return order_items.book_returns(order_items.without_removed_orders(returned, removed_orders), run_date)
 
     def products(self) -> DataFrame:
         """The clean products."""
@@ -90,3 +95,7 @@ class Cleaning:
     def inventory(self) -> DataFrame:
         """The clean inventory."""
         return catalogue.repair_inventory(self.raw["raw_inventory"])
+
+    def _order_duplicates(self) -> dedup.Deduplication:
+        reassigned = self._steps.once("reassigned_orders", self.reassigned_orders)
+        return orders.dedup_by_date_text(reassigned, partial(self._steps.once, "disputed_orders"))

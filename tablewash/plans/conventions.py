@@ -4,9 +4,6 @@ import datetime
 
 from tablewash.functions.dates import DOTTED, ISO, SLASHED
 
-# The business date of a job that is given none. It is fixed, so that a rerun gives the same result.
-RUN_DATE = datetime.date(2026, 8, 19)
-
 # How dates are spelled in text columns.
 DAY_FIRST_LAYOUTS = (DOTTED, SLASHED)
 DATE_LAYOUTS = (ISO, *DAY_FIRST_LAYOUTS)
@@ -17,6 +14,9 @@ NAME_ALPHABET = "A-Za-zĄĆĘŁŃÓŚŹŻąćęłńóśźżÀ-ÿ' -"
 # A technical duplicate of an account has this marker in place of the "@" of its email.
 ALIAS_MARKER = "_dup@"
 
+# The address ("none") that is entered for a customer who gives no email.
+FILLER_EMAIL = "brak@sklep.example"
+
 # Phones: the national format, the digit counts possible anywhere, and the placeholder for a missing one.
 PHONE_PREFIX = "+48"
 PHONE_LENGTH = 9
@@ -38,6 +38,9 @@ ADULT_AGE = 18
 # The one order status that needs no payment method.
 CANCELLED = "Cancelled"
 
+# The status of an order that is still waiting for its goods.
+OPEN_STATUS = "Processing"
+
 # The categories of the catalogue, and the English names under which three of them are also listed.
 CATEGORIES = ("Elektronika", "Moda damska", "Moda męska", "Dom i wnętrza", "Uroda", "Sport", "Dziecko", "Akcesoria")
 ENGLISH_CATEGORIES = {"electronics": "Elektronika", "women fashion": "Moda damska", "beauty": "Uroda"}

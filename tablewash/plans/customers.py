@@ -77,8 +77,9 @@ def find_merges(customers: DataFrame) -> DataFrame:
     """
     accounts = email_identities(customers)
     survivors = _survivors_concerned(accounts)
+    aliases = dedup.alias_map(survivors, "survivor_id", "email", shop.ALIAS_MARKER, "@")
     concerned = lookup(accounts, survivors, "email", "inner", nulls_match=True)
-    concerned = dedup.with_original_id(concerned, survivors, "survivor_id", "email", shop.ALIAS_MARKER, "@")
+    concerned = lookup(concerned, aliases.select("email", F.col("new_id").alias("original_id")), "email")
 
     has_email, is_surplus = F.isnotnull("email"), F.col("customer_id") != F.col("survivor_id")
     merges = concerned.filter(is_surplus | F.isnotnull("original_id")).select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators import inserts, integrity
+from tablewash.operators.joins import lookup
 from tablewash.operators.ranking import assign_ids
 from tablewash.plans import conventions as shop
 
@@ -40,3 +41,10 @@ def book_returns(returned_lines: DataFrame, run_date: datetime.date, first_id: i
 def attach_to_catalogue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Point lines whose product is null or unknown at the placeholder product."""
     return integrity.repair_orphans(lines, products, "product_id", shop.PLACEHOLDER_PRODUCT_ID)
+
+
+def attach_to_known(lines: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The same in one join and with nothing stored, for few lines and the catalogue's distinct ids."""
+    marked = lookup(lines, product_ids.withColumn("_known_id", F.col("product_id")), "product_id")
+    product = F.coalesce("_known_id", F.lit(shop.PLACEHOLDER_PRODUCT_ID))
+    return marked.withColumn("product_id", product).drop("_known_id")

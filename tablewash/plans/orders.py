@@ -25,9 +25,9 @@ def reassign(orders: DataFrame, merges: DataFrame) -> DataFrame:
     return dedup.remap_keys(orders, "customer_id", heirs)
 
 
-def dedup_by_date_text(orders: DataFrame) -> dedup.Deduplication:
+def dedup_by_date_text(orders: DataFrame, store: dedup.Store | None = None) -> dedup.Deduplication:
     """Keep the lowest id per customer and date as written. Nulls equal each other; two spellings differ."""
-    return dedup.dedup_transactions(orders, "order_id", ["customer_id", "order_date"], missing_keys="group")
+    return dedup.dedup_transactions(orders, "order_id", ["customer_id", "order_date"], "group", store)
 
 
 def dedup_by_day(orders: DataFrame) -> dedup.Deduplication:

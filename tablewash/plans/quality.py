@@ -31,17 +31,16 @@ BLOCKING_RULES = (
 
 def customer_violations(customers: DataFrame) -> DataFrame:
     """Count the defects of emails, phones and postal codes."""
-    email = text.normalized("email")
     under_review = F.col("postal_code") == shop.UNVERIFIED_POSTAL_CODE
     rules = {
-        "email_unnormalized": F.col("email") != email,
+        "email_unnormalized": text.is_unnormalized("email"),
         "email_alias": has_alias_email(),
         "phone_missing": text.is_null_or_empty("phone"),
         "phone_format": has_nonstandard_phone(),
         "postal_format": ~under_review & ~has_valid_postal_code(),
         "postal_review": under_review,
     }
-    return count_violations(customers, rules, unique=("email_surplus", [email]))
+    return count_violations(customers, rules, unique=("email_surplus", [text.normalized("email")]))
 
 
 def order_violations(orders: DataFrame, *, once_repaired: bool) -> DataFrame:
@@ -60,9 +59,12 @@ def order_violations(orders: DataFrame, *, once_repaired: bool) -> DataFrame:
     return count_violations(judged, rules, unique=("order_surplus", ["customer_id", "_date_text"]))
 
 
-def order_item_violations(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Count returns among the sales and lines without a product. Only counts per product meet the catalogue."""
-    counts = lines.groupBy("product_id", is_return().alias("returned")).count()
+def order_item_violations(lines: DataFrame, products: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count returns among the sales and lines without a product. Only counts per product meet the catalogue.
+
+    With ``weight`` a row stands for that many lines.
+    """
+    counts = lines.groupBy("product_id", is_return().alias("returned")).agg(F.sum(weight or F.lit(1)).alias("count"))
     rules = {"quantity_negative": F.col("returned"), "product_orphan": F.col("orphan")}
     return count_violations(mark_orphans(counts, products, "product_id", "orphan"), rules, weight="count")
 
@@ -81,12 +83,12 @@ def inventory_violations(inventory: DataFrame) -> DataFrame:
     return count_violations(inventory, rules)
 
 
-def raw_violations(raw: Delivery) -> DataFrame:
+def raw_violations(raw: Delivery, line_weight: str | None = None) -> DataFrame:
     """The counts of all five raw tables, by ``table_name``."""
     counts = {
         "customers": customer_violations(raw["raw_customers"]),
         "orders": order_violations(raw["raw_orders"], once_repaired=False),
-        "order_items": order_item_violations(raw["raw_order_items"], raw["raw_products"]),
+        "order_items": order_item_violations(raw["raw_order_items"], raw["raw_products"], line_weight),
         "products": product_violations(raw["raw_products"]),
         "inventory": inventory_violations(raw["raw_inventory"]),
     }
@@ -94,13 +96,18 @@ def raw_violations(raw: Delivery) -> DataFrame:
 
 
 def clean_violations(
-    customers: DataFrame, kept_orders: DataFrame, order_items: DataFrame, products: DataFrame, inventory: DataFrame
+    customers: DataFrame,
+    kept_orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    inventory: DataFrame,
+    line_weight: str | None = None,
 ) -> DataFrame:
     """The counts of all five clean tables, by ``table_name``. The kept orders still have their date text."""
     counts = {
         "customers": customer_violations(customers),
         "orders": order_violations(kept_orders, once_repaired=True),
-        "order_items": order_item_violations(order_items, products),
+        "order_items": order_item_violations(order_items, products, line_weight),
         "products": product_violations(products),
         "inventory": inventory_violations(inventory),
     }

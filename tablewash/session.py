@@ -1,6 +1,8 @@
-"""The Spark session that the jobs are tuned for, and a way to run their independent steps side by side."""
+"""The Spark session that the jobs are tuned for, their date, and a way to run independent steps side by side."""
 
 import contextlib
+import datetime
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -27,6 +29,9 @@ SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 8
 
+# A scheduler that repeats an earlier day's runs can name that day here, as YYYY-MM-DD.
+RUN_DATE_VARIABLE = "TABLEWASH_RUN_DATE"
+
 T = TypeVar("T")
 
 
@@ -39,6 +44,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def today(spark: SparkSession) -> datetime.date:
+    """The current day in the session's time zone."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
+def business_date(spark: SparkSession, run_date: datetime.date | None) -> datetime.date:
+    """The date of a run: the one given, else the one in ``RUN_DATE_VARIABLE``, else today."""
+    scheduled = os.environ.get(RUN_DATE_VARIABLE)
+    return run_date or (datetime.date.fromisoformat(scheduled) if scheduled else today(spark))
+
+
 @contextlib.contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session, and put back what it had afterwards."""

@@ -30,14 +30,18 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files whose header lists exactly the schema's columns. A row that does not fit fails the read."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
+    """Read files whose header lists exactly the schema's columns. A row that does not fit fails the read.
+
+    If fields may hold ``line_breaks``, a row's start can only be found from the start of its file, so each file
+    is read by one task and a large table has to come as many files. Otherwise a file is split among tasks.
+    """
     # Spark also reads every text equal to nullValue as null, so it gets a text that no file holds.
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    options = {"multiLine": line_breaks, "enforceSchema": False, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, declared: StructType, *, line_breaks: bool = True) -> DataFrame:
     """Read files by the names in their header: declared columns with their types, any others as text."""
-    header = spark.read.options(**_DIALECT, multiLine=True).csv(path).schema
-    return read_csv(spark, path, reading_schema(header, declared, path))
+    header = spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path).schema
+    return read_csv(spark, path, reading_schema(header, declared, path), line_breaks=line_breaks)

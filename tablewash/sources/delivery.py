@@ -1,42 +1,88 @@
 """Reading the tables that the shop delivers."""
 
+import copy
+from collections.abc import Mapping
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewash.functions.hashing import multiset_digest
 from tablewash.sources.csv import scan_csv
 from tablewash.sources.files import Folder
-from tablewash.sources.schemas import DELIVERED_TABLES, reading_schema
+from tablewash.sources.schemas import DELIVERED_TABLES, OPTIONAL_TABLES, reading_schema
+
 
+def scan_table(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", *, line_breaks: bool = True
+) -> DataFrame:
+    """Read a table with its declared types. Undeclared columns pass through, and a missing one is an error.
 
-def scan_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a table with its declared types. Undeclared columns pass through, and a missing one is an error."""
+    ``line_breaks`` concerns CSV alone; see ``read_csv``.
+    """
     if file_format == "csv":
-        return scan_csv(spark, path, schema)
+        return scan_csv(spark, path, schema, line_breaks=line_breaks)
     stored = spark.read.load(path, file_format).schema
     return spark.read.schema(reading_schema(stored, schema, path)).load(path, file_format)
 
 
 class Delivery:
-    """A folder of delivered tables, each opened when it is first asked for."""
+    """A folder of delivered tables, each opened when it is first asked for.
+
+    A helper table that the shop does not have yet is empty. ``elsewhere`` gives the folder of any table that
+    lies apart from the others.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        file_format: str = "parquet",
+        *,
+        elsewhere: Mapping[str, str] | None = None,
+        line_breaks: bool = True,
+    ):
         self.spark = spark
-        self._data_dir = data_dir
+        self._folders = dict.fromkeys(DELIVERED_TABLES, data_dir) | dict(elsewhere or {})
         self._file_format = file_format
+        self._line_breaks = line_breaks
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = scan_table(self.spark, self.path(name), DELIVERED_TABLES[name], self._file_format)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """This delivery with the given rows in place of some of its tables."""
+        changed = copy.copy(self)
+        changed._opened = self._opened | tables
+        return changed
+
+    def has(self, name: str) -> bool:
+        """Whether a table has been delivered."""
+        return Folder(self.spark, self.path(name)).exists("")
+
     def path(self, name: str) -> str:
         """Where a table lies, as a file or as a folder of files."""
-        return f"{self._data_dir}/{name}.{self._file_format}"
+        return f"{self._folders[name]}/{name}.{self._file_format}"
 
     def size(self, name: str) -> int:
         """The bytes that a table takes."""
-        return Folder(self.spark, self._data_dir).size(f"{name}.{self._file_format}")
+        return Folder(self.spark, self.path(name)).size("")
+
+    def fingerprint(self, *names: str) -> str:
+        """A digest of the paths, lengths and modification times of the tables' files. No file is opened."""
+        paths = [self.path(name) for name in names if name not in OPTIONAL_TABLES or self.has(name)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.hex(F.xxhash64(multiset_digest(["path", "length", "modificationTime"])))).first()[0]
+
+    def _open(self, name: str) -> DataFrame:
+        if name in OPTIONAL_TABLES and not self.has(name):
+            return empty_table(self.spark, name)
+        schema = DELIVERED_TABLES[name]
+        return scan_table(self.spark, self.path(name), schema, self._file_format, line_breaks=self._line_breaks)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +90,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Delivery(spark, data_dir)[name]
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A delivered table's columns without any row."""
+    return spark.createDataFrame([], DELIVERED_TABLES[name]).limit(0)
+
+
 def id_column(name: str) -> str:
     """The column that identifies the rows of a delivered table."""
     return DELIVERED_TABLES[name].names[0]

@@ -3,7 +3,7 @@
 import datetime
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from tablewash.sources.scratch import scratch_path
 Tables = Mapping[str, DataFrame]
 TableBuilder = Callable[[], DataFrame]
 
+# Where a table holds the files of an append that is under way. Readers pass over names that start with "_".
+_INCOMING = "_incoming"
+
 # Keeps a thread from reading back the view that another has just put in place of its own.
 _VIEW_LOCK = threading.Lock()
 
@@ -56,16 +59,18 @@ class OutputFolder:
         return self.publish_all({name: df})[name]
 
     def publish_all(
-        self, tables: Mapping[str, DataFrame | TableBuilder], verify: Callable[[Tables], None] | None = None
+        self,
+        tables: Mapping[str, DataFrame | TableBuilder],
+        verify: Callable[[Tables], None] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> Tables:
         """Publish tables that belong together: they are written side by side, and none appears before all are.
 
         A table that takes Spark jobs to prepare can be given as a function, so that those run side by side too.
         ``verify`` sees the tables as written; if it raises, the earlier ones stay in place.
         """
-        staging = f"_staging/{uuid.uuid4().hex}"
-        staged = {name: f"{staging}-{self._entry(name)}" for name in tables}
-        writes = (partial(self._write, table, staged[name]) for name, table in tables.items())
+        staged = {name: self._staging_entry(name) for name in tables}
+        writes = (partial(self._write, table, staged[name], partition_by) for name, table in tables.items())
         schemas = dict(zip(tables, concurrently(self._spark, *writes), strict=True))
         if verify:
             verify({name: self._load(staged[name], schemas[name]) for name in tables})
@@ -73,11 +78,31 @@ class OutputFolder:
             self._install(name, self.folder, staged[name])
         return {name: self.read(name, schemas[name]) for name in tables}
 
+    def open_for_appends(self, name: str, initial: TableBuilder) -> DataFrame:
+        """A table that jobs append to: created if it is absent, and with an interrupted append finished."""
+        self._finish_append(name)
+        return self.read(name) if self.has(name) else self.publish(name, initial())
+
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a published table. Its columns stay as they are; those that the rows lack are null."""
-        table = self.read(name)
-        rows = table.limit(0).unionByName(df, allowMissingColumns=True).select(*table.columns)
-        rows.write.save(self.folder / self._entry(name), self._file_format, mode="append")
+        """Add rows to a published table. Its columns stay as they are; those that the rows lack are null.
+
+        The rows are staged first, and the table is away under ``_appending`` while their files are moved in,
+        so a reader finds all of them or none.
+        """
+        table, staged = self.read(name), self._staging_entry(name)
+        self._write(table.limit(0).unionByName(df, allowMissingColumns=True).select(*table.columns), staged)
+        self.folder.move(staged, self.folder / f"{self._entry(name)}/{_INCOMING}")
+        self._finish_append(name)
+
+    def retire(self, name: str) -> None:
+        """Move a table to ``_replaced``, if it is published."""
+        if self.has(name):
+            now = datetime.datetime.now(datetime.UTC)
+            self.folder.move(self._entry(name), self.folder / f"_replaced/{now:%Y%m%dT%H%M%S.%f}-{self._entry(name)}")
+
+    def draft(self) -> "OutputFolder":
+        """A new folder under ``_staging``, for tables that build on each other before ``take_over`` publishes them."""
+        return OutputFolder(self._spark, self.folder / f"_staging/{uuid.uuid4().hex}", self._file_format)
 
     def take_over(self, name: str, source: "OutputFolder") -> None:
         """Publish a finished table of another folder by moving it here."""
@@ -86,25 +111,39 @@ class OutputFolder:
     def _entry(self, name: str) -> str:
         return f"{name}.{self._file_format}"
 
+    def _staging_entry(self, name: str) -> str:
+        return f"_staging/{uuid.uuid4().hex}-{self._entry(name)}"
+
     def _load(self, entry: str, schema: StructType | None) -> DataFrame:
         if self._file_format == "csv":
             return read_csv(self._spark, self.folder / entry, schema)
         return self._spark.read.load(self.folder / entry, self._file_format, schema)
 
-    def _write(self, table: DataFrame | TableBuilder, entry: str) -> StructType:
+    def _write(self, table: DataFrame | TableBuilder, entry: str, partition_by: Sequence[str] = ()) -> StructType:
         df = table if isinstance(table, DataFrame) else table()
         if self._file_format == "csv":
             export_csv(df, self.folder / entry)
         else:
-            df.write.save(self.folder / entry, self._file_format)
+            df.write.save(self.folder / entry, self._file_format, partitionBy=list(partition_by) or None)
         return df.schema
 
     def _install(self, name: str, source: Folder, source_entry: str) -> None:
-        entry = self._entry(name)
-        if self.has(name):
-            now = datetime.datetime.now(datetime.UTC)
-            self.folder.move(entry, self.folder / f"_replaced/{now:%Y%m%dT%H%M%S.%f}-{entry}")
-        source.move(source_entry, self.folder / entry)
+        self.retire(name)
+        source.move(source_entry, self.folder / self._entry(name))
+
+    def _finish_append(self, name: str) -> None:
+        """Take a table's incoming files in. Every step is one rename, and a repeat skips those that are done."""
+        entry, away = self._entry(name), f"_appending/{self._entry(name)}"
+        if self.folder.exists(f"{entry}/{_INCOMING}"):
+            self.folder.move(entry, self.folder / away)
+        incoming = Folder(self._spark, self.folder / f"{away}/{_INCOMING}")
+        if incoming.exists(""):
+            for file in incoming.names():
+                if not file.startswith("_"):
+                    incoming.move(file, self.folder / f"{away}/{file}")
+            incoming.move("", self.folder / self._staging_entry(name))
+        if self.folder.exists(away):
+            self.folder.move(away, self.folder / entry)
 
 
 class Steps:

@@ -86,6 +86,8 @@ DELIVERED_TABLES = RAW_TABLES | {
     "customer_signups": SIGNUPS,
     "order_csv_lines": _table(line_id=ID, file_name=TEXT, line_text=TEXT),
 }
+# The helper tables that a shop does not have before its first run.
+OPTIONAL_TABLES = ("city_mapping", "new_city_pairs", "earlier_returns")
 CLEAN_TABLES = {
     "customers": CUSTOMERS,
     "orders": _table(ORDERS, order_date=DATE),

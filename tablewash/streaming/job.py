@@ -1,16 +1,20 @@
 """What all streaming jobs share: reading a folder as a feed, ignoring redeliveries and restarting."""
 
 import abc
+import contextlib
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewash.session import configured
 from tablewash.sources.delivery import Delivery
+from tablewash.sources.files import Folder
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DELIVERED_TABLES
 from tablewash.sources.scratch import scratch_path
@@ -36,6 +40,9 @@ STATE_SETTINGS = {
 }
 _START_LOCK = threading.Lock()
 
+_CHECKPOINT = "_checkpoint"
+_WRITER = "_written_by"
+
 
 class StreamJob(abc.ABC):
     """Keeps tables in ``output_dir`` up to date with the Parquet files that arrive in an inbox folder.
@@ -64,7 +71,7 @@ class StreamJob(abc.ABC):
         """What the tables hold now."""
 
     def select(self, stream: DataFrame) -> DataFrame:
-        """The part of each row that ``process`` needs, its id included. The less, the smaller the state."""
+        """The part of each row that ``process`` needs. If redeliveries are ignored, its id comes first."""
         return stream
 
     def table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> RunningTable:
@@ -80,13 +87,13 @@ class StreamJob(abc.ABC):
         stream = self.select(reader.parquet(inbox))
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
         if self.ignores_redeliveries:
-            stream = first_arrivals(stream)
+            stream = first_arrivals(stream, stream.columns[0])
             settings |= {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._process_own).trigger(**trigger)
         # A query takes its own copy of the settings when it starts.
         with _START_LOCK, configured(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.output_dir}/_checkpoint")
+            return writer.start(checkpointLocation=f"{self.output_dir}/{_CHECKPOINT}")
 
     def catch_up(self, inbox: str, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, and stop."""
@@ -107,13 +114,37 @@ class StreamJob(abc.ABC):
             self.catch_up(inbox.folder.path, partitions)
         return self.result()
 
+    def _process_own(self, batch: DataFrame, batch_id: int) -> None:
+        """Process a batch, unless the tables were written under another checkpoint, whose batches it would replace."""
+        folder = Folder(self.spark, self.output_dir)
+        stream_id = folder.read_text(f"{_CHECKPOINT}/metadata")
+        if not folder.exists(_WRITER):
+            folder.write_text(_WRITER, stream_id)
+        elif folder.read_text(_WRITER) != stream_id:
+            raise FileExistsError(f"{self.output_dir} was written by another stream; was the checkpoint lost?")
+        # A stateful stream switches adaptive execution off, but the batch's own joins need it to split hot keys.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.process(batch, batch_id)
+
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives. Needs the update mode.
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row of a stream once, in the batch in which its id first arrives. The state holds the ids alone.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them before the
-    shuffle, and a row is new exactly when the first and the last batch that held it are the same.
+    All copies of a row would meet in one task, so the task that reads them first drops those it holds together.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-    return seen.filter("_new").drop("_new")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column].dictionary_encode("encode").indices.to_numpy()
+            yield batch.take(np.unique(ids, return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
+@contextlib.contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once for the few writes of a micro-batch, and leave nothing behind."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

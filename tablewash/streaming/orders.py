@@ -1,7 +1,7 @@
 """Streaming jobs over the feeds of orders and order lines."""
 
 import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from tablewash.operators.joins import lookup
 from tablewash.operators.quantiles import with_fences
 from tablewash.operators.reshape import stack
 from tablewash.plans import catalogue, order_items
-from tablewash.plans.conventions import RUN_DATE
-from tablewash.session import concurrently
+from tablewash.session import business_date, concurrently
 from tablewash.sources.output import Steps
 from tablewash.sources.schemas import ORDERS
-from tablewash.streaming.job import StreamJob
+from tablewash.streaming.job import StreamJob, cached
 
 
 class DedupOrders(StreamJob):
@@ -42,34 +41,42 @@ class DedupOrders(StreamJob):
 class RouteOrderItems(StreamJob):
     """Appends each line to ``order_items`` or, with a negative quantity, to ``returns``.
 
-    Unknown products are pointed at the placeholder. Repeated lines stay repeated.
+    Unknown products are pointed at the placeholder. Repeated lines stay repeated. The catalogue's ids are
+    stored once, and again only if a restart finds that its files have changed. Without a ``run_date``, each
+    batch is dated when it is processed.
     """
 
     feed = "raw_order_items"
     ignores_redeliveries = False
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date = RUN_DATE
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
     ):
         super().__init__(spark, data_dir, output_dir)
         self.run_date = run_date
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        attached = order_items.attach_to_catalogue(batch, self.delivery["raw_products"])
-        returned, sold = order_items.split_returns(attached)
-        returns = returned.withColumns(
-            {"quantity": order_items.returned_quantity(), "return_date": F.lit(self.run_date)}
-        )
-        concurrently(
-            self.spark,
-            partial(self.table("order_items").write, sold, batch_id),
-            partial(self.table("returns").write, returns, batch_id),
-        )
+        # Cutting the catalogue down to the batch's products spares it a shuffle, however large it is.
+        ordered = batch.select("product_id").distinct()
+        with cached(batch), cached(lookup(self._product_ids, ordered, "product_id", "left_semi")) as known:
+            returned, sold = order_items.split_returns(order_items.attach_to_known(batch, known))
+            return_date = F.lit(business_date(self.spark, self.run_date))
+            returns = returned.withColumns({"quantity": order_items.returned_quantity(), "return_date": return_date})
+            concurrently(
+                self.spark,
+                partial(self.table("order_items").write, sold, batch_id),
+                partial(self.table("returns").write, returns, batch_id),
+            )
 
     def result(self) -> DataFrame:
         routed = stack({name: self.table(name).read() for name in ("order_items", "returns")}, "destination")
         return routed.select("destination", "order_item_id", "order_id", "product_id", "quantity", "return_date")
 
+    @cached_property
+    def _product_ids(self) -> DataFrame:
+        version, ids = self.delivery.fingerprint("raw_products"), self.delivery["raw_products"].select("product_id")
+        return Steps(self.spark, self.output_dir).once(f"product_ids_{version}", ids.distinct)
+
 
 class PriceAlerts(StreamJob):
     """Keeps ``price_alerts``: per product, its lines sold below and above the fences of its category.
@@ -121,7 +128,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return DedupOrders(spark, data_dir).replay()
 
 
-def stream_route_order_items(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
+def stream_route_order_items(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
     """Replay the order lines as a stream, routing each to the sales or to the returns."""
     return RouteOrderItems(spark, data_dir, run_date=run_date).replay()
 

@@ -18,7 +18,8 @@ class RunningTable:
 
     Every 8th part also takes in the 7 before it, every 64th the 63 before it, and so on. Both the number of
     parts to read and the number of times a row is rewritten thus grow only with the logarithm of the number
-    of batches. ``batches_per_fold`` must stay the same for the life of a table.
+    of batches. Parts that were taken in move to ``_replaced``. ``batches_per_fold`` must stay the same for the
+    life of a table.
     """
 
     def __init__(
@@ -34,21 +35,29 @@ class RunningTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append or upsert the rows of a batch. Every batch has to be written, even an empty one."""
-        if self._parts.has(str(batch_id + 1)):
+        if self._last_batch() > batch_id:
             raise FileExistsError(f"{self._parts.folder.path} is ahead of batch {batch_id}; was the checkpoint lost?")
-        folded = self._read_parts(after=batch_id - self._span(batch_id), through=batch_id - 1)
+        # The batch before is complete and will not be replayed, so the parts that it took in are needed no more.
+        for superseded in self._folded_into(batch_id - 1) if batch_id else []:
+            self._parts.retire(superseded)
+        folded = map(self._parts.read, self._folded_into(batch_id))
         self._parts.publish(str(batch_id), self._merge(union_all([rows, *folded])))
 
     def read(self) -> DataFrame:
         """The table as of the last batch written."""
-        batch_ids = [int(name) for name in self._parts.names()]
-        if not batch_ids:
+        if (last := self._last_batch()) < 0:
             raise FileNotFoundError(f"no batch has been written to {self._parts.folder.path}")
-        return self._merge(union_all(self._read_parts(after=-1, through=max(batch_ids))))
+        return self._merge(union_all(map(self._parts.read, self._part_names(after=-1, through=last))))
 
-    def _read_parts(self, after: int, through: int) -> Iterator[DataFrame]:
+    def _last_batch(self) -> int:
+        return max(map(int, self._parts.names()), default=-1)
+
+    def _folded_into(self, batch_id: int) -> Iterator[str]:
+        return self._part_names(after=batch_id - self._span(batch_id), through=batch_id - 1)
+
+    def _part_names(self, after: int, through: int) -> Iterator[str]:
         while through > after:
-            yield self._parts.read(str(through))
+            yield str(through)
             through -= self._span(through)
 
     def _span(self, batch_id: int) -> int:

@@ -7,7 +7,7 @@ from tablewash.functions import text
 from tablewash.operators.dedup import first_id
 from tablewash.operators.inserts import split_rows
 from tablewash.plans import customers
-from tablewash.streaming.job import StreamJob
+from tablewash.streaming.job import StreamJob, cached
 
 
 class CleanSignups(StreamJob):
@@ -32,8 +32,8 @@ class DuplicateSignups(StreamJob):
 
     def select(self, stream: DataFrame) -> DataFrame:
         keyed = stream.select(
-            customers.usable_email().alias("email_key"),
             F.col("customer_id").alias("first_customer_id"),
+            customers.usable_email().alias("email_key"),
             F.col("signed_up_at").alias("first_signed_up_at"),
         )
         return keyed.filter(F.isnotnull("email_key"))
@@ -63,7 +63,7 @@ class SignupQuality(StreamJob):
     ignores_redeliveries = True
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timed, untimed = split_rows(batch.persist(), F.isnotnull("signed_up_at"))
+        timed, untimed = split_rows(batch, F.isnotnull("signed_up_at"))
         # date_trunc would take the shop's clock time through the session's time zone and its summer time.
         day = F.col("signed_up_at").cast("date").cast("timestamp_ntz")
         hour_start = day + F.make_dt_interval(hours=F.hour("signed_up_at"))
@@ -73,11 +73,9 @@ class SignupQuality(StreamJob):
             F.count_if(customers.usable_phone().isNull()).alias("n_phone_unusable"),
             F.count_if(~customers.has_valid_postal_code()).alias("n_postal_invalid"),
         )
-        try:
+        with cached(batch):
             self.table("hourly_quality", self._merge).write(counts, batch_id)
             self.table("untimed_quarantine").write(untimed, batch_id)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.table("hourly_quality", self._merge).read()

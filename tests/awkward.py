@@ -101,7 +101,7 @@ def awkward_tables(seed=1):
             copies=40,
             customer_id=customers[:90] + customers[:2] * 30 + dangling * 5,
             order_date=DATE_TEXTS,
-            order_status=[None, "Cancelled", "cancelled", "Cancelled ", "Delivered"],
+            order_status=[None, "Cancelled", "cancelled", "Cancelled ", "Processing"],
             payment_method=[*BLANKS, "Card", " Card"],
             shipping_cost=AMOUNTS,
             total_amount=AMOUNTS,

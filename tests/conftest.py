@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tablewash.session import build_session, configured
+from tablewash.session import RUN_DATE_VARIABLE, build_session, configured
 from tests import support
 from tests.awkward import awkward_tables
 
@@ -21,6 +21,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def delivery_day():
+    """Jobs that are given no date run on the day that their SQL statements assume."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, "2026-08-19")
+        yield
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a schema in DDL and rows."""

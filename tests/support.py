@@ -1,11 +1,14 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,6 +89,20 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextlib.contextmanager
+def watching_writes(notice):
+    """Calls ``notice`` with each DataFrame that is about to be written, in whichever thread."""
+    create = DataFrameWriter.__init__
+
+    def notice_and_create(writer, df):
+        notice(df)
+        create(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", notice_and_create)
+        yield
+
+
 def edit_distance(left, right):
     previous = list(range(len(right) + 1))
     for row, left_letter in enumerate(left, 1):

@@ -43,3 +43,10 @@ def test_cleaning_products_again_keeps_flags_and_adds_no_second_placeholder(spar
     )
     products = catalogue.repair_products(read_table(spark, data_dir, "raw_products"))
     assert_rows(products.select("product_id", "product_name", "needs_review"), [(-1, "Own", False), (1, None, True)])
+
+
+def test_a_key_that_is_offered_twice_is_inserted_once(frame):
+    columns = "id long, turn int"
+    offers = frame(columns, [(1, 1), (2, 3), (2, 2), (None, 4), (3, 5), (3, 5)])
+    merged = inserts.insert_if_absent(frame(columns, [(1, 0), (None, 0)]), offers, "id", order=["turn"])
+    assert_rows(merged, [(1, 0), (None, 0), (2, 2), (3, 5)])

@@ -54,3 +54,10 @@ def test_the_price_listing_is_written_in_order_across_its_files(spark, small_del
     positions = [position for part in parts for position in pq.read_table(part)["position"].to_pylist()]
     assert len(parts) > 1
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_running_totals_continue_across_bands(frame):
+    values = [(number, None if number % 3 else 1, number % 7) for number in range(200)]
+    summed = ranking.running_total(frame("id long, key int, n int", values), "n", ["key"], ["id"], "sum", band_rows=16)
+    expected = [(*row, sum(n for _, key, n in values[: row[0] + 1] if key == row[1])) for row in values]
+    assert rows(summed.orderBy("id")) == expected

@@ -1,18 +1,22 @@
 """The whole cleaning job: what it publishes, what it refuses, and how it restarts."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
 from tablewash.errors import DataQualityError
-from tablewash.jobs.shop_run import OUTPUTS, ShopRun, clean_shop
+from tablewash.jobs import incremental
+from tablewash.jobs.shop_run import OUTPUTS, ShopRun, clean_shop, first_shop_run
 from tablewash.plans import catalogue
+from tablewash.session import RUN_DATE_VARIABLE, today
 from tablewash.sources.output import OutputFolder
-from tablewash.sources.schemas import RAW_TABLES
-from tests.support import assert_as_stated, files, records, stored, write_delivery
+from tablewash.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
+from tests.support import assert_as_stated, assert_rows, files, records, rows, stored, write_delivery
 
 FIRST_DAY = date(2030, 1, 2)
+RETURNED_LINE = {"order_item_id": 8, "quantity": -2}
 
 
 def test_a_run_publishes_every_output_and_leaves_its_input_alone(spark, awkward_delivery, output_dir):
@@ -100,6 +104,52 @@ def test_a_restart_refuses_a_delivery_that_has_changed(spark, deliver, output_di
         ShopRun.resume(spark, output_dir).finish()
 
 
+def test_a_restart_refuses_a_change_that_keeps_the_size(spark, deliver, output_dir):
+    data_dir, changed_dir = (deliver(raw_inventory=[{"stock_quantity": units}]) for units in (5, 9))
+    stock, changed = (Path(folder, "raw_inventory.parquet") for folder in (data_dir, changed_dir))
+    ShopRun.start(spark, data_dir, output_dir, FIRST_DAY).write(["inventory"])
+    assert stock.stat().st_size == stock.write_bytes(changed.read_bytes())
+
+    with pytest.raises(DataQualityError, match="has changed"):
+        ShopRun.resume(spark, output_dir).finish()
+
+
+def test_the_five_raw_tables_are_enough_and_the_date_is_today(spark, deliver, output_dir, monkeypatch, configure):
+    data_dir = deliver(raw_customers=[{"customer_id": 1, "city": "ys"}], raw_order_items=[RETURNED_LINE])
+    for name in OPTIONAL_TABLES:
+        Path(data_dir, f"{name}.parquet").unlink()
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    configure({"spark.sql.session.timeZone": "Pacific/Kiritimati"})
+    started = datetime.now(ZoneInfo("Pacific/Kiritimati")).date()
+
+    clean_shop(spark, data_dir, output_dir)
+
+    (booked,) = stored(output_dir, "returns")
+    assert started <= booked["return_date"] <= datetime.now(ZoneInfo("Pacific/Kiritimati")).date()
+    assert [row["city"] for row in stored(output_dir, "customers")] == ["ys"]
+    assert rows(incremental.append_returns(spark, data_dir, run_date=FIRST_DAY)) == [(1, 8, 2, FIRST_DAY)]
+    assert rows(incremental.extend_city_mapping(spark, data_dir)) == []
+
+
+def test_a_first_run_builds_its_own_dictionary_and_is_dated_today(spark, deliver, output_dir):
+    data_dir = deliver(
+        raw_customers=records("customer_id email city", [(1, "a", "YS"), (2, "b", "ur")]),
+        raw_order_items=[RETURNED_LINE],
+        city_mapping=[{"variant": "ur", "canonical": "Ur"}],
+        new_city_pairs=records("entry_no variant canonical", [(1, "ys", None), (2, "ys", "Ys"), (3, "ys", "Is")]),
+    )
+    started = today(spark)
+
+    listed = first_shop_run(spark, data_dir, output_dir)
+
+    day = stored(output_dir, "returns")[0]["return_date"]
+    cities = [("city_mapping", "ys", "Ys"), ("customers", "1", "Ys"), ("customers", "2", "ur")]
+    assert started <= day <= today(spark)
+    assert_rows(listed, [*((*row, None, None) for row in cities), ("returns", "1", None, 8, day)])
+    assert [pair["entry_no"] for pair in stored(output_dir, "city_pair_quarantine")] == [1]
+    assert set(OutputFolder(spark, output_dir).names()) > set(OUTPUTS)
+
+
 def test_there_is_nothing_to_resume_in_a_new_folder(spark, output_dir):
     with pytest.raises(FileNotFoundError):
         ShopRun.resume(spark, output_dir)

@@ -1,3 +1,4 @@
+import itertools
 import random
 from datetime import date
 from decimal import Decimal
@@ -8,13 +9,14 @@ import pytest
 
 from tablewash.errors import DataQualityError, SchemaError
 from tablewash.jobs import exchange
-from tablewash.operators.verify import require_none, require_reliable_ids, require_same_rows
+from tablewash.operators.verify import Witness, require_none, require_reliable_ids
 from tablewash.sources.csv_lines import parse_csv_lines
 from tablewash.sources.delivery import Delivery, scan_table
+from tablewash.sources.files import Folder
 from tablewash.sources.output import OutputFolder, register_view
 from tablewash.sources.schemas import CLEAN_TABLES, INVENTORY, RAW_TABLES
 from tablewash.sources.scratch import materialize, shared_folder
-from tests.support import assert_as_stated, assert_rows, assert_same_table, rows
+from tests.support import assert_as_stated, assert_rows, assert_same_table, rows, stored
 
 
 def test_csv_loses_nothing(spark, frame, output_dir):
@@ -35,6 +37,19 @@ def test_csv_columns_are_found_by_name_and_undeclared_ones_pass_through(spark, t
     assert rows(scan_table(spark, str(path), INVENTORY, "csv")) == [(" A ", "", 7, None)]
 
 
+def test_one_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    locations = ["", '""', " A ", '"a,""b"""', "#ł\\"]
+    lines = [",".join(INVENTORY.names), *(f"{number},,{locations[number % 5]}" for number in range(5000)), ",,"]
+    (tmp_path / "raw_inventory.csv").write_text("\r\n".join(lines), encoding="utf-8")
+
+    whole, split = (Delivery(spark, str(tmp_path), "csv", line_breaks=flag)["raw_inventory"] for flag in (True, False))
+
+    assert (whole.rdd.getNumPartitions(), whole.count()) == (1, 5001)
+    assert split.rdd.getNumPartitions() > 4
+    assert_rows(split, rows(whole))
+
+
 def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     path = tmp_path / "stock.csv"
     path.write_text("product_id,stock_quantity,warehouse_location\n7,many,A\n")
@@ -115,9 +130,29 @@ def test_a_failed_verification_publishes_none_of_the_tables(spark, frame, output
     assert (output.names(), rows(output.read("old"))) == (["old"], [1])
 
 
+@pytest.mark.parametrize("renames_before_crash", range(6))
+def test_an_interrupted_append_shows_no_partial_rows(spark, output_dir, monkeypatch, renames_before_crash):
+    output, move, renames = OutputFolder(spark, output_dir), Folder.move, itertools.count()
+    output.publish("table", spark.range(1))
+
+    def move_or_crash(folder, name, target):
+        if next(renames) == renames_before_crash:
+            raise OSError("lost the file system")
+        move(folder, name, target)
+
+    monkeypatch.setattr(Folder, "move", move_or_crash)
+    with pytest.raises(OSError, match="lost"):
+        output.append("table", spark.range(1, 3, numPartitions=2))
+
+    assert not output.has("table") or stored(output_dir, "table") == [{"id": 0}]
+    assert_rows(output.open_for_appends("table", pytest.fail), [0, 1, 2] if renames_before_crash else [0])
+
+
 def test_tables_that_differ_in_one_null_are_told_apart(frame):
+    witness = Witness(frame("note string", ["a", ""]), "notes")
+    witness.require_same_rows(materialize(witness.rows, "notes"))
     with pytest.raises(DataQualityError, match="differs"):
-        require_same_rows(frame("note string", ["a", None]), frame("note string", ["a", ""]), "notes")
+        witness.require_same_rows(frame("note string", ["a", None]))
 
 
 def test_rows_are_told_apart_by_a_map_column_too(spark):

@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns that statement's rows, whatever the delivery."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark import inheritable_thread_target
 
 from tablewash.cli import find_jobs
 from tablewash.statements import statement, statement_names
-from tests.support import assert_as_stated, physical_plan
+from tests.support import assert_as_stated, physical_plan, watching_writes
 
 JOBS = find_jobs()
 STATED = sorted(JOBS.keys() & statement_names())
@@ -17,18 +18,25 @@ STATED = sorted(JOBS.keys() & statement_names())
 def results(request, spark, small_delivery, awkward_delivery, empty_delivery):
     """The selected jobs, running a few at a time: on small tables they mostly wait for each other's stages."""
     folders = {"small": small_delivery, "awkward": awkward_delivery, "empty": empty_delivery}
+    plans = defaultdict(list)
+
+    def note_plan(df):
+        plans[spark.sparkContext.getLocalProperty("case")].append(physical_plan(df))
 
     def run(name, delivery):
+        """The job's result, and the plans of that and of every table that the job writes on the way."""
+        spark.sparkContext.setLocalProperty("case", case := f"{name} {delivery}")
         df = JOBS[name](spark, folders[delivery])
-        return df.toArrow(), physical_plan(df), folders[delivery]
+        return df.toArrow(), "".join([physical_plan(df), *plans[case]]), folders[delivery]
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["delivery"]): pool.submit(inheritable_thread_target(spark)(run), **case)
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(note_plan):
+        yield {
+            (case["name"], case["delivery"]): pool.submit(inheritable_thread_target(spark)(run), **case)
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("delivery", ["small", "awkward", "empty"])
@@ -40,6 +48,7 @@ def test_job_returns_the_stated_rows(results, name, delivery):
     assert table.num_rows > 0 or delivery != "awkward"
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
+    assert "Join" in plan or name != "clean_orders"
 
 
 def test_every_statement_belongs_to_a_job_or_is_used_by_one():

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewash.sources.schemas import DELIVERED_TABLES
+from tablewash.sources.scratch import shared_folder
 from tablewash.streaming.orders import DedupOrders, PriceAlerts, RouteOrderItems
 from tablewash.streaming.running_table import RunningTable
 from tablewash.streaming.signups import DuplicateSignups, SignupQuality
-from tests.support import assert_rows, records, rows
+from tests.support import assert_rows, files, records, rows
 
 
 @pytest.fixture
@@ -70,6 +72,40 @@ def test_routing_keeps_repeated_lines_but_does_not_double_a_replayed_batch(spark
     assert_rows(routed, [("order_items", 7, 2), ("order_items", 7, 2), ("returns", -1, 3)])
 
 
+def test_routing_stores_the_catalogue_once_per_version_and_nothing_per_batch(spark, deliver, output_dir, receive):
+    old, new = (deliver(raw_products=[{"product_id": product}]) for product in (7, 8))
+    scratch = files(shared_folder(spark).removeprefix("file:"))
+
+    for line, data_dir in enumerate((old, old, new)):
+        receive(job := RouteOrderItems(spark, data_dir, output_dir), "order_item_id product_id", [(line, 8)])
+
+    assert_rows(job.result().select("order_item_id", "product_id"), [(0, -1), (1, -1), (2, 8)])
+    assert len(list(Path(output_dir).glob("product_ids_*"))) == 2
+    assert files(shared_folder(spark).removeprefix("file:")).keys() <= scratch.keys()
+
+
+def test_the_state_holds_ids_alone_and_batches_run_adaptively(spark, empty_delivery, output_dir, receive):
+    job, seen, adaptive = DedupOrders(spark, empty_delivery, output_dir), [], "spark.sql.adaptive.enabled"
+    job.process = lambda batch, _: seen.append((batch.count(), batch.sparkSession.conf.get(adaptive)))
+
+    receive(job, "order_id order_status", [(5, "Sent")] * 3 + [(6, "Sent")])
+
+    state = spark.read.load(f"{output_dir}/_checkpoint", "statestore")
+    assert_rows(state.select("key.*", F.to_json("value")), [(5, "{}"), (6, "{}")])
+    assert seen == [(2, "true")]
+
+
+def test_a_checkpoint_lost_after_the_first_batch_is_refused(spark, empty_delivery, output_dir, tmp_path, receive):
+    job = RouteOrderItems(spark, empty_delivery, output_dir)
+    receive(job, "order_item_id", [(1,)])
+    Path(output_dir, "_checkpoint").rename(tmp_path / "mislaid")
+
+    with pytest.raises(StreamingQueryException, match="written by another stream"):
+        receive(job, "order_item_id", [(2,)])
+
+    assert rows(job.result().select("order_item_id")) == [1]
+
+
 def test_an_earlier_signup_that_arrives_years_late_becomes_the_first(spark, empty_delivery, receive):
     job, early = DuplicateSignups(spark, empty_delivery), datetime(2020, 1, 1)
     columns = "customer_id email signed_up_at"
@@ -125,6 +161,7 @@ def test_a_running_table_folds_its_parts_without_changing_its_rows(spark, frame,
         assert rows(table.read()) == [(1, int("1" * (batch_id + 1)))]
 
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"3.parquet", "5.parquet", "6.parquet"}
+    assert len(list(Path(output_dir).glob("*.parquet"))) == 3
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_overwrite_earlier_batches(spark, frame, output_dir):

@@ -6,10 +6,10 @@ from datetime import date
 import pytest
 
 from tablewash.errors import DataQualityError
-from tablewash.jobs import audits, cleaning, duplicate_customers, duplicate_orders, exchange, incremental
+from tablewash.jobs import audits, cleaning, duplicate_customers, duplicate_orders, exchange, incremental, reports
 from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import CLEAN_TABLES
-from tests.support import assert_rows, files, rows, stored
+from tests.support import assert_rows, files, physical_plan, rows, stored, watching_writes
 
 
 def column(folder, table, name):
@@ -133,3 +133,30 @@ def test_signups_are_inserted_once_with_their_origin(spark, awkward_delivery, ou
     assert accounts == [expected[customer] for customer in sorted(expected)]
     assert {row.action for row in actions} == {"id_exists", "matched", "inserted", "batch_duplicate"}
     assert {row.action for row in repeated} == {"id_exists", "matched"}
+
+
+def test_no_id_map_appears_ahead_of_its_accounts(spark, awkward_delivery, output_dir, monkeypatch):
+    def crash(*_):
+        raise OSError("lost the file system")
+
+    monkeypatch.setattr(OutputFolder, "append", crash)
+    with pytest.raises(OSError, match="lost"):
+        incremental.merge_signups(spark, awkward_delivery, output_dir)
+    assert OutputFolder(spark, output_dir).names() == ["customer_accounts"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (audits.audit_shop, "raw_customers", 3),
+        (cleaning.clean_orders, "raw_orders", 1),
+        (exchange.export_clean_csv, "raw_orders", 1),
+        (reports.quality_report, "raw_order_items", 1),
+    ],
+)
+def test_a_large_table_is_not_read_over_and_over(spark, awkward_delivery, configure, job, table, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+    with watching_writes(lambda df: plans.append(physical_plan(df))):
+        job(spark, awkward_delivery)
+    assert "".join(plans).count(f"{awkward_delivery}/{table}.parquet") == scans
