@@ -21,6 +21,7 @@ from tablewash.operators.ranking import assign_ids
 from tablewash.sources.scratch import materialize
 
 _SIGNATURE_BITS = 48
+_LISTS_PER_BLOCK = 4
 _PAIR_SCHEMA = "node long, neighbour long, cosine double"
 _LIST_SCHEMA = f"{_PAIR_SCHEMA}, new boolean, rank int, floor double, crowded boolean"
 _BELOW_ANY_COSINE = -2.0
@@ -79,15 +80,17 @@ class NeighbourGraph:
     def descend(self) -> None:
         """Join neighbours of neighbours until a step gives no list a new link.
 
-        A neighbourhood too large for one block is dealt into several, differently in each step.
+        A block has room for several of the largest lists. Only the neighbourhood of a hub, which is in very many
+        lists, is dealt into more than one, differently in each step.
         """
+        block_size = _LISTS_PER_BLOCK * self._settings.max_neighbours
         both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("pivot", "node")
         while True:
             self._steps += 1
             members = self._lists.select(both_ways, "new").groupBy("pivot", "node").agg(F.min("new").alias("new"))
             members = lookup(members, self.crowded(), {"pivot": "node"}, "left_anti")
             pivots = members.groupBy("pivot").agg(
-                F.ceil(F.count("*") / (2 * self._settings.leaf_size)).alias("parts"), F.max("new").alias("changed")
+                F.ceil(F.count("*") / block_size).alias("parts"), F.max("new").alias("changed")
             )
             members = lookup(members, pivots.filter("changed"), "pivot", "inner")
             part = F.pmod(F.xxhash64("node", F.lit(self._steps)), "parts")
