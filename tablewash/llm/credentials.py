@@ -5,6 +5,8 @@ often that owner has copied it. So every candidate is hashed, and the hashes are
 repositories and owners over the whole corpus. The secrets themselves are never shuffled, stored or returned.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ EXAMPLE_REPOSITORIES = 10
 # Any other long token with a digit is a candidate too.
 _OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
 
+_VALUE_CHARACTERS = f"{string.ascii_letters}{string.digits}+/_.=-"
+
 # Bits of entropy per character that a live value has at least, and that make a token opaque.
 _LIVE_ENTROPY, _OPAQUE_ENTROPY = 2.5, 4.0
 
@@ -94,10 +98,14 @@ def _facts() -> dict[str, Column]:
 
 
 def _entropy(value: Column) -> Column:
-    """The Shannon entropy of a non-empty text's characters, in bits per character."""
+    """The Shannon entropy of a non-empty value, in bits per character, without taking a huge value apart."""
+
+    def bits_in(text: Column) -> Column:
+        def add(bits: Column, character: Column) -> Column:
+            share = 1 - F.length(F.replace(text, character)) / F.length(text)
+            return F.when(F.contains(text, character), bits - share * F.log2(share)).otherwise(bits)
 
-    def share(character: Column) -> Column:
-        return 1 - F.length(F.replace(value, character)) / F.length(value)
+        return F.aggregate(F.split(F.lit(_VALUE_CHARACTERS), ""), F.lit(0.0), add)
 
-    shares = F.transform(F.array_distinct(F.split(value, "")), share)
-    return F.aggregate(shares, F.lit(0.0), lambda bits, part: bits - part * F.log2(part))
+    # Passing through an array computes the value once instead of once per character.
+    return F.transform(F.array(value), bits_in)[0]

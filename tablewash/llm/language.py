@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.errors import DataQualityError
-from tablewash.llm.batches import batch_udf, offsets_of, running_total, unpack_bytes, valid_text
+from tablewash.llm.batches import batch_udf, offsets_of, pack_bytes, running_total, unpack_bytes, valid_text
 from tablewash.llm.documents import with_fields
 from tablewash.sources.scratch import materialize
 
@@ -69,60 +69,56 @@ class PieceTrie:
 class Lattice:
     """Every occurrence of a piece in some words, as an arc between two places, grouped by offset and length.
 
-    The arcs of a group touch different stretches, and the groups are ordered by offset, so a pass over the
-    lattice is one array operation per group.
+    The arcs of a group touch different words, and the groups are ordered by offset, so a pass over the lattice
+    is one array operation per group. No word may be longer than ``STRETCH_BYTES``.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = unpack_bytes(words)
-        self.word_bounds = running_total(-(-np.diff(offsets) // STRETCH_BYTES))
-        self.word_of = np.repeat(np.arange(len(words)), np.diff(self.word_bounds))
-        stretches = np.arange(len(self.word_of))
-        starts = offsets[self.word_of] + (stretches - self.word_bounds[self.word_of]) * STRETCH_BYTES
-        self.lengths = np.minimum(offsets[self.word_of + 1] - starts, STRETCH_BYTES)
-        self.first_places = starts + stretches
+        unfinished = np.arange(len(words))
+        self.lengths = np.diff(offsets)
+        self.first_places = offsets[:-1] + unfinished
         self.last_places = self.first_places + self.lengths
-        self.n_places = len(data) + len(stretches)
+        self.n_places = len(data) + len(words)
 
         self.arcs = []
         for offset in range(self.lengths.max(initial=0)):
-            stretches = stretches[self.lengths[stretches] > offset]
-            walking, nodes, end = stretches, np.zeros(len(stretches), np.int64), offset
+            unfinished = unfinished[self.lengths[unfinished] > offset]
+            walking, nodes, end = unfinished, np.zeros(len(unfinished), np.int64), offset
             while len(walking):
-                nodes = trie.follow(nodes, data[starts[walking] + end])
+                nodes = trie.follow(nodes, data[offsets[walking] + end])
                 end += 1
-                whole = np.flatnonzero((nodes > 0) & (trie.piece_at[nodes] >= 0))
+                whole = np.flatnonzero(trie.piece_at[nodes] >= 0)
                 self.arcs.append((offset, end, walking[whole], trie.piece_at[nodes[whole]]))
                 onward = np.flatnonzero((nodes > 0) & (self.lengths[walking] > end))
                 walking, nodes = walking[onward], nodes[onward]
 
     def forward(self, weights: Callable[[np.ndarray, np.ndarray], np.ndarray], *models: int) -> np.ndarray:
-        """For each place, the summed weight of all ways to it. ``weights`` takes stretches and their pieces."""
+        """For each place, the summed weight of all ways to it. ``weights`` takes the words and pieces of arcs."""
         sums = np.zeros((self.n_places, *models))
         sums[self.first_places] = 1
-        for offset, end, stretches, pieces in self.arcs:
-            origins = self.first_places[stretches]
-            arriving = sums.take(origins + offset, axis=0) * weights(stretches, pieces)
+        for offset, end, words, pieces in self.arcs:
+            origins = self.first_places[words]
+            arriving = sums.take(origins + offset, axis=0) * weights(words, pieces)
             sums[origins + end] = sums.take(origins + end, axis=0) + arriving
         return sums
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """A row for each word and a column for each language, from scaled probabilities by piece and language."""
         sums = self.forward(lambda _, pieces: weights.take(pieces, axis=0), weights.shape[1])
-        return _sum_runs(np.log(sums[self.last_places]) - _LOG_SCALE * self.lengths[:, None], self.word_bounds)
+        return np.log(sums[self.last_places]) - _LOG_SCALE * self.lengths[:, None]
 
     def expected_counts(self, weights: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each language is expected to use each piece, given each word's language and count."""
-        language_of = languages[self.word_of]
-        before = self.forward(lambda stretches, pieces: weights[pieces, language_of[stretches]])
+        before = self.forward(lambda words, pieces: weights[pieces, languages[words]])
         after, expected = np.zeros(self.n_places), np.zeros(weights.shape)
         after[self.last_places] = 1
-        shares = counts[self.word_of] / before[self.last_places]
-        for offset, end, stretches, pieces in reversed(self.arcs):
-            origins, cells = self.first_places[stretches], (pieces, language_of[stretches])
+        for offset, end, words, pieces in reversed(self.arcs):
+            origins, cells = self.first_places[words], (pieces, languages[words])
             onward = weights[cells] * after[origins + end]
             after[origins + offset] += onward
-            np.add.at(expected, cells, before[origins + offset] * onward * shares[stretches])
+            shares = before[origins + offset] * onward / before[self.last_places[words]]
+            np.add.at(expected, cells, shares * counts[words])
         return expected
 
 
@@ -143,8 +139,8 @@ class LanguageModel:
         per_word = np.empty((len(self.languages), len(numbered.dictionary)), np.float32)
         for part in _parts(numbered.dictionary, len(self.languages)):
             per_word[:, part] = Lattice(numbered.dictionary[part], self.trie).log_likelihoods(weights).T
-        occurrences, bounds = numbered.indices.to_numpy(), offsets_of(words)
-        return np.stack([_sum_runs(scores[occurrences], bounds) for scores in per_word], axis=1)
+        occurrences, firsts = numbered.indices.to_numpy(), offsets_of(words)[:-1]
+        return np.stack([np.add.reduceat(scores[occurrences], firsts, dtype=float) for scores in per_word], axis=1)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -182,7 +178,7 @@ def fit_languages(
     names, n_texts, shares = map(list, zip(*found, strict=True))
     numbered = spark.createDataFrame(pa.table({"name": names, "language": range(len(names)), "share": shares}))
     sample = labelled.join(F.broadcast(numbered), "name").filter(F.col("draw") <= F.col("share"))
-    words = sample.select("language", F.explode(batch_udf(spark, split_words, "array<string>")("text")).alias("word"))
+    words = sample.select("language", F.explode(batch_udf(spark, split_words, "array<binary>")("text")).alias("word"))
     words = materialize(words.groupBy("language", "word").count(), "words")
 
     probabilities = np.full((len(vocabulary), len(names)), 1 / len(vocabulary))
@@ -203,9 +199,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """The lower-cased words of each text, each with a space before it."""
+    """The lower-cased words of each text, each after a space and long ones in stretches. Empty text is one word."""
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts.cast(pa.string()))))
-    return pa.ListArray.from_arrays(words.offsets, pc.binary_join_element_wise("", words.values, " "))
+    data, offsets = unpack_bytes(pc.binary_join_element_wise("", words.values, " "))
+    n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
+    firsts = running_total(n_stretches)
+    starts = np.repeat(offsets[:-1] - firsts[:-1] * STRETCH_BYTES, n_stretches) + np.arange(firsts[-1]) * STRETCH_BYTES
+    stretches = pack_bytes(data, np.append(starts, len(data)))
+    return pa.ListArray.from_arrays(firsts[offsets_of(words)].astype(np.int32), stretches)
 
 
 def _expectation(words: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
@@ -237,8 +238,3 @@ def _parts(words: pa.Array, n_models: int) -> list[slice]:
     """Ranges of the words whose lattices fit in memory."""
     firsts = np.flatnonzero(np.diff(offsets_of(words)[:-1] * n_models // _LATTICE_CELLS, prepend=-1))
     return [slice(first, last) for first, last in zip(firsts, [*firsts[1:], len(words)], strict=False)]
-
-
-def _sum_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sums of the rows between consecutive bounds. No run may be empty."""
-    return np.add.reduceat(values, bounds[:-1], axis=0, dtype=np.float64)

@@ -13,7 +13,7 @@ not trained on. A document is judged by its most toxic stretch of windows, so le
 import itertools
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +42,7 @@ MIN_LIFT = 5
 _CALIBRATION_FOLDS = 4
 _TOKEN = re.compile(r"\w+")
 _STEM_SEED = 1
+_BYTES_PER_WORD = 16
 
 # Zstandard stores a block raw unless it shrinks by a margin. These bytes around each window earn that margin.
 _PADDING = bytes(16)
@@ -59,8 +60,7 @@ class Dictionaries:
         ordinary, toxic = (self._compressor(content).compress for content in (self.ordinary, self.toxic))
 
         def gains_of(codes: np.ndarray) -> np.ndarray:
-            data, step = codes.tobytes(), WINDOW_WORDS * 2 * codes.itemsize
-            windows = (_PADDING + data[start : start + step] + _PADDING for start in range(0, len(data), step))
+            windows = (_PADDING + window + _PADDING for window in _windows(codes.tobytes()))
             return np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], np.int64)
 
         return [gains_of(codes) for codes in spelled_texts]
@@ -221,7 +221,13 @@ def _dictionary_content(samples: list[bytes], all_terms: bytes) -> bytes:
     """All terms if they fit, and otherwise the segments of the samples that Zstandard's trainer values most."""
     if len(all_terms) <= DICTIONARY_BYTES:
         return all_terms
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
+    windows = [window for sample in samples for window in _windows(sample)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=64, d=8).as_bytes()
+
+
+def _windows(spelled: bytes) -> Iterator[bytes]:
+    step = WINDOW_WORDS * _BYTES_PER_WORD
+    return (spelled[start : start + step] for start in range(0, len(spelled), step))
 
 
 def _calibrate_windows(gains: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
