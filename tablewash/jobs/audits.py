@@ -26,7 +26,7 @@ from tablewash.plans.customers import (
 )
 from tablewash.plans.orders import needs_payment
 from tablewash.session import business_date, concurrently
-from tablewash.sources.delivery import Delivery, id_column, read_table
+from tablewash.sources.delivery import Delivery, Source, id_column, open_delivery, read_table
 from tablewash.sources.output import OutputFolder, Steps
 from tablewash.sources.schemas import DATE, KEYED_TABLES, MONEY, TEXT
 
@@ -50,42 +50,42 @@ AMOUNTS = {"raw_order_items": ["quantity", "unit_price_at_order"], "raw_products
 STOCK = {"raw_inventory": ["stock_quantity"]}
 
 
-def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_ids(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the ids that occur on more than one row of their table."""
-    raw = Delivery(spark, data_dir)
+    raw = open_delivery(spark, data_dir)
     repeated = {
         name: profile.duplicate_keys(raw[name], id_column(name)).toDF("row_id", "n_rows") for name in KEYED_TABLES
     }
     return stack(repeated, "table_name")
 
 
-def null_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the nulls in the columns that the shop needs filled."""
-    return _findings(Delivery(spark, data_dir), REQUIRED, audit.null_rows).drop("raw_value")
+    return _findings(open_delivery(spark, data_dir), REQUIRED, audit.null_rows).drop("raw_value")
 
 
-def missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_text(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List blank customer names, and cities and product descriptions that are null or blank.
 
     Null names are left to ``null_values``.
     """
-    raw = Delivery(spark, data_dir)
+    raw = open_delivery(spark, data_dir)
     findings = union_all([_findings(raw, NAMES, audit.blank_rows), _findings(raw, LABELS, audit.missing_rows)])
     return findings.withColumn("kind", F.when(F.isnull("raw_value"), "null").otherwise("blank")).drop("raw_value")
 
 
-def untrimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def untrimmed_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the texts that start or end with a space."""
-    return _findings(Delivery(spark, data_dir), TRIMMED, audit.untrimmed_rows)
+    return _findings(open_delivery(spark, data_dir), TRIMMED, audit.untrimmed_rows)
 
 
-def double_spaced_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_spaced_names(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the products with two adjacent spaces in their name."""
     names = select_columns(read_table(spark, data_dir, "raw_products"), ["product_id", "product_name"])
     return audit.double_space_rows(names, ["product_name"])
 
 
-def forbidden_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+def forbidden_characters(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List digits and foreign symbols in customer names and letters in phones, once per rule broken."""
     customers = read_table(spark, data_dir, "raw_customers")
     is_phone = F.col("column_name") == "phone"
@@ -98,7 +98,7 @@ def forbidden_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_violations(values, rules).select("customer_id", "column_name", "rule", "raw_value")
 
 
-def email_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_findings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the emails that are malformed, not normalized or marked as an alias, with a flag for each."""
     email = F.col("email")
     flagged = read_table(spark, data_dir, "raw_customers").select(
@@ -112,7 +112,7 @@ def email_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.filter("malformed OR has_upper OR unnormalized OR is_alias")
 
 
-def phone_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def phone_findings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show every phone beside its digits, flagging implausible lengths and formats other than the national."""
     phones = select_columns(read_table(spark, data_dir, "raw_customers"), ["customer_id", "phone"])
     flags = {
@@ -122,18 +122,18 @@ def phone_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.with_digits(phones, "phone", "digits").withColumns(flags)
 
 
-def invalid_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_postal_codes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the customers whose postal code, taken as written, lacks the national shape."""
     codes = select_columns(read_table(spark, data_dir, "raw_customers"), ["customer_id", "postal_code"])
     return audit.invalid_postal_codes(codes, ["postal_code"], shop.POSTAL_CODE_PATTERN)
 
 
-def non_iso_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_iso_dates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the registration and order dates that are not shaped YYYY-MM-DD."""
-    return _findings(Delivery(spark, data_dir), DATE_TEXTS, audit.non_iso_dates)
+    return _findings(open_delivery(spark, data_dir), DATE_TEXTS, audit.non_iso_dates)
 
 
-def sample_malformed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_malformed_dates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show the first twenty orders with a non-ISO date, and the first twenty that the date repair leaves."""
     order_dates = select_columns(read_table(spark, data_dir, "raw_orders"), ["order_id", "order_date"])
     malformed = ~dates.has_layout("order_date", dates.ISO)
@@ -148,7 +148,7 @@ def sample_malformed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(samples, "stage")
 
 
-def sentinel_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentinel_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the phones and postal codes that the repair turns into placeholders, to be collected again."""
     sentinels = {"phone": shop.UNKNOWN_PHONE, "postal_code": shop.UNVERIFIED_POSTAL_CODE}
     customers = read_table(spark, data_dir, "raw_customers").withColumn("raw", F.struct(*sentinels))
@@ -164,17 +164,17 @@ def sentinel_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def below_bound_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_bound_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List quantities, prices and costs of zero or less, and stock below zero."""
-    raw = Delivery(spark, data_dir)
+    raw = open_delivery(spark, data_dir)
     not_positive = partial(audit.below_bound_rows, bound=0, inclusive=True)
     negative = partial(audit.below_bound_rows, bound=0, inclusive=False)
     return union_all([_findings(raw, AMOUNTS, not_positive, MONEY), _findings(raw, STOCK, negative, MONEY)])
 
 
-def implausible_dates(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
+def implausible_dates(spark: SparkSession, data_dir: Source, run_date: datetime.date | None = None) -> DataFrame:
     """List births before 1900, and product launches before 1990 or after the run date."""
-    raw = Delivery(spark, data_dir)
+    raw = open_delivery(spark, data_dir)
 
     def outside(table: str, column: str, earliest: datetime.date, latest: datetime.date | None) -> DataFrame:
         check = partial(audit.implausible_dates, earliest=earliest, latest=latest)
@@ -186,59 +186,59 @@ def implausible_dates(spark: SparkSession, data_dir: str, run_date: datetime.dat
     return union_all([births, launches])
 
 
-def underage_customers(spark: SparkSession, data_dir: str, run_date: datetime.date | None = None) -> DataFrame:
+def underage_customers(spark: SparkSession, data_dir: Source, run_date: datetime.date | None = None) -> DataFrame:
     """List the customers who are not yet eighteen on the run date."""
     customers = read_table(spark, data_dir, "raw_customers")
     return audit.underage_rows(customers, "birth_date", shop.ADULT_AGE, business_date(spark, run_date))
 
 
-def loyalty_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_without_email(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the loyalty members who have no email to be reached at."""
     return audit.required_when(read_table(spark, data_dir, "raw_customers"), "email", F.col("loyalty_member"))
 
 
-def orders_without_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_without_payment(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the orders that lack a payment method although they were not cancelled."""
     orders = read_table(spark, data_dir, "raw_orders")
     return blank_to_null(audit.required_when(orders, "payment_method", needs_payment()), "payment_method")
 
 
-def registered_before_birth(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_before_birth(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the customers whose ISO registration date lies before their birth."""
     customers = read_table(spark, data_dir, "raw_customers")
     early = audit.date_order_violations(customers, "birth_date", "registration_date")
     return select_columns(early, ["customer_id", "registration_date", "birth_date"])
 
 
-def unexplained_zero_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexplained_zero_prices(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the order lines priced at zero without a full discount."""
     lines = read_table(spark, data_dir, "raw_order_items")
     return audit.unexplained_zero_prices(lines, "unit_price_at_order", "discount_pct")
 
 
-def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_order_items(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the order lines whose product is null or missing from the catalogue."""
-    raw = Delivery(spark, data_dir)
+    raw = open_delivery(spark, data_dir)
     return integrity.orphan_rows(raw["raw_order_items"], raw["raw_products"], "product_id")
 
 
 def audit_shop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: datetime.date | None = None
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, run_date: datetime.date | None = None
 ) -> DataFrame:
     """Run every row audit, write each one's findings under its name and count them.
 
     Findings do not fail the job, and they replace those of an earlier run. One pass over each table sets aside
     the rows that break any rule, and most audits read only those.
     """
-    raw, run_date, suspects = Delivery(spark, data_dir), business_date(spark, run_date), Steps(spark)
+    raw, run_date, suspects = open_delivery(spark, data_dir), business_date(spark, run_date), Steps(spark)
     rules = _row_rules(run_date)
 
     def set_aside(table: str) -> DataFrame:
         return suspects.once(table, lambda: raw[table].filter(reduce(operator.or_, rules[table])))
 
-    def among_suspects(find: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        concurrently(spark, *(partial(set_aside, table) for table in rules))
-        return find(spark, suspects.tables.folder.path)
+    def among_suspects(find: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
+        tables = concurrently(spark, *(partial(set_aside, table) for table in rules))
+        return find(spark, raw.with_tables(**dict(zip(rules, tables, strict=True))))
 
     # These compare rows with each other or, as most phones are written freely, would make most rows suspect.
     of_whole_tables = {
@@ -263,7 +263,7 @@ def audit_shop(
         "registered_before_birth": registered_before_birth,
         "unexplained_zero_prices": unexplained_zero_prices,
     }
-    findings = {name: partial(find, spark, data_dir) for name, find in of_whole_tables.items()}
+    findings = {name: partial(find, spark, raw) for name, find in of_whole_tables.items()}
     findings |= {name: partial(among_suspects, find) for name, find in of_single_rows.items()}
     stored = OutputFolder(spark, output_dir).publish_all(findings)
     return stack({name: rows.agg(F.count("*").alias("n_findings")) for name, rows in stored.items()}, "audit_name")
@@ -304,7 +304,7 @@ def _row_rules(run_date: datetime.date) -> dict[str, list[Column]]:
     return rules
 
 
-def _flagged_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flagged_phones(spark: SparkSession, data_dir: Source) -> DataFrame:
     return phone_findings(spark, data_dir).filter("bad_length OR nonstandard")
 
 

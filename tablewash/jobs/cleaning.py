@@ -49,10 +49,10 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "removed_orders": cleaning.removed_orders(),
     }
 
-    def verify(_: Tables) -> None:
+    def verify() -> None:
         quality.require_clean(quality.order_violations(kept, once_repaired=False))
 
-    return OutputFolder(spark, output_dir).publish_all(tables, verify)["orders"]
+    return OutputFolder(spark, output_dir).publish_all(tables, meanwhile=[verify])["orders"]
 
 
 def clean_order_items(
@@ -62,7 +62,7 @@ def clean_order_items(
 
     Writes ``order_items`` and ``returns``, once every line is verified to have a product.
     """
-    cleaning = Cleaning.of_lines(Delivery(spark, data_dir))
+    cleaning = Cleaning.with_narrow_orders(Delivery(spark, data_dir))
     tables = {"order_items": cleaning.order_items, "returns": partial(cleaning.returns, business_date(spark, run_date))}
 
     def verify(written: Tables) -> None:
@@ -79,7 +79,7 @@ def split_returns(
     Writes ``returns`` and the remaining ``sold_lines``. Lines of duplicate orders are in neither.
     ``append_returns`` continues an existing table instead.
     """
-    cleaning = Cleaning.of_lines(Delivery(spark, data_dir))
+    cleaning = Cleaning.with_narrow_orders(Delivery(spark, data_dir))
     tables = {
         "returns": partial(cleaning.returns, business_date(spark, run_date)),
         "sold_lines": lambda: order_items.split_returns(cleaning.kept_lines())[1],

@@ -1,6 +1,7 @@
 """What the cleaning job changes, what it removes and what it leaves for people to decide."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tablewash.operators.reshape import changed_cells, label_violations, stack,
 from tablewash.plans import catalogue, customers, order_items, orders, quality
 from tablewash.plans import conventions as shop
 from tablewash.plans.cleaning import Cleaning
+from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery, id_column
 from tablewash.sources.output import OutputFolder, Tables
 from tablewash.sources.scratch import materialize
@@ -26,18 +28,37 @@ LINKS = {
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``quality_report``: the rows that break each cleaning rule before and after cleaning."""
-    cleaning = Cleaning(Delivery(spark, data_dir))
-    # All rules for lines, raw or clean, can be judged on these few counts, so the lines are read once.
-    lines = lookup(cleaning.raw["raw_order_items"], cleaning.removed_orders(), {"order_id": "old_id"})
-    kinds = lines.groupBy("product_id", F.signum("quantity").alias("quantity"), F.isnull("new_id").alias("kept"))
-    counts = materialize(kinds.count(), "line_counts")
-    _, sold = order_items.split_returns(counts.filter("kept"))
-    clean_counts = order_items.attach_to_known(sold, cleaning.raw["raw_products"].select("product_id").distinct())
-
-    before = quality.raw_violations(cleaning.raw.with_tables(raw_order_items=counts), line_weight="count")
-    clean = (cleaning.accounts(), cleaning.kept_orders(), clean_counts, cleaning.products(), cleaning.inventory())
-    report = quality.quality_report(before, quality.clean_violations(*clean, line_weight="count"))
-    return OutputFolder(spark, output_dir).publish("quality_report", report)
+    raw = Delivery(spark, data_dir)
+    cleaning = Cleaning.with_narrow_orders(raw, "payment_method")
+
+    def of_orders() -> list[DataFrame]:
+        before = quality.order_violations(raw["raw_orders"], once_repaired=False)
+        return [before, quality.order_violations(cleaning.kept_orders(), once_repaired=True)]
+
+    def of_lines() -> list[DataFrame]:
+        """All rules for lines, raw or clean, can be judged on a few counts, so the lines are read once."""
+        lines = lookup(raw["raw_order_items"], cleaning.removed_orders(), {"order_id": "old_id"})
+        kinds = lines.groupBy("product_id", F.signum("quantity").alias("quantity"), F.isnull("new_id").alias("kept"))
+        counts, products = materialize(kinds.count(), "line_counts"), raw["raw_products"]
+        _, sold = order_items.split_returns(counts.filter("kept"))
+        clean_counts = order_items.attach_to_known(sold, products.select("product_id").distinct())
+        versions = ((counts, products), (clean_counts, cleaning.products()))
+        return [quality.order_item_violations(*version, weight="count") for version in versions]
+
+    counters = {
+        "customers": lambda: map(quality.customer_violations, (raw["raw_customers"], cleaning.accounts())),
+        "orders": of_orders,
+        "order_items": of_lines,
+        "products": lambda: map(quality.product_violations, (raw["raw_products"], cleaning.products())),
+        "inventory": lambda: map(quality.inventory_violations, (raw["raw_inventory"], cleaning.inventory())),
+    }
+
+    def compare(table: str) -> DataFrame:
+        before, after = (stack({table: counts}, "table_name") for counts in counters[table]())
+        return materialize(quality.quality_report(before, after), "violations")
+
+    report = union_all(concurrently(spark, *(partial(compare, table) for table in counters)))
+    return OutputFolder(spark, output_dir).publish("quality_report", report.coalesce(1))
 
 
 def broken_links_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def publish_sales_table(spark: SparkSession, data_dir: str, output_dir: str | No
 
     # Rebalancing gives each month a few large files, and still splits a large month among tasks.
     tables = {"sales": sales.hint("rebalance", "order_month")}
-    return OutputFolder(spark, output_dir).publish_all(tables, verify, ["order_month"])["sales"].select(*sales.columns)
+    published = OutputFolder(spark, output_dir).publish_all(tables, verify, partition_by=["order_month"])
+    return published["sales"].select(*sales.columns)
 
 
 def allocate_stock_to_orders(spark: SparkSession, data_dir: str, open_status: str = shop.OPEN_STATUS) -> DataFrame:

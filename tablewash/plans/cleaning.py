@@ -30,9 +30,10 @@ class Cleaning:
         self._steps = steps or Steps(raw.spark)
 
     @classmethod
-    def of_lines(cls, raw: Delivery) -> Self:
-        """For jobs that need the clean lines but no orders: of those, only what decides a duplicate is read."""
-        return cls(raw.with_tables(raw_orders=raw["raw_orders"].select("order_id", "customer_id", "order_date")))
+    def with_narrow_orders(cls, raw: Delivery, *columns: str) -> Self:
+        """For jobs that publish no orders: of those, only these columns and what decides a duplicate are read."""
+        narrow = raw["raw_orders"].select("order_id", "customer_id", "order_date", *columns)
+        return cls(raw.with_tables(raw_orders=narrow))
 
     def merges(self) -> DataFrame:
         """The accounts that are removed; see ``customers.find_merges``."""

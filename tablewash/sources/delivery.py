@@ -85,9 +85,18 @@ class Delivery:
         return scan_table(self.spark, self.path(name), schema, self._file_format, line_breaks=self._line_breaks)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+# A delivery's folder, or the delivery itself where several jobs share the tables that it has opened.
+Source = str | Delivery
+
+
+def open_delivery(spark: SparkSession, data_dir: Source) -> Delivery:
+    """The delivery that a job was given."""
+    return data_dir if isinstance(data_dir, Delivery) else Delivery(spark, data_dir)
+
+
+def read_table(spark: SparkSession, data_dir: Source, name: str) -> DataFrame:
     """One table of the delivery in ``data_dir``."""
-    return Delivery(spark, data_dir)[name]
+    return open_delivery(spark, data_dir)[name]
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -62,16 +62,19 @@ class OutputFolder:
         self,
         tables: Mapping[str, DataFrame | TableBuilder],
         verify: Callable[[Tables], None] | None = None,
+        *,
+        meanwhile: Sequence[Callable[[], None]] = (),
         partition_by: Sequence[str] = (),
     ) -> Tables:
         """Publish tables that belong together: they are written side by side, and none appears before all are.
 
         A table that takes Spark jobs to prepare can be given as a function, so that those run side by side too.
-        ``verify`` sees the tables as written; if it raises, the earlier ones stay in place.
+        ``verify`` sees the tables as written; if it raises, the earlier ones stay in place. Checks that do not
+        need the written tables can run ``meanwhile``, to the same effect.
         """
         staged = {name: self._staging_entry(name) for name in tables}
         writes = (partial(self._write, table, staged[name], partition_by) for name, table in tables.items())
-        schemas = dict(zip(tables, concurrently(self._spark, *writes), strict=True))
+        schemas = dict(zip(tables, concurrently(self._spark, *writes, *meanwhile), strict=False))
         if verify:
             verify({name: self._load(staged[name], schemas[name]) for name in tables})
         for name in tables:
