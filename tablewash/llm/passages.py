@@ -2,9 +2,9 @@
 
 Nearly all windows of a corpus occur once, and grouping them would shuffle many times the text. A first pass
 therefore counts them in a count-min sketch, at about three bytes each. A second pass groups only those that the
-sketch estimates as repeated, by a 128-bit BLAKE2 digest of their words, which clears its false alarms.
+sketch estimates as repeated, by 128 bits of the SHA-256 of their words, which clears its false alarms.
 
-The corpus is dealt into blocks once, and all passes read those same blocks.
+The corpus is dealt into blocks by content, and all passes read that one shuffle.
 """
 
 import hashlib
@@ -12,19 +12,21 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.batches import running_total, text_bytes
+from tablewash.llm.batches import pack_bytes, running_total, text_bytes, unpack_bytes
 from tablewash.llm.count_min import ANSWER_SCHEMA, SKETCH_SCHEMA, ShardedSketch
-from tablewash.sources.scratch import materialize
+from tablewash.llm.documents import document_key, repeat_rows
 
 WINDOW_WORDS = 50
 
 # About how much text a task holds at a time.
 BLOCK_BYTES = 4 << 20
+_BYTES_PER_ROW = 16
 
 # With a counter in each row for every byte of prose, about one in a hundred single windows looks repeated.
 SKETCH_DEPTH = 2
@@ -33,8 +35,11 @@ COUNTERS_PER_BYTE = 1.0
 # Any odd number will do as the base of the rolling hash; this is the 64-bit FNV prime.
 _ROLLING_BASE = 0x100000001B3
 
-_CLAIM_SCHEMA = "high long, low long, id long, block long, start int"
-_RESULT_SCHEMA = "id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+_START = np.dtype("<i4")
+_CLAIM_SCHEMA = "high long, low long, id long, block long, starts binary"
+_RESULT_SCHEMA = (
+    "id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept binary, copies long"
+)
 _RESULT = pa.schema(
     {
         "id": pa.int64(),
@@ -63,38 +68,50 @@ def remove_repeated_passages(
     result. ``block_bytes`` and ``counters_per_byte`` affect only the cost.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text_bytes(text_column).alias("text"))
-    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + 16})
-    corpus = materialize(rows, "corpus")
-    total_bytes = corpus.agg(F.sum("bytes")).first()[0] or 0
+    corpus, total_bytes = _with_copies(rows, block_bytes)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(partitions, math.ceil(total_bytes / block_bytes))
     sketch = ShardedSketch.of_size(SKETCH_DEPTH, math.ceil(total_bytes * counters_per_byte), partitions)
 
     def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64("row"), F.lit(n_blocks))
-        return corpus.select(block.alias("block"), "row", "id", "text").groupBy("block")
+        block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
+        return corpus.select(block.alias("block"), "id", "text", "copies").groupBy("block")
 
     pieces = blocks().applyInArrow(lambda block: _sketch(_Block(block, window), sketch), SKETCH_SCHEMA)
     answers = pieces.groupBy("slab").applyInArrow(lambda slab: sketch.merge(slab), ANSWER_SCHEMA)
     answered = blocks().cogroup(answers.groupBy("block"))
     claims = answered.applyInArrow(lambda block, own: _claim(_Block(block, window), sketch, own), _CLAIM_SCHEMA)
     judged = claims.withColumn("owner", F.min("id").over(Window.partitionBy("high", "low")))
-    lost = judged.filter(F.isnull("high") | (F.col("owner") < F.col("id"))).select("block", "start")
+    lost = judged.filter(F.isnull("high") | (F.col("owner") < F.col("id"))).select("block", "starts")
     losing = blocks().cogroup(lost.groupBy("block"))
-    cut = losing.applyInArrow(lambda block, own: _cut(_Block(block, window), own["start"].to_numpy()), _RESULT_SCHEMA)
-    return cut.select(
+    cut = losing.applyInArrow(lambda block, own: _cut(_Block(block, window), own), _RESULT_SCHEMA)
+    return repeat_rows(cut, "copies", "copy").select(
         F.col("id").alias(id_column), "n_words", "n_removed", "removed", F.col("kept").cast("string").alias("kept_text")
     )
 
 
+def _with_copies(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the ``copies`` that each stands for, and their bytes.
+
+    The repeats of a row fall into one block. If those of any row would overfill it, all repeats are collapsed,
+    which costs another shuffle.
+    """
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    documents = rows.groupBy(document_key("id", "text")).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, distinct, repeated = documents.agg(F.sum("all"), F.sum("one"), F.max(F.col("all") - F.col("one"))).first()
+    if total and repeated > block_bytes:
+        return rows.groupBy("id", "text").agg(F.count("*").alias("copies")), distinct
+    return rows.withColumn("copies", F.lit(1).cast("long")), total or 0
+
+
 class _Block:
     """The words of a block's rows one after the other, in the same order in every pass."""
 
     def __init__(self, rows: pa.Table, window: int):
-        rows = rows.sort_by("row")
+        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         texts = [text.split() for text in rows["text"].to_pylist()]
         self.number, self.window = rows["block"][0].as_py(), window
-        self.ids = rows["id"]
+        self.ids, self.copies = rows["id"], rows["copies"]
         self.words = list(itertools.chain.from_iterable(texts))
         self.bounds = running_total([len(words) for words in texts])
 
@@ -114,8 +131,8 @@ class _Block:
         line = b" ".join([b"", *self.words, b""])
         gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
         spans = zip(gaps[starts].tolist(), gaps[starts + self.window].tolist(), strict=True)
-        digests = b"".join([hashlib.blake2b(line[first:last], digest_size=16).digest() for first, last in spans])
-        return np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        digests = b"".join([hashlib.sha256(line[first:last]).digest() for first, last in spans])
+        return np.frombuffer(digests, "<i8").reshape(-1, 4)[:, :2].T
 
     def ids_at(self, starts: np.ndarray) -> np.ndarray:
         """The id of the row that holds each word, with null as the largest."""
@@ -124,35 +141,43 @@ class _Block:
 
 
 def _sketch(block: _Block, sketch: ShardedSketch) -> pa.Table:
-    return sketch.sketch(block.number, block.windows()[1])
+    """A window counts once per row, because a text that only repeats itself loses nothing."""
+    starts, hashes = block.windows()
+    by_row = np.split(hashes, np.searchsorted(starts, block.bounds[1:-1]))
+    return sketch.sketch(block.number, np.concatenate([pd.unique(own) for own in by_row]))
 
 
 def _claim(block: _Block, sketch: ShardedSketch, answers: pa.Table) -> pa.Table:
-    """The block's windows that may be repeated, each with its digest as ``high`` and ``low``.
+    """One row per digest, ``high`` and ``low``, that may be repeated: the smallest ``id`` and its ``starts``.
 
-    Only the block's smallest id claims a digest, so a passage that is everywhere makes no hot key. The other
-    windows are lost already: they have no ``high``, and a ``low`` that spreads them over the tasks in runs.
+    A passage that is everywhere thus makes no hot key. The windows of the block's larger ids are lost already,
+    and make up one last row that has no ``high``.
     """
     starts, hashes = block.windows()
     starts = starts[sketch.estimated_repeated(hashes, answers)]
-    high, low = block.digests(starts)
-    claims = pa.table({"high": high, "low": low, "id": block.ids_at(starts), "start": starts})
-    owners = claims.group_by(["high", "low"], use_threads=False).aggregate([("id", "min")])
-    claims = claims.join(owners, ["high", "low"], use_threads=False).sort_by("start")
-    ids = claims["id"].to_numpy()
-    lost = claims["id_min"].to_numpy() < ids
-    return pa.table(
+    columns = np.stack([starts, block.ids_at(starts), *block.digests(starts)])
+    starts, ids, low, high = columns[:, np.lexsort(columns[1:])]
+    first = np.ones(len(starts), bool)
+    first[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
+    claimed = ids == ids[first][np.cumsum(first) - 1]
+
+    places = np.concatenate([starts[claimed], starts[~claimed]]).astype(_START)
+    bounds = np.append(np.flatnonzero(first[claimed]), [np.count_nonzero(claimed), len(places)])
+    claims = pa.table(
         {
-            "high": pa.array(high, mask=lost),
-            "low": np.where(lost, block.number << 32 | starts >> 8, low),
-            "id": ids,
-            "block": np.full(len(starts), block.number),
-            "start": starts.astype(np.int32),
+            "high": pa.concat_arrays([pa.array(high[first]), pa.nulls(1, pa.int64())]),
+            "low": np.append(low[first], block.number),
+            "id": np.append(ids[first], 0),
+            "block": np.full(len(bounds) - 1, block.number),
+            "starts": pack_bytes(places.view(np.uint8), bounds * _START.itemsize),
         }
     )
+    # In the order of the text, ids and starts change little from row to row, and the shuffle compresses them.
+    return claims.take(np.argsort(np.append(starts[first], len(block.words))))
 
 
-def _cut(block: _Block, lost: np.ndarray) -> pa.Table:
+def _cut(block: _Block, lost_claims: pa.Table) -> pa.Table:
+    lost = unpack_bytes(lost_claims["starts"].combine_chunks())[0].view(_START)
     opened, closed = (np.bincount(places, minlength=len(block.words) + 1) for places in (lost, lost + block.window))
     covered = np.cumsum(opened - closed) > 0
     results = []
@@ -164,4 +189,4 @@ def _cut(block: _Block, lost: np.ndarray) -> pa.Table:
             words = itertools.compress(words, (~removed).tolist())
         values = (doc_id, last - first, n_removed, [tuple(pair) for pair in ranges], b" ".join(words))
         results.append(dict(zip(_RESULT.names, values, strict=True)))
-    return pa.Table.from_pylist(results, _RESULT)
+    return pa.Table.from_pylist(results, _RESULT).append_column("copies", block.copies)

@@ -4,9 +4,10 @@ import pyarrow.compute as pc
 import pytest
 
 from tablewash.llm.count_min import ShardedSketch
+from tablewash.llm.documents import read_corpus_table
 from tablewash.llm.passages import remove_repeated_passages
-from tests.llm.corpora import awkward_texts, prose
-from tests.support import assert_rows
+from tests.llm.corpora import awkward_texts, prose, write_corpus
+from tests.support import assert_rows, physical_plan
 
 
 def by_brute_force(texts, window):
@@ -33,6 +34,18 @@ def test_the_result_matches_brute_force_even_with_a_saturated_sketch(corpus, win
     assert_rows(cut.drop("removed"), by_brute_force(texts, window))
 
 
+def test_a_row_whose_repeats_would_overfill_a_block_is_handled_once(corpus):
+    texts = [(1, prose(1, 60)), *[(2, prose(1, 70))] * 500, *[(None, None)] * 3]
+    cut = remove_repeated_passages(corpus(texts), block_bytes=2000)
+    assert_rows(cut.drop("removed"), by_brute_force(texts, 50))
+
+
+def test_all_passes_share_one_shuffle_of_the_text(spark, tmp_path):
+    cut = remove_repeated_passages(read_corpus_table(spark, write_corpus(tmp_path, [(1, prose(1, 60))])))
+    cut.collect()
+    assert physical_plan(cut).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_removed_ranges_are_reported_and_windows_are_judged_on_the_input(corpus):
     cut = remove_repeated_passages(corpus([(1, "a b c"), (2, "a b c d e"), (3, "x c d e y a b c")]), window=3)
     expected = {1: ([], "a b c"), 2: ([(0, 3)], "d e"), 3: ([(1, 4), (5, 8)], "x y")}
