@@ -37,7 +37,15 @@ MAX_NAME_EDITS = 2
 NAMES = ("first_name", "last_name")
 ANCHORS = ("phone", "birth_date", "postal_code")
 PROFILE = (*NAMES, *ANCHORS, "city")
-BLOCKS = tuple(itertools.combinations((*NAMES, *ANCHORS), 3))
+SURNAME_START_LETTERS = 4
+
+# Profiles that agree on all the columns of one of these are candidates. The last two catch a shortened first
+# name and a double-barrelled surname.
+BLOCKS = (
+    *itertools.combinations((*NAMES, *ANCHORS), 3),
+    ("birth_date", "initial", "last_name"),
+    ("birth_date", "first_name", "surname_start"),
+)
 
 MAX_ACCOUNTS_PER_PERSON = 10
 
@@ -66,10 +74,10 @@ class PairKind(NamedTuple):
 def score_account_pairs(customers: DataFrame, max_accounts_per_person: int = MAX_ACCOUNTS_PER_PERSON) -> DataFrame:
     """The candidate pairs that share no email, with ``match_probability`` and their level on each field.
 
-    Two profiles are candidates if they agree on any three of first name, last name, phone, birth date and
-    postal code, or on one of the last three while their full names are within two edits. Every such pair is
-    scored, and a filler phone alone pairs nobody. Accounts with equal profiles are paired with one of them,
-    which stands for all in the pairs with other profiles.
+    Two profiles are candidates if they share one of the ``BLOCKS``, or share phone, birth date or postal code
+    while their full names are within two edits. Every such pair is scored, and a filler phone alone pairs
+    nobody. Where several accounts have equal profiles, one stands for them: each account is paired with the one
+    that stands for its own profile and for each candidate, so many copies do not make their square in pairs.
 
     ``max_accounts_per_person`` bounds only what is learned from: an email on more accounts is taken for a
     filler, and its pairs are no examples of duplicates.
@@ -135,11 +143,21 @@ def _accounts(customers: DataFrame) -> DataFrame:
 def _candidate_pairs(accounts: DataFrame) -> DataFrame:
     """The candidates as ``id_a`` and ``id_b``, in either order and perhaps more than once."""
     standing_for_all = F.min_by("customer_id", F.struct("lot", "customer_id")).alias("id")
-    profiles = materialize(accounts.groupBy(*PROFILE).agg(standing_for_all), "profiles")
-    blocked = profiles.dropna(thresh=len(BLOCKS[0]), subset=[*NAMES, *ANCHORS])
-    members = lookup(accounts, blocked, PROFILE, "inner", nulls_match=True)
-    equal = members.filter("id <> customer_id").select("id", "customer_id").toDF("id_a", "id_b")
-    agreeing = _pairs_within(blocked.select("id", F.explode(F.array(*map(_block_key, BLOCKS))).alias("block")))
+    comparable = accounts.dropna(thresh=len(BLOCKS[0]), subset=[*NAMES, *ANCHORS])
+    profiles = materialize(comparable.groupBy(*PROFILE).agg(standing_for_all), "profiles")
+    members = lookup(comparable, profiles, PROFILE, "inner", nulls_match=True).select("id", "customer_id")
+    partners = _profile_pairs(profiles).select(F.stack(F.lit(2), "id_a", "id_b", "id_b", "id_a").alias("id", "id_b"))
+    partners = partners.union(profiles.select("id", "id")).distinct()
+    return lookup(members, partners, "id", "inner").withColumnRenamed("customer_id", "id_a").filter("id_a <> id_b")
+
+
+def _profile_pairs(profiles: DataFrame) -> DataFrame:
+    starts = {
+        "initial": F.substring("first_name", 1, 1),
+        "surname_start": F.substring("last_name", 1, SURNAME_START_LETTERS),
+    }
+    blocks = F.explode(F.array(*map(_block_key, BLOCKS)))
+    agreeing = _pairs_within(profiles.withColumns(starts).select("id", blocks.alias("block")))
 
     anchors = F.explode(F.array(*(_block_key((anchor,)) for anchor in ANCHORS)))
     full_name = F.concat("first_name", F.lit(" "), "last_name")
@@ -147,7 +165,7 @@ def _candidate_pairs(accounts: DataFrame) -> DataFrame:
     similar = similar_within_blocks(named, ["block"], "name")
     for side in "ab":
         similar = similar.join(named.toDF("block", f"name_{side}", f"id_{side}"), ["block", f"name_{side}"])
-    return union_all([equal, agreeing, similar.select("id_a", "id_b")])
+    return union_all([agreeing, similar.select("id_a", "id_b")])
 
 
 def _email_pairs(accounts: DataFrame, max_accounts: int) -> DataFrame:

@@ -139,8 +139,8 @@ def scored_pairs(spark, deliver, accounts):
 
 def test_candidates_match_brute_force_whatever_their_ids(spark, deliver):
     values = (
-        ["jan", "janek", "katarzyna", "katarzzyna", None],
-        ["nowak", "nowakk", "kowalska", None],
+        ["j", "janek", "katarzyna", "katarzzyna", None],
+        ["nowak", "nowakk", "nowak-kowalska", "kowalska", None],
         ["500100200", "500100201", "500100202", None],
         [date(1980, 1, 1), date(1990, 1, 1), None],
         ["00-001", "00-002", None],
@@ -155,7 +155,8 @@ def test_candidates_match_brute_force_whatever_their_ids(spark, deliver):
     def is_candidate(a, b):
         same = [left is not None and left == right for left, right in zip(a, b, strict=True)]
         similar = None not in (*a[:2], *b[:2]) and edit_distance(" ".join(a[:2]), " ".join(b[:2])) <= 2
-        return sum(same) >= 3 or (similar and any(same[2:]))
+        alike = None not in (*a[:2], *b[:2]) and (a[0][0], a[1][:4]) == (b[0][0], b[1][:4]) and any(same[:2])
+        return sum(same) >= 3 or (similar and any(same[2:])) or (alike and same[3])
 
     found = scored_pairs(spark, deliver, [(number, *person) for number, person in people.items()])
     renumbered = scored_pairs(spark, deliver, [(-number, *person) for number, person in people.items()])
