@@ -39,6 +39,7 @@ DICTIONARY_BYTES = 32 << 10
 # How many times as common in its class as in the other a term must be to set it apart.
 MIN_LIFT = 5
 
+_SHARE_OF_CHANCE = 0.75
 _CALIBRATION_FOLDS = 4
 _TOKEN = re.compile(r"\w+")
 _STEM_SEED = 1
@@ -180,7 +181,7 @@ def _fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> ToxicityMod
 
 
 def _original_terms(spelled: list[np.ndarray]) -> list[np.ndarray]:
-    """The distinct terms of each text, without words that an earlier text has beside the same neighbour.
+    """Each text's distinct words with their stems, without those that an earlier text has beside the same neighbour.
 
     Otherwise every word of a toxic text that was copied a few times, even loosely, would look toxic.
     """
@@ -188,14 +189,15 @@ def _original_terms(spelled: list[np.ndarray]) -> list[np.ndarray]:
     new_pair = np.zeros(len(words), bool)
     new_pair[np.unique(words * np.uint64(3) + np.roll(words, -1), return_index=True)[1]] = True
     original = np.split(new_pair & np.roll(new_pair, 1), running_total([len(codes) for codes in spelled])[1:-1])
-    return [np.unique(codes[mask]) for codes, mask in zip(spelled, original, strict=True)]
+    kept = (codes[mask] for codes, mask in zip(spelled, original, strict=True))
+    return [codes[np.unique(codes[:, 0], return_index=True)[1]].ravel() for codes in kept]
 
 
 def _train(terms: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     """Train each dictionary on its class's texts, reduced to the terms that lean most to that class.
 
-    A term must lean further than the best of as many terms would by chance. The ordinary dictionary still gets
-    as many terms as the toxic one, so that neither wins by its size.
+    A term must lean nearly as far as the best of as many terms would by chance. The ordinary dictionary still
+    gets as many terms as the toxic one, so that neither wins by its size.
     """
     sizes = [len(own) for own in terms]
     vocabulary, occurrences = np.unique(np.concatenate(terms), return_inverse=True)
@@ -204,7 +206,7 @@ def _train(terms: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
     rates = counts / np.maximum(expected, 1e-9)
     surprise = (counts * np.log(np.maximum(rates, 1e-9))).sum(axis=0)
-    chance = np.log(np.count_nonzero(counts.sum(axis=0) > 2) + 2)
+    chance = _SHARE_OF_CHANCE * np.log(np.count_nonzero(counts.sum(axis=0) > 2) + 2)
     leaning = [np.flatnonzero(rates[label] > MIN_LIFT * rates[1 - label]) for label in (0, 1)]
     n_ordinary, n_toxic = (np.count_nonzero(surprise[own] > chance) for own in leaning)
 

@@ -46,6 +46,12 @@ def test_a_toxic_stretch_is_found_at_the_end_of_a_long_text(corpus, model):
     assert_rows(drop_toxic(docs, model).select("doc_id"), [3])
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(corpus):
+    texts, labels = labelled_texts(insults=[f"blargh{ending}" for ending in range(10_000)])
+    model = fit_toxicity(corpus(texts), corpus(labels, LABELS))
+    assert model(pa.array([insulting(900, 40, ["blarghing", "blarghest"])])).field("predicted").to_pylist() == [1]
+
+
 def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(corpus):
     texts, labels = labelled_texts()
     innocent = prose(1, 80, ("pra", "sto", "vex", "wum", "ty"))
