@@ -5,6 +5,9 @@ return the columns that they were given. No stage fails on nulls, repeated rows
 of them is said below.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.llm.documents import read_corpus_table
@@ -13,6 +16,8 @@ from tablewash.llm.mixing import mix_sources
 from tablewash.llm.queries import TRAINING_MIX, tokenize, toxicity_model
 from tablewash.llm.simhash import drop_near_copies
 from tablewash.llm.toxicity import drop_toxic
+from tablewash.session import build_session
+from tablewash.sources.output import OutputFolder
 from tablewash.sources.scratch import materialize
 
 
@@ -50,9 +55,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and publish the result as ``tokens``.
+
+    Each stage's result is written as Parquet and read back, so a lost executor costs part of one stage.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return OutputFolder(spark, output_dir).publish("tokens", last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder to write tokens.parquet to")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
