@@ -26,5 +26,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
     assert tokenized == mixed
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+def test_an_empty_corpus_gives_a_table_without_tokens(spark, tmp_path, output_dir):
+    corpus_pipeline.main(["--input", write_corpus(tmp_path, []), "--output", output_dir])
+    assert spark.read.parquet(f"{output_dir}/tokens.parquet").select("doc_id", "token_ids").isEmpty()
