@@ -40,6 +40,7 @@ DICTIONARY_BYTES = 32 << 10
 MIN_LIFT = 5
 
 _SHARE_OF_CHANCE = 0.75
+_FEWEST_SAMPLES = 16
 _CALIBRATION_FOLDS = 4
 _TOKEN = re.compile(r"\w+")
 _STEM_SEED = 1
@@ -67,7 +68,7 @@ class Dictionaries:
         return [gains_of(codes) for codes in spelled_texts]
 
     def _compressor(self, content: bytes) -> zstandard.ZstdCompressor:
-        """Raw content has no entropy tables, so only matches differ, and at equal lengths they cost the same."""
+        """Loaded without their entropy tables and at equal lengths, the dictionaries differ only in what matches."""
         length = max(len(self.ordinary), len(self.toxic)) + len(_PADDING)
         dictionary = zstandard.ZstdCompressionDict(content.ljust(length, b"\xff"), zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters(
@@ -214,17 +215,16 @@ def _train(terms: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     for label, count in enumerate((max(n_ordinary, n_toxic), n_toxic)):
         chosen = leaning[label][np.argsort(-surprise[leaning[label]], kind="stable")[:count]]
         masks = np.split(np.isin(occurrences, chosen) & (in_toxic == label), running_total(sizes)[1:-1])
-        samples = [own[mask].tobytes() for own, mask in zip(terms, masks, strict=True) if mask.any()]
-        contents.append(_dictionary_content(samples, vocabulary[chosen].tobytes()))
+        reduced = (own[mask].tobytes() for own, mask in zip(terms, masks, strict=True))
+        contents.append(_train_dictionary([window for text in reduced for window in _windows(text)]))
     return Dictionaries(*contents)
 
 
-def _dictionary_content(samples: list[bytes], all_terms: bytes) -> bytes:
-    """All terms if they fit, and otherwise the segments of the samples that Zstandard's trainer values most."""
-    if len(all_terms) <= DICTIONARY_BYTES:
-        return all_terms
-    windows = [window for sample in samples for window in _windows(sample)]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, windows, k=64, d=8).as_bytes()
+def _train_dictionary(samples: list[bytes]) -> bytes:
+    """What Zstandard's trainer makes of the samples. Those too few for it are their own dictionary."""
+    if len(samples) < _FEWEST_SAMPLES:
+        return b"".join(samples)
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0).as_bytes()
 
 
 def _windows(spelled: bytes) -> Iterator[bytes]:

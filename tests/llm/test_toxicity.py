@@ -60,7 +60,7 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(corpus)
     assert model(pa.array([innocent])).field("predicted").to_pylist() == [0]
 
 
-def test_terms_that_overflow_a_dictionary_go_through_the_trainer(corpus, monkeypatch):
+def test_a_dictionary_too_small_for_all_terms_keeps_the_useful_ones(corpus, monkeypatch):
     monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", 1024)
     insults = [f"z{number}rk" for number in range(80)]
     texts, labels = labelled_texts(2400, insults)
