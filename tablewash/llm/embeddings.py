@@ -21,7 +21,7 @@ from tablewash.operators.graph import connected_components
 from tablewash.operators.joins import lookup
 from tablewash.sources.scratch import materialize
 
-MIN_RECALL = 0.95
+MIN_RECALL = 0.98
 
 # How many vectors, drawn by their hash, the audit compares with all rows.
 AUDIT_QUERIES = 2000

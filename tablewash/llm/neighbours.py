@@ -46,7 +46,7 @@ class Descent:
 class NeighbourGraph:
     """Neighbour lists over ``nodes``, a stored table of ``node``, ``space`` and ``vector``.
 
-    Only nodes of one space are compared. ``pairs`` holds the lists and all links, one row per direction.
+    Only nodes of one space are compared. Every step is stored, so a lost executor costs part of one step.
     """
 
     def __init__(self, nodes: DataFrame, settings: Descent):

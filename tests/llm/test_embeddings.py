@@ -35,6 +35,15 @@ def test_pairs_loose_groups_and_crowds_match_brute_force(corpus, monkeypatch):
     assert_rows(found.rows, [(i, links[i].sum() - 1, min(groups[i]), i == min(groups[i])) for i in range(len(vectors))])
 
 
+def test_lone_pairs_just_above_the_threshold_are_found_and_none_just_below(frame):
+    chance, cosines = np.random.default_rng(2), np.repeat([0.9301, 0.9299, 0.0], [400, 400, 2200])[:, None]
+    firsts, aside = np.linalg.qr(chance.normal(size=(len(cosines), 64, 2))).Q.transpose(2, 0, 1)
+    vectors = np.vstack([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * aside])
+    found = find_similar_vectors(frame(VECTORS, [(i, list(vector), 0) for i, vector in enumerate(vectors)])).rows
+    originals = rows(found.filter("NOT kept").select("component_id"))
+    assert max(originals) < 400 and len(originals) >= 0.97 * 400
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(corpus):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     lonely = [*((i, vector, 1) for i, vector in enumerate(unusable)), (20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
