@@ -6,7 +6,7 @@ Repeated rows are reported as often as they occur. An audit across tables report
 
 import datetime
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from tablewash.plans.customers import (
 from tablewash.plans.orders import needs_payment
 from tablewash.session import business_date, concurrently
 from tablewash.sources.delivery import Delivery, Source, id_column, open_delivery, read_table
-from tablewash.sources.output import OutputFolder, Steps
+from tablewash.sources.output import OutputFolder
 from tablewash.sources.schemas import DATE, KEYED_TABLES, MONEY, TEXT
 
 MALFORMED_DATE_SAMPLE_SIZE = 20
@@ -230,21 +230,13 @@ def audit_shop(
     Findings do not fail the job, and they replace those of an earlier run. One pass over each table sets aside
     the rows that break any rule, and most audits read only those.
     """
-    raw, run_date, suspects = open_delivery(spark, data_dir), business_date(spark, run_date), Steps(spark)
-    rules = _row_rules(run_date)
-
-    def set_aside(table: str) -> DataFrame:
-        return suspects.once(table, lambda: raw[table].filter(reduce(operator.or_, rules[table])))
-
-    def among_suspects(find: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
-        tables = concurrently(spark, *(partial(set_aside, table) for table in rules))
-        return find(spark, raw.with_tables(**dict(zip(rules, tables, strict=True))))
-
+    raw, run_date = open_delivery(spark, data_dir), business_date(spark, run_date)
+    suspects, orphans = concurrently(spark, partial(_suspects, raw, run_date), partial(orphan_order_items, spark, raw))
     # These compare rows with each other or, as most phones are written freely, would make most rows suspect.
     of_whole_tables = {
-        "orphan_order_items": orphan_order_items,
-        "duplicate_ids": duplicate_ids,
-        "phone_findings": _flagged_phones,
+        "duplicate_ids": partial(duplicate_ids, spark, raw),
+        "orphan_order_items": orphans,
+        "phone_findings": partial(_flagged_phones, spark, raw),
     }
     of_single_rows = {
         "null_values": null_values,
@@ -263,12 +255,22 @@ def audit_shop(
         "registered_before_birth": registered_before_birth,
         "unexplained_zero_prices": unexplained_zero_prices,
     }
-    findings = {name: partial(find, spark, raw) for name, find in of_whole_tables.items()}
-    findings |= {name: partial(among_suspects, find) for name, find in of_single_rows.items()}
+    findings = of_whole_tables | {name: partial(find, spark, suspects) for name, find in of_single_rows.items()}
     stored = OutputFolder(spark, output_dir).publish_all(findings)
     return stack({name: rows.agg(F.count("*").alias("n_findings")) for name, rows in stored.items()}, "audit_name")
 
 
+def _suspects(raw: Delivery, run_date: datetime.date) -> Delivery:
+    """The delivery cut down to the rows that break any rule, which are stored."""
+    rules = _row_rules(run_date)
+
+    def breaking_any(table: str) -> DataFrame:
+        return raw[table].filter(reduce(operator.or_, rules[table]))
+
+    stored = OutputFolder(raw.spark).publish_all({table: partial(breaking_any, table) for table in rules})
+    return raw.with_tables(**stored)
+
+
 def _row_rules(run_date: datetime.date) -> dict[str, list[Column]]:
     """By table, the conditions under which an audit of single rows reports a row."""
     rules = {
