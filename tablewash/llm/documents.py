@@ -50,7 +50,9 @@ def take_copies(rows: DataFrame, key: Column, plan: DataFrame) -> DataFrame:
         if field.name.isidentifier()
     ]
     repeats = Window.partitionBy(link).orderBy(*sortable, link)
-    ranked = rows.withColumn(link, key).withColumn(rank, F.row_number().over(repeats))
+    # With the very type of the plan's key, the join needs no cast and can use the window's partitions.
+    keyed = rows.withColumn(link, key.cast(plan.schema["key"].dataType))
+    ranked = keyed.withColumn(rank, F.row_number().over(repeats))
     wanted = plan.filter(F.col("copies") > 0).select(F.col("key").alias(link), F.col("copies").alias(copies))
     taken = ranked.filter(F.col(rank) == 1).join(wanted, link)
     return repeat_rows(taken, copies, number).drop(link, rank, copies, number)
