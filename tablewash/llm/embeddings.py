@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: the connected components of the links in an NN-descent graph.
 
-Identical vectors are one node. Where neighbour lists overflow, the links are counted exactly and never listed,
-so a huge group of near copies costs neither its square in rows nor one large task. The result is audited against
-brute force, and the search is widened until it has the recall asked for.
+Identical vectors are one node. A component in which neighbour lists overflow is a crowd. It is completed by an exact
+search of its surroundings, and its links are counted exactly and never listed, so a huge group of near copies costs
+neither its square in rows nor one large task. The result is audited against brute force, and the search is widened
+until it has the recall asked for.
 """
 
 import math
@@ -29,9 +30,12 @@ AUDIT_QUERIES = 2000
 # How often the search is run at most, each time with twice the trees.
 MAX_ATTEMPTS = 4
 
-# About how many members of a crowded component are compared at a time.
+# About how many vectors an exact comparison takes from each side at a time.
 TILE_SIZE = 1024
 
+# More than rounding can take from an angle that is computed from its cosine.
+_ANGLE_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class SimilarVectors:
@@ -108,18 +112,73 @@ def _nodes(rows: DataFrame) -> DataFrame:
 def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> DataFrame:
     """For each node with a link, the rows of other nodes within its ``reach`` and its component's ``smallest_id``."""
     links = materialize(graph.links(), "links")
-    members = materialize(connected_components(links).join(nodes, "node"), "members")
+    members = _complete_crowds(nodes, links, graph.crowded(), threshold)
     ends = links.toDF("node", "other").union(links.select("b", "a"))
     listed = lookup(ends, members.select("node", "copies"), {"other": "node"}, "inner")
     listed = listed.groupBy("node").agg(F.sum("copies").alias("listed"))
     counted = _count_in_crowds(members, graph.crowded(), threshold)
     names = members.groupBy("component_id").agg(F.min("first_id").alias("smallest_id"))
     named = lookup(members.select("node", "component_id"), names, "component_id", "inner")
-    return named.join(listed, "node").join(counted, "node", "left").select(
+    return named.join(listed, "node", "left").join(counted, "node", "left").select(
         "node", "smallest_id", F.coalesce("counted", "listed").alias("reach")
     )
 
 
+def _complete_crowds(nodes: DataFrame, links: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The linked nodes with their ``component_id``, after each crowd has taken in all that links with it.
+
+    What a crowd takes in is searched around in turn, until no link leaves any crowd.
+    """
+    searched = crowded.limit(0)
+    while True:
+        members = materialize(connected_components(links).join(nodes, "node"), "members")
+        crowd_ids = members.join(crowded, "node").select("component_id").distinct()
+        crowds = lookup(members, crowd_ids, "component_id", "inner")
+        fresh = materialize(crowds.join(searched, "node", "left_anti"), "unsearched")
+        if fresh.isEmpty():
+            return members
+        placed = nodes.join(members.select("node", "component_id"), "node", "left")
+        bridges = materialize(_links_out_of(fresh, placed, threshold), "bridges")
+        if bridges.isEmpty():
+            return members
+        links, searched = bridges.union(members.select("node", "component_id")), crowds.select("node")
+
+
+def _links_out_of(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each node ``a`` that links with one of the given members of a component ``b`` other than its own.
+
+    By the triangle inequality its angle to their centre is at most their radius plus the threshold's angle, so
+    only the nodes that near are compared with the members.
+    """
+    centres = crowds.groupBy("component_id").agg(F.min_by("vector", "node").alias("centre"))
+    centred = lookup(crowds, centres, "component_id", "inner").select("component_id", "vector", "centre")
+    angles = centred.mapInArrow(_angles_to_centres, "node long, angle double")
+    radii = angles.groupBy("node").agg(F.max("angle").alias("radius"))
+    balls = materialize(nodes.join(radii, "node").select("space", "node", "vector", "radius"), "balls")
+    others = nodes.select("space", "node", "vector", F.coalesce("component_id", "node").alias("component_id"))
+    near = _meet(others, balls, "space").mapInArrow(partial(_near_balls, threshold), "node long, component_id long")
+    near = materialize(lookup(near, nodes.select("node", "vector"), "node", "inner"), "surroundings")
+    meetings = _meet(near, crowds.select("component_id", "node", "vector"), "component_id")
+    return meetings.mapInArrow(partial(_linked_visitors, threshold), "a long, b long").distinct()
+
+
+def _meet(visitors: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Every tile of ``visitors`` beside every tile of ``members`` with the same key, spread over the tasks."""
+
+    def count_tiles(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE_SIZE).alias(f"{name}_tiles"))
+
+    def deal(side: DataFrame, name: str, other: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64("node"), f"{name}_tiles").alias(f"{name}_tile")
+        tiles = lookup(side, shapes, key, "inner").groupBy(key, f"{other}_tiles", tile)
+        tiles = tiles.agg(F.collect_list(F.struct(*side.columns)).alias(name))
+        return tiles.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)))
+
+    shapes = materialize(count_tiles(visitors, "visitors").join(count_tiles(members, "members"), key), "tile-counts")
+    left, right = deal(visitors, "visitors", "members"), deal(members, "members", "visitors")
+    return left.join(right, [key, "visitors_tile", "members_tile"]).select("visitors", "members")
+
+
 def _count_in_crowds(members: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
     """The exact reach of every member of a component that has a crowded node.
 
@@ -169,6 +228,38 @@ def _cosine(left: str, right: str) -> Column:
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
 
 
+def _angles_to_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cosines = (unit_rows(batch["vector"]) * unit_rows(batch["centre"])).sum(axis=1)
+        yield pa.record_batch({"node": batch["component_id"], "angle": np.arccos(cosines.clip(-1, 1))})
+
+
+def _near_balls(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for visitors, balls in _tile_pairs(batches):
+        nodes, homes = (visitors.field(name).to_numpy() for name in ("node", "component_id"))
+        crowds = balls.field("node").to_numpy()
+        widest = balls.field("radius").to_numpy() + math.acos(threshold) + _ANGLE_SLACK
+        least = np.where(widest < math.pi, np.cos(widest), -np.inf)
+        visitor, ball = np.nonzero((_cosines(visitors, balls) >= least) & (homes[:, None] != crowds))
+        yield pa.record_batch({"node": nodes[visitor], "component_id": crowds[ball]})
+
+
+def _linked_visitors(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for visitors, members in _tile_pairs(batches):
+        linked = visitors.filter((_cosines(visitors, members) >= threshold).any(axis=1))
+        yield pa.record_batch({"a": linked.field("node"), "b": linked.field("component_id")})
+
+
+def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.StructArray]]:
+    for batch in batches:
+        for visitors, members in zip(batch["visitors"], batch["members"], strict=True):
+            yield visitors.values, members.values
+
+
+def _cosines(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    return unit_rows(left.field("vector")) @ unit_rows(right.field("vector")).T
+
+
 def _count_between_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for visitors, members in zip(batch["visitors"], batch["members"], strict=True):
@@ -193,7 +284,6 @@ def _count_for_queries(
 def _reach(asking: pa.StructArray, others: pa.StructArray, threshold: float) -> pa.RecordBatch:
     """For the asking nodes that link with any of the others, how many rows those stand for."""
     nodes = asking.field("node").to_numpy()
-    cosines = unit_rows(asking.field("vector")) @ unit_rows(others.field("vector")).T
-    linked = (cosines >= threshold) & (nodes[:, None] != others.field("node").to_numpy())
+    linked = (_cosines(asking, others) >= threshold) & (nodes[:, None] != others.field("node").to_numpy())
     reach = linked @ others.field("copies").to_numpy()
     return pa.record_batch({"node": nodes[reach > 0], "reach": reach[reach > 0]})

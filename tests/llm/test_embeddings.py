@@ -35,6 +35,21 @@ def test_pairs_loose_groups_and_crowds_match_brute_force(corpus, monkeypatch):
     assert_rows(found.rows, [(i, links[i].sum() - 1, min(groups[i]), i == min(groups[i])) for i in range(len(vectors))])
 
 
+def test_vectors_with_few_links_at_the_edge_of_a_large_group_join_it(frame):
+    chance, centre = np.random.default_rng(3), np.eye(64)[0]
+    group = centre + 0.015 * chance.normal(size=(3000, 64))
+    group /= np.linalg.norm(group, axis=1, keepdims=True)
+    aside = chance.normal(size=(600, 64)) * (1 - centre)
+    around = 0.918 * centre + math.sqrt(1 - 0.918**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    edge = around[np.isin((around @ group.T >= 0.93).sum(axis=1), range(1, 6))][:100]
+    vectors = np.vstack([group, edge, edge - 0.47 * centre])
+    links = linked(vectors)
+    assert len(edge) == 100 and not links[:3000, 3100:].any()
+    found = find_similar_vectors(frame(VECTORS, [(i, list(vector), 0) for i, vector in enumerate(vectors)])).rows
+    assert found.filter("kept").count() == 1
+    assert_rows(found, [(i, links[i].sum() - 1, 0, i == 0) for i in range(len(vectors))])
+
+
 def test_lone_pairs_just_above_the_threshold_are_found_and_none_just_below(frame):
     chance, cosines = np.random.default_rng(2), np.repeat([0.9301, 0.9299, 0.0], [400, 400, 2200])[:, None]
     firsts, aside = np.linalg.qr(chance.normal(size=(len(cosines), 64, 2))).Q.transpose(2, 0, 1)
