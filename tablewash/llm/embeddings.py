@@ -2,8 +2,8 @@
 
 Identical vectors are one node. A component in which neighbour lists overflow is a crowd. It is completed by an exact
 search of its surroundings, and its links are counted exactly and never listed, so a huge group of near copies costs
-neither its square in rows nor one large task. The result is audited against brute force, and the search is widened
-until it has the recall asked for.
+neither its square in rows nor one large task. The other nodes are audited against brute force, and the search is
+widened until they have the recall asked for.
 """
 
 import math
@@ -24,9 +24,12 @@ from tablewash.sources.scratch import materialize
 
 MIN_RECALL = 0.98
 
-# How many vectors, drawn by their hash, the audit compares with all rows.
+# About how many vectors, drawn by their hash, make a block that the audit compares with all rows.
 AUDIT_QUERIES = 2000
 
+# The audit draws blocks until this many vectors outside crowds have shown a link, or no vector is left.
+AUDIT_LINKED = 1000
+
 # How often the search is run at most, each time with twice the trees.
 MAX_ATTEMPTS = 4
 
@@ -36,12 +39,16 @@ TILE_SIZE = 1024
 # More than rounding can take from an angle that is computed from its cosine.
 _ANGLE_SLACK = 1e-6
 
+_REACH_SCHEMA = "node long, reach long, partners long"
+
 
 @dataclass(frozen=True)
 class SimilarVectors:
     """``rows`` has the id, ``n_links``, ``component_id`` and ``kept`` of each input row.
 
-    ``recall`` is the mean share of their links that the audited vectors were found to have; 1 if they have none.
+    ``recall`` is the mean share of their links that the audited vectors outside crowds were found to have, among
+    those with one partner or those with several, whichever is lower. Crowds are exact. If no vector outside them
+    has a link, the audit has compared them all, and the recall is 1.
     """
 
     rows: DataFrame
@@ -74,13 +81,12 @@ def find_similar_vectors(
     nodes = _nodes(rows)
 
     graph = NeighbourGraph(nodes, settings)
-    true_links = materialize(_links_by_brute_force(nodes, settings.threshold, audit_queries), "audit")
+    audit = _Audit(nodes, settings.threshold, audit_queries)
     for attempt in range(MAX_ATTEMPTS):
         graph.seed(settings.trees << attempt)
         graph.descend()
         linked = materialize(_summarize(nodes, graph, settings.threshold), "linked-nodes")
-        found = F.coalesce("reach", F.lit(0)) / F.col("true_reach")
-        recall = true_links.join(linked, "node", "left").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
+        recall = audit.recall(linked)
         if recall >= min_recall:
             break
     else:
@@ -101,6 +107,34 @@ def find_similar_vectors(
     return SimilarVectors(result, recall)
 
 
+class _Audit:
+    """The true reach of a growing sample of the nodes outside crowds, by brute force."""
+
+    def __init__(self, nodes: DataFrame, threshold: float, block_size: int):
+        self._nodes, self._threshold = nodes.select("space", "node", "copies", "vector"), threshold
+        self._blocks, self._drawn = math.ceil(nodes.count() / block_size), 0
+        self._truth = nodes.sparkSession.createDataFrame([], "node long, true_reach long, partners long").limit(0)
+
+    def recall(self, linked: DataFrame) -> float:
+        """The recall of a summary. Lone links are the hardest to find, so groups must not outvote them."""
+        in_crowds = linked.filter("in_crowd").select("node")
+        while self._drawn < self._blocks and self._truth.join(in_crowds, "node", "left_anti").count() < AUDIT_LINKED:
+            self._draw(self._nodes.join(in_crowds, "node", "left_anti"))
+        audited = self._truth.join(in_crowds, "node", "left_anti").join(linked, "node", "left")
+        found = F.coalesce("reach", F.lit(0)) / F.col("true_reach")
+        recalls = audited.groupBy(F.col("partners") == 1).agg(F.avg(found).alias("recall"))
+        return min((row.recall for row in recalls.collect()), default=1.0)
+
+    def _draw(self, eligible: DataFrame) -> None:
+        """Compare the next blocks with all nodes. The sample grows fourfold, so that rare links take few passes."""
+        first, self._drawn = self._drawn, max(4 * self._drawn, 1)
+        drawn = F.pmod(F.xxhash64("vector"), F.lit(self._blocks)).between(first, self._drawn - 1)
+        meetings = _meet(materialize(eligible.filter(drawn), "audit-queries"), self._nodes, "space")
+        counts = meetings.mapInArrow(partial(_count_for_visitors, self._threshold), _REACH_SCHEMA)
+        truth = counts.groupBy("node").agg(F.sum("reach").alias("true_reach"), F.sum("partners").alias("partners"))
+        self._truth = self._truth.union(materialize(truth, "audit"))
+
+
 def _nodes(rows: DataFrame) -> DataFrame:
     """Each distinct usable vector under a number, with the ``copies`` that it has and the first of their ids."""
     points = rows.dropna(subset="point").groupBy("point")
@@ -120,7 +154,7 @@ def _summarize(nodes: DataFrame, graph: NeighbourGraph, threshold: float) -> Dat
     names = members.groupBy("component_id").agg(F.min("first_id").alias("smallest_id"))
     named = lookup(members.select("node", "component_id"), names, "component_id", "inner")
     return named.join(listed, "node", "left").join(counted, "node", "left").select(
-        "node", "smallest_id", F.coalesce("counted", "listed").alias("reach")
+        "node", "smallest_id", F.coalesce("counted", "listed").alias("reach"), F.isnotnull("counted").alias("in_crowd")
     )
 
 
@@ -209,18 +243,10 @@ def _count_in_crowds(members: DataFrame, crowded: DataFrame, threshold: float) -
         F.explode(F.sequence(-F.col("core_tiles"), "tile")).alias("tile"),
     )
     meetings = visits.join(tiles, ["component_id", "tile"]).select("visitors", "members")
-    compared = meetings.mapInArrow(partial(_count_between_tiles, threshold), "node long, reach long")
+    compared = meetings.mapInArrow(partial(_count_between_tiles, threshold), _REACH_SCHEMA).drop("partners")
     return within_core.union(compared).groupBy("node").agg(F.sum("reach").alias("counted"))
 
 
-def _links_by_brute_force(nodes: DataFrame, threshold: float, n_queries: int) -> DataFrame:
-    """The ``true_reach`` of those of ``n_queries`` nodes that have any, from one pass over all nodes."""
-    hashed = nodes.select("node", F.xxhash64("space").alias("space"), "copies", "vector")
-    queries = hashed.orderBy(F.xxhash64("vector")).limit(n_queries).toArrow()
-    counts = hashed.mapInArrow(partial(_count_for_queries, queries, threshold), "node long, reach long")
-    return counts.groupBy("node").agg(F.sum("reach").alias("true_reach"))
-
-
 def _cosine(left: str, right: str) -> Column:
     def dot(a: str, b: str) -> Column:
         return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
@@ -268,22 +294,14 @@ def _count_between_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) ->
                 yield _reach(members.values, visitors.values, threshold)
 
 
-def _count_for_queries(
-    queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    query_spaces = queries["space"].to_numpy()
-    for batch in batches:
-        spaces = batch["space"].to_numpy()
-        for space in np.intersect1d(spaces, query_spaces):
-            asking = queries.filter(query_spaces == space).to_struct_array().combine_chunks()
-            others = batch.filter(spaces == space).to_struct_array()
-            for first in range(0, len(others), TILE_SIZE):
-                yield _reach(asking, others[first : first + TILE_SIZE], threshold)
+def _count_for_visitors(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for visitors, members in _tile_pairs(batches):
+        yield _reach(visitors, members, threshold)
 
 
 def _reach(asking: pa.StructArray, others: pa.StructArray, threshold: float) -> pa.RecordBatch:
-    """For the asking nodes that link with any of the others, how many rows those stand for."""
+    """For the asking nodes that link with any of the others, how many those are and how many rows they stand for."""
     nodes = asking.field("node").to_numpy()
     linked = (_cosines(asking, others) >= threshold) & (nodes[:, None] != others.field("node").to_numpy())
     reach = linked @ others.field("copies").to_numpy()
-    return pa.record_batch({"node": nodes[reach > 0], "reach": reach[reach > 0]})
+    return pa.record_batch({"node": nodes, "reach": reach, "partners": linked.sum(axis=1)}).filter(reach > 0)

@@ -6,13 +6,14 @@ shuffled for k squared comparisons. A list that is full of links is doubled, and
 has shown is kept, whether or not a list has room for it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.batches import batch_udf, offsets_of
@@ -22,6 +23,7 @@ from tablewash.sources.scratch import materialize
 
 _SIGNATURE_BITS = 48
 _LISTS_PER_BLOCK = 4
+_LEAVES_OF_SMALL_SPACE = 32
 _PAIR_SCHEMA = "node long, neighbour long, cosine double"
 _LIST_SCHEMA = f"{_PAIR_SCHEMA}, new boolean, rank int, floor double, crowded boolean"
 _BELOW_ANY_COSINE = -2.0
@@ -33,7 +35,7 @@ class Descent:
 
     A pair with a cosine of ``threshold`` or more is a link. A list starts with room for ``neighbours`` and
     doubles up to ``max_neighbours``; a node with that many links is crowded, and is left to an exact count.
-    ``trees`` trees with leaves of ``leaf_size`` seed the graph.
+    ``trees`` trees with leaves of ``leaf_size`` seed the graph in a small space, and more in a large one.
     """
 
     threshold: float = 0.93
@@ -53,6 +55,8 @@ class NeighbourGraph:
         self._nodes, self._settings = nodes, settings
         self._steps = self._trees = 0
         self._pairs = self._lists = nodes.sparkSession.createDataFrame([], _LIST_SCHEMA).limit(0)
+        growth = _tree_growth(F.count("*"), settings).alias("growth")
+        self._spaces = materialize(nodes.groupBy("space").agg(growth), "spaces")
 
     def links(self) -> DataFrame:
         """Each link found, once, as ``a`` and ``b``."""
@@ -64,15 +68,18 @@ class NeighbourGraph:
         return self._lists.filter("rank = 1 AND crowded").select("node")
 
     def seed(self, trees: int) -> None:
-        """Compare the nodes within the leaves of new trees.
+        """Compare the nodes within the leaves of new trees: ``trees`` in a small space, and more in a large one.
 
         Sorting by the signs of random projections and cutting into runs gives leaves of a fixed size, however
         the vectors cluster.
         """
-        seeds = range(self._trees, self._trees + trees)
-        self._trees += trees
+        wanted = self._spaces.select("space", F.round(F.col("growth") * trees).cast("int").alias("trees"))
+        most = wanted.agg(F.max("trees")).first()[0] or trees
+        seeds = range(self._trees, self._trees + most)
+        self._trees += most
         sign = batch_udf(self._nodes.sparkSession, partial(_signatures, seeds), "array<long>")
-        signed = self._nodes.select("node", "space", F.posexplode(sign("vector")).alias("tree", "signature"))
+        signatures = F.posexplode(F.slice(sign("vector"), 1, "trees")).alias("tree", "signature")
+        signed = lookup(self._nodes, wanted, "space", "inner").select("node", "space", signatures)
         ordered = assign_ids(materialize(signed, "signatures"), "place", ["space", "tree", "signature", "node"])
         leaf = Window.partitionBy("space", "tree", F.floor(F.col("place") / self._settings.leaf_size))
         self._compare(ordered.select(F.min("place").over(leaf).alias("block"), "node", F.lit(True).alias("new")))
@@ -135,6 +142,16 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _tree_growth(n_nodes: Column, settings: Descent) -> Column:
+    """How many times the trees of a small space are needed to find a lone link as surely among so many nodes.
+
+    Each doubling of the leaves adds a plane, which parts a pair with a chance of its angle over pi.
+    """
+    together = 1 - math.acos(max(settings.threshold, 0)) / math.pi
+    planes = F.greatest(F.log2(n_nodes / (settings.leaf_size * _LEAVES_OF_SMALL_SPACE)), F.lit(0.0))
+    return F.pow(F.lit(1 / together), planes)
+
+
 def _signatures(seeds: range, vectors: pa.ListArray) -> pa.ListArray:
     """For each vector and seed, on which side of each of that seed's random planes it lies."""
     signatures = np.zeros((len(vectors), len(seeds)), np.int64)

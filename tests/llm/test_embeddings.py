@@ -24,6 +24,11 @@ def linked(vectors):
     return units @ units.T >= 0.93
 
 
+def lone_pairs(count, cosine=0.935):
+    firsts, aside = np.linalg.qr(np.random.default_rng(4).normal(size=(count, 64, 2))).Q.transpose(2, 0, 1)
+    return np.vstack([firsts, cosine * firsts + math.sqrt(1 - cosine**2) * aside])
+
+
 def test_pairs_loose_groups_and_crowds_match_brute_force(corpus, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_SIZE", 16)
     vectors = clusters([(1, 0)] * 300 + [(2, 0.2)] * 30 + [(25, 0.22), (150, 0.05), (200, 0.14), (150, 0.23)])
@@ -86,5 +91,29 @@ def test_the_audit_reports_a_search_that_is_too_narrow(corpus, monkeypatch):
         assert find_similar_vectors(pairs, settings=Descent(trees=1, leaf_size=2)).recall < 0.6
 
 
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(frame):
+    vectors = np.vstack([lone_pairs(40), clusters([(1, 0)] * 3000 + [(2000, 0.05)], 64)])
+    table = frame(VECTORS, [(i, list(vector), 0) for i, vector in enumerate(vectors)])
+    found = find_similar_vectors(table, settings=Descent(trees=3))
+    assert found.rows.filter("vec_id < 80 AND NOT kept").count() == 40
+
+
+def test_the_audit_draws_on_when_its_first_vectors_have_no_links(frame, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_ATTEMPTS", 1)
+    vectors = np.vstack([lone_pairs(5), clusters([(1, 0)] * 1000, 64)])
+    table = frame(VECTORS, [(i, list(vector), 0) for i, vector in enumerate(vectors)])
+    with pytest.warns(UserWarning, match="recall"):
+        found = find_similar_vectors(table, settings=Descent(trees=1, leaf_size=2), audit_queries=20)
+    assert found.recall == pytest.approx(found.rows.filter("NOT kept").count() / 5)
+
+
+def test_a_space_of_many_leaves_is_seeded_with_more_trees(frame):
+    vectors = lone_pairs(10_000)
+    nodes = frame("node long, space int, vector array<double>", [(i, 0, v.tolist()) for i, v in enumerate(vectors)])
+    graph = NeighbourGraph(nodes, Descent(leaf_size=16))
+    graph.seed(trees=10)
+    assert graph.links().count() >= 0.98 * 10_000
+
+
 def test_an_empty_table_gives_an_empty_result(corpus):
     assert find_similar_vectors(corpus([], VECTORS)).rows.isEmpty()
