@@ -3,8 +3,9 @@
 Emails, IP addresses, card numbers and phone numbers are the seeds. Anything else that looks like an identifier
 is a candidate. The words around seeds and candidates are lexical patterns, and patterns and instances form a
 bipartite graph that is scored back and forth: a pattern is trusted as far as its distinct instances are known
-to be of one kind, and an instance as far as its best pattern (Agichtein and Gravano, "Snowball", 2000). So a
-corpus that often says "call me on" before a phone number gives up the numbers that it writes in other ways.
+to be of one kind, and an instance as far as its best pattern (Agichtein and Gravano, "Snowball", 2000). A candidate
+that may be of that kind counts neither for nor against the pattern. So a corpus that often says "call me on" before
+a phone number gives up the numbers that it writes in other ways, however many they are.
 
 Everything is done by built-in functions, and only hashes of the identifiers are shuffled or stored.
 """
@@ -29,7 +30,6 @@ SEED_KINDS = tuple(SEED_PATTERNS)
 KINDS = (*SEED_KINDS, *(f"likely_{kind}" for kind in SEED_KINDS))
 
 MIN_CONFIDENCE = 0.6
-MAX_ITERATIONS = 5
 MIN_CANDIDATE_LENGTH = 6
 
 # A pattern is scored as if it had this many more instances that are no personal data, so that few prove little.
@@ -44,6 +44,9 @@ _CANDIDATE = (
     rf"|(?={_TOKEN_CHARACTER}*?(?:{_MARK})){_TOKEN_CHARACTER}*[\p{{L}}\p{{N}}])"
 )
 
+_YEAR, _DAY_AND_MONTH = r"(?:19|20)[0-9]{2}", r"[0-3]?[0-9][./-][0-3]?[0-9]"
+_DATE = rf"\A\(?(?:{_YEAR}[./-]{_DAY_AND_MONTH}|{_DAY_AND_MONTH}[./-]{_YEAR})(?![0-9])"
+
 _CONTEXT_CHARACTERS = 60
 
 
@@ -52,7 +55,6 @@ def find_personal_data(
     id_column: str = "doc_id",
     text_column: str = "text",
     min_confidence: float = MIN_CONFIDENCE,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The rows with ``personal_data``, an array of ``start``, ``end``, ``kind`` and ``confidence``.
 
@@ -64,43 +66,81 @@ def find_personal_data(
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text")).filter(F.col("text").rlike(_MARK))
     facts = {"valid": _is_valid(), "instance": F.xxhash64(F.lower("match")), "patterns": _lexical_patterns()}
-    matches = locate(texts, {**SEED_PATTERNS, "candidate": _CANDIDATE}, facts)
+    matches = locate(texts, {**SEED_PATTERNS, "candidate": _CANDIDATE}, {**facts, "fits": _possible_kinds()})
     mentions = materialize(give_way(matches.filter("valid").drop("valid"), "candidate"), "mentions")
 
     seeds = mentions.filter(F.col("kind") != "candidate").withColumn("confidence", F.lit(1.0))
-    learned = _bootstrap(mentions, seeds, min_confidence, max_iterations)
+    learned = _bootstrap(mentions, seeds, min_confidence)
     discovered = lookup(mentions.filter(F.col("kind") == "candidate").drop("kind"), learned, "instance", "inner")
     spans = seeds.unionByName(discovered.withColumn("kind", F.concat(F.lit("likely_"), "kind")))
     return attach_spans(docs, key, spans.select("key", "start", "end", "kind", "confidence"), "personal_data")
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame, min_confidence: float, max_iterations: int) -> DataFrame:
-    """The instances that trusted patterns add to the seeds, with their ``kind`` and ``confidence``."""
+def _bootstrap(mentions: DataFrame, seeds: DataFrame, min_confidence: float) -> DataFrame:
+    """The instances that trusted patterns add to the seeds, with their ``kind`` and ``confidence``.
+
+    Nothing learned is given up again, so the passes end, with the first that adds no instance.
+    """
     seeds = materialize(seeds.select("instance", "kind", "confidence").distinct(), "seeds")
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
-    sizes = edges.groupBy("pattern").agg((F.count("*") + _DOUBT).alias("size"))
-    promising = sizes.filter((F.col("size") - _DOUBT) / F.col("size") >= min_confidence)
-    graph = materialize(lookup(edges, promising, "pattern", "inner"), "pattern-graph")
+    graph = materialize(_pattern_graph(mentions, min_confidence), "pattern-graph")
+    possible = graph.select("pattern", F.explode("fits").alias("kind")).groupBy("pattern", "kind")
+    possible = materialize(possible.agg(F.count("*").alias("possible")), "possible-kinds")
 
     learned, count = seeds.limit(0), 0
-    for _ in range(max_iterations):
-        trusted = (
-            lookup(graph, seeds.unionByName(learned), "instance", "inner")
-            .groupBy("pattern", "kind")
-            .agg(F.round(F.sum("confidence") / F.max("size"), 6).alias("confidence"))
-            .filter(F.col("confidence") >= min_confidence)
+    while True:
+        known = lookup(graph, seeds.unionByName(learned), "instance", "inner").groupBy("pattern", "kind", "size")
+        known = known.agg(
+            F.sum("confidence").alias("support"), F.count_if(F.array_contains("fits", F.col("kind"))).alias("decided")
         )
-        vouched = lookup(graph, trusted, "pattern", "inner")
+        undecided = F.coalesce("possible", F.lit(0)) - F.col("decided")
+        confidence = F.round(F.col("support") / (F.col("size") - undecided), 6).alias("confidence")
+        scored = lookup(known, possible, ["pattern", "kind"]).select("pattern", "kind", confidence)
+        vouched = lookup(graph, scored.filter(F.col("confidence") >= min_confidence), "pattern", "inner")
+        vouched = vouched.select(*learned.columns).union(learned)
         best = vouched.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         learned = materialize(best.join(seeds, "instance", "left_anti").select("instance", "best.*"), "learned")
         before, count = count, learned.count()
         if count == before:
-            break
-    return learned
+            return learned
+
+
+def _pattern_graph(mentions: DataFrame, min_confidence: float) -> DataFrame:
+    """Each ``instance`` of the patterns whose ``size`` can earn trust, with the kinds that it ``fits`` there.
+
+    Two words that stand before several instances and never before a seed announce something else. What follows
+    them fits no kind in its other patterns, so the numbers after "invoice is" count against "is".
+    """
+    pattern, phrase = F.explode(F.array_compact("patterns")).alias("pattern"), F.get("patterns", 1).alias("phrase")
+    edges = mentions.select("instance", "kind", "fits", phrase, pattern)
+    sizes = edges.groupBy("pattern").agg(
+        (F.count_distinct("instance") + _DOUBT).alias("size"), F.every(F.col("kind") == "candidate").alias("seedless")
+    )
+    promising = materialize(sizes.filter((F.col("size") - _DOUBT) / F.col("size") >= min_confidence), "patterns")
+    edges = lookup(edges, promising.drop("seedless"), "pattern", "inner")
+    edges = lookup(edges, promising.drop("size"), {"phrase": "pattern"})
+    fits = F.when(F.col("seedless") & (F.col("pattern") != F.col("phrase")), None).otherwise(F.col("fits"))
+    return edges.groupBy("pattern", "size", "instance").agg(F.max(fits).alias("fits"))
+
+
+def _possible_kinds() -> Column:
+    """A seed's own kind, or the kinds that a candidate's characters do not rule out."""
+    match, digits = F.col("match"), F.regexp_replace("match", "[^0-9]", "")
+    keys = F.regexp_replace("match", "[^0-9A-Za-z]", "")
+    dialable = F.length(digits).between(7, 15) | (match.rlike(r"\A[+(]?[0-9]") & F.length(keys).between(7, 15))
+    four_numbers = match.rlike(r"\A[0-9]{1,3}(?:[^0-9]++[0-9]{1,3}){3}\z")
+    failed_ip = four_numbers & match.rlike(SEED_PATTERNS["ip"])
+    tests = {
+        "email": match.rlike(r".(?:@|[\[(]at[\])])."),
+        "ip": four_numbers & ~failed_ip,
+        "card": F.when(F.length(digits).between(13, 19), _passes_luhn(digits)).otherwise(False),
+        "phone": dialable & ~failed_ip & ~match.rlike(_DATE),
+    }
+    possible = F.array_compact(F.array(*(F.when(test, kind) for kind, test in tests.items())))
+    return F.when(F.col("kind") == "candidate", possible).otherwise(F.array("kind"))
 
 
 def _lexical_patterns() -> Column:
-    """Hashes of the word before a match, of the two words before it, and of the words on both sides."""
+    """Hashes of the word before a match, of the two words before it, and of the words on both sides, or nulls."""
 
     def words(text: Column) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -109,7 +149,7 @@ def _lexical_patterns() -> Column:
     left, right = F.reverse(words(F.right("before", reach))), words(F.left("after", reach))
     near, far, next_word, slot = F.get(left, 0), F.get(left, 1), F.get(right, 0), F.lit(" _ ")
     patterns = F.array(F.concat(near, slot), F.concat(far, F.lit(" "), near, slot), F.concat(near, slot, next_word))
-    return F.transform(F.array_compact(patterns), lambda pattern: F.xxhash64(pattern))
+    return F.transform(patterns, lambda pattern: F.when(pattern.isNotNull(), F.xxhash64(pattern)))
 
 
 def _is_valid() -> Column:

@@ -63,3 +63,27 @@ def test_contexts_of_seeds_lead_to_unseen_identifiers_and_those_to_further_conte
     added = {(row.text[s.start : s.end], s.kind) for row in found for s in row.personal_data if s.confidence < 1}
     assert added == {(number, "likely_phone") for number in [*unseen, "0800-FAXME"]}
     assert {(row.kind, row.key) for row in found} == {("extra", "extra")}
+
+
+def discovered(corpus, texts):
+    found = find_personal_data(corpus(list(enumerate(texts)))).collect()
+    return {row.text[s.start : s.end] for row in found for s in row.personal_data if s.confidence < 1}
+
+
+def test_only_what_cannot_be_of_a_kind_counts_against_its_context(corpus):
+    seeds, local = [f"+1 555 010 {n:04}" for n in range(50)], [f"555-{n:04}" for n in range(500)]
+    texts = [
+        *(f"call me on {number}" for number in seeds + local),
+        *(f"my number is {number}" for number in seeds),
+        *(f"the invoice is {number}" for number in range(70_000_000, 70_000_050)),
+        *(f"sent from {origin}" for origin in seeds + [f"{year}-08-19" for year in range(1970, 2020)]),
+    ]
+    added = discovered(corpus, texts)
+    assert len(added) == 500 and added == set(local)
+
+
+def test_a_long_chain_of_contexts_is_followed_to_its_end(corpus):
+    numbers = [f"+1 555 010 {n:04}" for n in range(100)] + [f"555-{n:04}" for n in range(800)]
+    texts = [f"step{'x' * hop} {number}" for hop in range(8) for number in numbers[100 * hop : 100 * hop + 200]]
+    added = discovered(corpus, texts)
+    assert len(added) == 800 and added == set(numbers[100:])
