@@ -39,6 +39,13 @@ DICTIONARY_BYTES = 32 << 10
 # How many times as common in its class as in the other a term must be to set it apart.
 MIN_LIFT = 5
 
+# A repeated run of this many words is a copy; a shorter one is a fixed phrase.
+COPIED_WORDS = 8
+
+# In a loose copy, the repeated word pairs lie this near each other, and edits shift them by at most this many words.
+_COPY_REACH = 16
+_COPY_DRIFT = 4
+
 _SHARE_OF_CHANCE = 0.75
 _FEWEST_SAMPLES = 16
 _CALIBRATION_FOLDS = 4
@@ -182,18 +189,62 @@ def _fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> ToxicityMod
 
 
 def _original_terms(spelled: list[np.ndarray]) -> list[np.ndarray]:
-    """Each text's distinct words with their stems, without those that an earlier text has beside the same neighbour.
+    """Each text's distinct words with their stems, without those in a stretch that copies an earlier one.
 
-    Otherwise every word of a toxic text that was copied a few times, even loosely, would look toxic.
+    Otherwise every word of a toxic text that was copied a few times, even loosely, would look toxic. A short
+    phrase that unrelated texts share counts in each of them.
     """
-    words = np.concatenate(spelled)[:, 0]
-    new_pair = np.zeros(len(words), bool)
-    new_pair[np.unique(words * np.uint64(3) + np.roll(words, -1), return_index=True)[1]] = True
-    original = np.split(new_pair & np.roll(new_pair, 1), running_total([len(codes) for codes in spelled])[1:-1])
+    sizes = np.array([len(codes) for codes in spelled])
+    original = np.split(~_copied(np.concatenate(spelled)[:, 0], sizes), running_total(sizes)[1:-1])
     kept = (codes[mask] for codes, mask in zip(spelled, original, strict=True))
     return [codes[np.unique(codes[:, 0], return_index=True)[1]].ravel() for codes in kept]
 
 
+def _copied(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which words of consecutive texts lie in a long repeated run or in a loose copy.
+
+    A loose copy repeats, from one earlier place, as many word pairs as a long run has, or half of a short text's.
+    Around those it takes in the single words that the earlier place has too, and all repeated pairs, since they
+    may have been seen first in another copy.
+    """
+    texts = np.repeat(np.arange(len(sizes)), sizes)
+    back = _distances_to_first(words, texts, 2)
+    repeated = back > 0
+    in_step = repeated.astype(np.int16)
+    for gap in range(1, _COPY_REACH + 1):
+        agree = repeated[gap:] & repeated[:-gap] & (texts[gap:] == texts[:-gap])
+        agree &= np.abs(back[gap:] - back[:-gap]) <= _COPY_DRIFT
+        in_step[gap:] += agree
+        in_step[:-gap] += agree
+    anchors = in_step >= np.clip(sizes // 2, 1, COPIED_WORDS - 1)[texts]
+    pairs, singles = np.zeros((2, len(words)), bool)
+    for _, near in _around(anchors, texts):
+        pairs[near] = repeated[near]
+    for pair, near in _around(pairs, texts):
+        singles[near] |= words[near] == words[near - back[pair]]
+    runs = _distances_to_first(words, texts, COPIED_WORDS) > 0
+    return np.any([singles, pairs, np.roll(pairs, 1), *(np.roll(runs, place) for place in range(COPIED_WORDS))], axis=0)
+
+
+def _around(marked: np.ndarray, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each gap up to ``_COPY_REACH``, the marked places and the places at that gap from them in the same text."""
+    for gap in range(-_COPY_REACH, _COPY_REACH + 1):
+        places = np.flatnonzero(marked & (texts == np.roll(texts, -gap)))
+        yield places, (places + gap) % len(texts)
+
+
+def _distances_to_first(words: np.ndarray, texts: np.ndarray, length: int) -> np.ndarray:
+    """How far back the run of ``length`` words from each place first occurs; 0 if it is new or leaves its text."""
+    runs = np.zeros_like(words)
+    for place in range(length):
+        runs = runs * np.uint64(3) + np.roll(words, -place)
+    starts = np.flatnonzero(texts[length - 1 :] == texts[: 1 - length])
+    _, firsts, run_of = np.unique(runs[starts], return_index=True, return_inverse=True)
+    distances = np.zeros(len(words), np.int64)
+    distances[starts] = starts - starts[firsts[run_of]]
+    return distances
+
+
 def _train(terms: list[np.ndarray], toxic: np.ndarray) -> Dictionaries:
     """Train each dictionary on its class's texts, reduced to the terms that lean most to that class.
 

@@ -60,6 +60,26 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(corpus)
     assert model(pa.array([innocent])).field("predicted").to_pylist() == [0]
 
 
+def test_copies_with_every_fifth_word_changed_do_not_make_their_other_words_toxic(corpus):
+    texts, labels = labelled_texts()
+    innocent = prose(1, 80, ("pra", "sto", "vex", "wum", "ty"))
+    edited = [[w if (i + n) % 5 else f"e{i}x{n}" for n, w in enumerate(innocent.split())] for i in range(40)]
+    copies = [(1000 + i, " ".join([*words, "zork"])) for i, words in enumerate(edited)]
+    model = fit_toxicity(corpus(texts + copies), corpus(labels + [(i, 1) for i, _ in copies], LABELS))
+    assert model(pa.array([innocent])).field("predicted").to_pylist() == [0]
+
+
+def test_a_fixed_insult_of_two_words_is_found_in_held_out_texts(corpus):
+    texts, labels = [prose(i, 60).split() for i in range(400)], [(i, int(i % 4 == 0)) for i in range(400)]
+    for i in range(0, 400, 4):
+        # A phrase made up for the test.
+        texts[i].insert(i % 59, "snivelwort quux")
+    texts = [" ".join(words) for words in texts]
+    model = fit_toxicity(corpus(list(enumerate(texts))), corpus(labels[:200], LABELS))
+    predicted = model(pa.array(texts[200:])).field("predicted").to_pylist()
+    assert sum(predicted) == 50 and predicted == [label for _, label in labels[200:]]
+
+
 def test_a_dictionary_too_small_for_all_terms_keeps_the_useful_ones(corpus, monkeypatch):
     monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", 1024)
     insults = [f"z{number}rk" for number in range(80)]
