@@ -49,6 +49,7 @@ class NeighbourGraph:
     """Neighbour lists over ``nodes``, a stored table of ``node``, ``space`` and ``vector``.
 
     Only nodes of one space are compared. Every step is stored, so a lost executor costs part of one step.
+    The members of blocks are joined by merging, because they take far more memory than their stored size suggests.
     """
 
     def __init__(self, nodes: DataFrame, settings: Descent):
@@ -99,7 +100,7 @@ class NeighbourGraph:
             pivots = members.groupBy("pivot").agg(
                 F.ceil(F.count("*") / block_size).alias("parts"), F.max("new").alias("changed")
             )
-            members = lookup(members, pivots.filter("changed"), "pivot", "inner")
+            members = lookup(members, pivots.filter("changed").hint("merge"), "pivot", "inner")
             part = F.pmod(F.xxhash64("node", F.lit(self._steps)), "parts")
             self._compare(members.select(F.struct("pivot", part.alias("part")).alias("block"), "node", "new"))
             if self._lists.filter("new AND NOT crowded").filter(F.col("cosine") >= self._settings.threshold).isEmpty():
@@ -110,7 +111,7 @@ class NeighbourGraph:
         floors = self._lists.filter("rank = 1").select("node", "floor")
         vectors = self._nodes.select("node", "vector").join(floors, "node", "left").fillna({"floor": _BELOW_ANY_COSINE})
         blocks = (
-            lookup(members, vectors, "node", "inner")
+            lookup(members, vectors.hint("merge"), "node", "inner")
             .repartition("block")
             .groupBy("block")
             .agg(F.collect_list(F.struct("node", "new", "floor", "vector")).alias("members"))

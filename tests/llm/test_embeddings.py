@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tablewash.llm import embeddings
 from tablewash.llm.embeddings import find_similar_vectors
 from tablewash.llm.neighbours import Descent, NeighbourGraph
-from tests.support import assert_rows, components, rows
+from tests.support import assert_rows, components, physical_plan, rows, watching_writes
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -115,5 +116,20 @@ def test_a_space_of_many_leaves_is_seeded_with_more_trees(frame):
     assert graph.links().count() >= 0.98 * 10_000
 
 
+def test_tiles_neighbourhoods_and_links_are_not_broadcast_however_small_they_look(frame, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_SIZE", 16)
+    vectors, plans = clusters([(2, 0.2)] * 20 + [(80, 0.14)]), []
+
+    def note_final_plan(df):
+        df.collect()
+        plans.append(physical_plan(df))
+
+    with watching_writes(note_final_plan):
+        find_similar_vectors(frame(VECTORS, [(i, list(vector), 0) for i, vector in enumerate(vectors)]))
+
+    for key in ("visitors_tile", "tile", "pivot", "other"):
+        assert set(re.findall(rf"(\w+Join)\S* \[.*\b{key}#.*\], Inner", "\n".join(plans))) == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_an_empty_result(corpus):
     assert find_similar_vectors(corpus([], VECTORS)).rows.isEmpty()
