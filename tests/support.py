@@ -89,6 +89,20 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df):
+    """How many rows the shuffles of a DataFrame that has been collected wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(child)) for child in range(node.children().size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 @contextlib.contextmanager
 def watching_writes(notice):
     """Calls ``notice`` with each DataFrame that is about to be written, in whichever thread."""

@@ -11,7 +11,7 @@ import pytest
 from tablewash.jobs.duplicate_customers import near_duplicate_customers
 from tablewash.jobs.suggestions import suggest_city_mappings
 from tablewash.operators import similarity
-from tests.support import assert_rows, edit_distance, stored
+from tests.support import assert_rows, edit_distance, shuffled_rows, stored
 
 
 def related_texts(seed):
@@ -51,6 +51,29 @@ def test_texts_within_indexed_and_directly_compared_blocks(frame, small_block):
     assert_rows(found, [(block, *pair) for block in blocks for pair in near(combinations(sorted(blocks[block]), 2))])
 
 
+@pytest.mark.parametrize("tile_size", [2, 40, 1000])
+def test_no_pair_is_lost_between_tiles_or_in_a_block_of_too_many_tiles(frame, monkeypatch, tile_size):
+    monkeypatch.setattr(similarity, "_MATCHES_PER_BATCH", 500)
+    short = ("".join(letters) for length in range(8) for letters in product("a\0", repeat=length))
+    texts = sorted({*related_texts(5), *short})
+    df = frame("day date, code string, name string", [(date(2000, 1, 1), "x", text) for text in texts])
+
+    found = similarity.similar_within_blocks(df, ["day", "code"], "name", tile_size=tile_size)
+
+    assert_rows(found, [(date(2000, 1, 1), "x", *pair) for pair in near(combinations(texts, 2))])
+
+
+def test_the_texts_of_large_blocks_are_shuffled_a_few_times_and_not_once_per_key(frame):
+    draw = random.Random(6)
+    texts = [(number % 4, "".join(draw.choices("abcdefghijklmnop", k=18))) for number in range(2000)]
+    typo = (0, texts[0][1] + "x")
+
+    found = similarity.similar_within_blocks(frame("block int, name string", [*texts, typo]), ["block"], "name")
+
+    assert_rows(found, [(*texts[0], typo[1], 1)])
+    assert len(texts) <= shuffled_rows(found) < 10 * len(texts)
+
+
 @pytest.fixture(scope="module")
 def crowded_delivery(deliver):
     # Made-up accounts that all gave the same filler birth date and postal code.
