@@ -10,6 +10,7 @@ from tablewash.operators.joins import lookup
 from tablewash.operators.ranking import running_total
 from tablewash.plans import conventions as shop
 from tablewash.plans.cleaning import Cleaning
+from tablewash.plans.order_items import without_removed_orders
 from tablewash.session import concurrently
 from tablewash.sources.delivery import Delivery
 from tablewash.sources.output import OutputFolder, Tables
@@ -25,18 +26,26 @@ def publish_sales_table(spark: SparkSession, data_dir: str, output_dir: str | No
     Amounts are exact and use the values as they are, however odd. What a line lacks is null, and the table is
     published only once it is verified to have as many rows as there are lines.
     """
-    cleaning = Cleaning(Delivery(spark, data_dir))
-    lines = cleaning.order_items().select(*ORDER_ITEMS.names)
+    cleaning = Cleaning.with_narrow_orders(Delivery(spark, data_dir), "order_status", "payment_method")
+    sold, removed_orders = concurrently(spark, cleaning.sold_lines, cleaning.removed_orders)
+    lines = without_removed_orders(sold, removed_orders)
     orders = cleaning.orders().select("order_id", "order_date", "order_status", "customer_id")
     orders = lookup(orders, cleaning.customers().select("customer_id", "city"), "customer_id")
     products = cleaning.products().select("product_id", "category", "needs_review", "unit_cost")
 
+    # Products come first, so that the wider facts of an order are shuffled with its lines only once, side by side.
+    with_products = lookup(sold.select(*ORDER_ITEMS.names), products, "product_id")
+    facts = lookup(without_removed_orders(with_products, removed_orders), orders, "order_id")
+    # Rebalancing gives each month a few large files, and still splits a large month among tasks. The amounts are
+    # wider than their operands, so they are computed after it.
+    facts = facts.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+
     units, percent_paid = F.col("quantity").cast("decimal(10)"), 100 - F.col("discount_pct").cast("decimal(10)")
-    sales = lookup(lookup(lines, orders, "order_id"), products, "product_id").select(
+    sales = facts.select(
         "order_item_id",
         "order_id",
         "order_date",
-        F.trunc("order_date", "month").alias("order_month"),
+        "order_month",
         "order_status",
         "customer_id",
         "city",
@@ -53,9 +62,8 @@ def publish_sales_table(spark: SparkSession, data_dir: str, output_dir: str | No
         if n_sales != n_lines:
             raise DataQualityError(f"the sales table has {n_sales} rows for {n_lines} order lines")
 
-    # Rebalancing gives each month a few large files, and still splits a large month among tasks.
-    tables = {"sales": sales.hint("rebalance", "order_month")}
-    published = OutputFolder(spark, output_dir).publish_all(tables, verify, partition_by=["order_month"])
+    output = OutputFolder(spark, output_dir)
+    published = output.publish_all({"sales": sales}, verify, partition_by=["order_month"], compression="zstd")
     return published["sales"].select(*sales.columns)
 
 

@@ -45,8 +45,13 @@ def repair_orphans(child: DataFrame, parent: DataFrame, key: str, placeholder_id
 
 
 def cascade_delete(child: DataFrame, removed: DataFrame, key: str) -> DataFrame:
-    """The child rows without those of the removed parents. Rows that were orphans before stay."""
-    return lookup(child, removed.select(key), key, "left_anti")
+    """The child rows without those of the removed parents. Rows that were orphans before stay.
+
+    Spark would move an anti join ahead of the child's other joins. This outer join stays where it is put, so it
+    can share its shuffle with a join on the same key that follows it.
+    """
+    marks = removed.select(key).distinct().withColumn("_removed", F.lit(True))
+    return lookup(child, marks, key).filter(F.isnull("_removed")).drop("_removed")
 
 
 def link_stats(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

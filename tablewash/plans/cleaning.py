@@ -75,12 +75,15 @@ class Cleaning:
         """The lines, sold or returned, that do not belong to a removed order."""
         return order_items.without_removed_orders(self.raw["raw_order_items"], self.removed_orders())
 
+    def sold_lines(self) -> DataFrame:
+        """The lines that are no returns, each attached to a product, including those of removed orders."""
+        _, sold = order_items.split_returns(self.raw["raw_order_items"])
+        return order_items.attach_to_catalogue(sold, self.raw["raw_products"])
+
     def order_items(self) -> DataFrame:
         """The clean order lines."""
-        _, sold = order_items.split_returns(self.raw["raw_order_items"])
-        attach = partial(order_items.attach_to_catalogue, sold, self.raw["raw_products"])
-        attached, removed_orders = concurrently(self.raw.spark, attach, self.removed_orders)
-        return order_items.without_removed_orders(attached, removed_orders)
+        sold, removed_orders = concurrently(self.raw.spark, self.sold_lines, self.removed_orders)
+        return order_items.without_removed_orders(sold, removed_orders)
 
     def returns(self, run_date: datetime.date) -> DataFrame:
         """The returns table. The few returned lines are stored first, because sorting reads them twice."""

@@ -1,13 +1,14 @@
 """Plans keep their shape when nothing can be broadcast and one key holds a third of the rows."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.jobs import audits, duplicate_customers
+from tablewash.jobs import audits, duplicate_customers, sales
 from tablewash.operators import dedup, integrity, quantiles, ranking
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, records, rows, watching_writes
 
 N_ROWS = 60_000
 
@@ -90,6 +91,25 @@ def test_orphans_are_repaired_in_place_even_if_the_parents_are_too_many_to_broad
     assert "Exchange hashpartitioning" not in physical_plan(repaired)
 
 
+def test_sold_lines_are_shuffled_three_times_with_order_facts_once_and_amounts_never(spark, deliver, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = deliver(
+        raw_orders=records("order_id customer_id order_date", [(1, 5, "2025-03-02"), (2, 5, "2025-03-02")]),
+        raw_order_items=records("order_item_id order_id product_id", [(10, 1, 7), (20, 2, 7), (30, None, 7)]),
+        raw_products=[{"product_id": 7}],
+    )
+    plans = []
+    with watching_writes(lambda df: plans.append(physical_plan(df))):
+        table = sales.publish_sales_table(spark, data_dir)
+
+    assert sorted(rows(table.select("order_item_id"))) == [10, 30]
+    assert {file.split(".")[-2] for file in table.inputFiles()} == {"zstd"}
+    # A plan reads from its last step down to the lines; the lowest shuffle attaches them to the catalogue.
+    *shuffles, _ = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plans[-1].partition("FileScan")[0])
+    assert shuffles == ["order_month", "order_id", "product_id"]
+    assert "net_amount" not in plans[-1].partition("Exchange")[2]
+
+
 def test_row_audits_reach_the_scan_and_do_not_shuffle(spark, small_delivery, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(audits.below_bound_values(spark, small_delivery))
